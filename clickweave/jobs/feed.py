@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.operators import lateness
 from clickweave.plans.ordered import Agg, bucket_width, floor_bucket, running
 from clickweave.sinks import jdbc
 from clickweave.sources import feed
@@ -99,3 +100,26 @@ def append_clicks(spark: SparkSession, folder: str, url: str, props: dict | None
     ok, bad = jdbc.split_insertable(clicks(spark, folder))
     jdbc.append_rows(jdbc.clicks_rows(ok), url, table, props)
     return bad
+
+
+def _feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed topic clicks in arrival order (broker time, then partition and
+    offset), classified with 2 s of disorder and one minute of lateness on
+    per-URL 10 s windows."""
+    rows = _feed_clicks(spark, folder).where(F.col("url").isNotNull()).withColumn(
+        "arrival_us", F.unix_micros("timestamp"))
+    return lateness.classify(rows, 10_000, LOG_DELAY_MS, 60_000, order="arrival_us", then=("partition", "offset"))
+
+
+def kafka_late_url_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic clicks counted per URL and 10 s window, on time and then once per
+    allowed-late record; rejects are in :func:`click_rejects`, records too late
+    in :func:`kafka_late_records`."""
+    return lateness.counts_with_corrections(_feed_lateness(spark, folder), "url", order="arrival_us",
+                                            then=("partition", "offset")).select(
+        "url", "window_start", "window_end", "cnt", "kind")
+
+
+def kafka_late_records(spark: SparkSession, folder: str) -> DataFrame:
+    return lateness.late_rows(_feed_lateness(spark, folder)).select(
+        "partition", "offset", "user", "url", "ts_ms", "watermark")

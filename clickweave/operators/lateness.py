@@ -18,10 +18,12 @@ ON_TIME, CORRECTION, LATE = "on_time", "correction", "late"
 
 
 def with_watermark_met(rows: DataFrame, delay_ms: int, order: str = "seq", ts: str = "ts_ms",
-                       width: int | None = None) -> DataFrame:
-    """Add ``watermark``: the watermark each row met on arrival."""
+                       width: int | None = None, then: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``watermark``: the watermark each row met on arrival. Arrival order
+    is ``order``, with ``then`` breaking its ties."""
     wd = width if width is not None else bucket_width(rows, order)
-    prior = running(rows, [order], {"_prior": Agg("max", F.col(ts))}, [floor_bucket(order, wd)], exclusive=True)
+    prior = running(rows, [order, *then], {"_prior": Agg("max", F.col(ts))}, [floor_bucket(order, wd)],
+                    exclusive=True)
     return prior.withColumn("watermark", F.col("_prior") - F.lit(delay_ms + 1)).drop("_prior")
 
 
@@ -35,11 +37,11 @@ def watermark_audit(rows: DataFrame, delay_ms: int, order: str = "seq", ts: str
 
 
 def classify(rows: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int, order: str = "seq",
-             ts: str = "ts_ms", width: int | None = None) -> DataFrame:
+             ts: str = "ts_ms", width: int | None = None, then: tuple[str, ...] = ()) -> DataFrame:
     """Add window bounds, ``watermark`` and ``lateness``: on time while the
     watermark is before the window's last millisecond, a correction within the
     allowed lateness after that, late otherwise."""
-    w = with_tumbling(with_watermark_met(rows, delay_ms, order, ts, width), ts, size_ms)
+    w = with_tumbling(with_watermark_met(rows, delay_ms, order, ts, width, then), ts, size_ms)
     last_ms = F.col("window_end") - F.lit(1)
     wm = F.col("watermark")
     klass = (F.when(wm.isNull() | (wm < last_ms), F.lit(ON_TIME))
@@ -53,16 +55,16 @@ def late_rows(classified: DataFrame) -> DataFrame:
 
 
 def counts_with_corrections(classified: DataFrame, key: str, order: str = "seq",
-                            width: int | None = None) -> DataFrame:
+                            width: int | None = None, then: tuple[str, ...] = ()) -> DataFrame:
     """One ``on_time`` count per window with on-time rows, then one corrected
     count per allowed-late row in arrival order; late rows are ignored.
     Returns ``key, window_start, window_end, cnt, kind``."""
     g = [key, "window_start", "window_end"]
     on_time = (classified.where(F.col("lateness") == ON_TIME).groupBy(*g)
                .agg(F.count(F.lit(1)).alias("cnt")).withColumn("kind", F.lit(ON_TIME)))
-    corr = classified.where(F.col("lateness") == CORRECTION).select(*g, order)
+    corr = classified.where(F.col("lateness") == CORRECTION).select(*g, order, *then)
     wd = width if width is not None else bucket_width(classified, order)
-    ranked = running(corr, [order], {"_k": Agg("count", F.lit(1))}, [floor_bucket(order, wd)], g)
+    ranked = running(corr, [order, *then], {"_k": Agg("count", F.lit(1))}, [floor_bucket(order, wd)], g)
     base = on_time.select(*g, F.col("cnt").alias("_base"))
     corrected = (ranked.join(base, on=g, how="left")
                  .select(*g, (F.coalesce("_base", F.lit(0)) + F.col("_k")).alias("cnt"),
