@@ -57,6 +57,28 @@ def bucket_width(df: DataFrame, col: str | Column, rows_per_bucket: int | None =
     return max(1, math.ceil(span / buckets))
 
 
+def bucket_widths(df: DataFrame, cols: Sequence[str], rows_per_bucket: int | None = None) -> list[int]:
+    """:func:`bucket_width` for several columns in one aggregation job."""
+    aggs = [F.count(F.lit(1)).alias("n")] + [
+        F.percentile_approx(c, [0.001, 0.999], 1000).alias(f"q{i}") for i, c in enumerate(cols)]
+    row = df.agg(*aggs).first()
+    n = row["n"]
+    if not n:
+        return [1] * len(cols)
+    if rows_per_bucket is None:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        rows_per_bucket = min(MAX_BUCKET_ROWS, max(1, n // (BUCKETS_PER_CORE * cores)))
+    buckets = max(1, math.ceil(n / rows_per_bucket))
+    out = []
+    for i in range(len(cols)):
+        q = row[f"q{i}"]
+        if q is None or q[0] is None:
+            out.append(1)
+            continue
+        out.append(max(1, math.ceil(max(1, int(q[1]) - int(q[0]) + 1) / buckets)))
+    return out
+
+
 def floor_bucket(col: str | Column, width: int) -> Column:
     """``floor(col / width)``, a bucket that never decreases along ``col``."""
     return F.floor(_as_col(col) / F.lit(width)).cast("bigint")

@@ -21,6 +21,7 @@ def build_session(master: str = "local[*]", app: str = "clickweave",
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -39,22 +40,20 @@ def build_session(master: str = "local[*]", app: str = "clickweave",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only a local session without that
-    setting gets a fresh private folder; on a cluster the setting is required,
-    because a machine-local folder is not visible to other executors.
+    Read from the ``spark.checkpoint.dir`` setting of the session. Only a local
+    session without that setting gets a fresh private folder; on a cluster the
+    setting is required, because a machine-local folder is not visible to
+    other executors.
     """
-    conf = spark.sparkContext.getConf()
-    root = spark.conf.get(CHECKPOINT_CONF, None) or conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    root = conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = conf.get("spark.master", "")
-        if not master.startswith("local"):
+        if not conf.get("spark.master", "").startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs on a cluster")
         root = tempfile.mkdtemp(prefix="clickweave-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 

@@ -9,10 +9,9 @@ from clickweave.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", app="clickweave-tests", shuffle_partitions=8,
-                      extra={"spark.driver.memory": "4g"})
+                      extra={"spark.driver.memory": "4g",
+                             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="clickweave-test-")})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clickweave-test-"))
     yield s
 
 
