@@ -24,11 +24,6 @@ FIVE_SECONDS = 5_000
 TWO_SECONDS = 2_000
 
 
-def _with(df: DataFrame, col: str) -> DataFrame:
-    """Rows with a known event time and a non-null ``col``."""
-    return df.where(F.col("ts_ms").isNotNull() & F.col(col).isNotNull())
-
-
 def project_fields(spark: SparkSession, folder: str) -> DataFrame:
     return transforms.project_fields(clicks(spark, folder))
 
@@ -84,62 +79,62 @@ def click_file_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tumbling_url_count(spark: SparkSession, folder: str) -> DataFrame:
-    c = windows.windowed_counts(_with(clicks(spark, folder), "url"), "ts_ms", "url", TEN_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS)
     return c.select("url", "window_start", "window_end", "cnt")
 
 
 def tumbling_user_count(spark: SparkSession, folder: str) -> DataFrame:
-    c = windows.windowed_counts(_with(clicks(spark, folder), "user"), "ts_ms", "user", TEN_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS)
     return c.select("user", "window_start", "window_end", "cnt")
 
 
 def tumbling_uv(spark: SparkSession, folder: str) -> DataFrame:
-    s = windows.windowed_pv_uv(_with(clicks(spark, folder), "user"), "ts_ms", "user", TEN_SECONDS)
+    s = windows.windowed_pv_uv(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS)
     return s.select("window_start", "window_end", "uv")
 
 
 def approx_window_uv(spark: SparkSession, folder: str) -> DataFrame:
-    s = windows.windowed_approx_uv(_with(clicks(spark, folder), "user"), "ts_ms", "user", TEN_SECONDS)
+    s = windows.windowed_approx_uv(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS)
     return s.select("window_start", "window_end", "pv", "uv_estimate")
 
 
 def sliding_url_count(spark: SparkSession, folder: str) -> DataFrame:
-    c = windows.windowed_counts(_with(clicks(spark, folder), "url"), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
     return c.select("url", "window_start", "window_end", "cnt")
 
 
 def sliding_pv_uv(spark: SparkSession, folder: str) -> DataFrame:
-    s = windows.windowed_pv_uv(_with(clicks(spark, folder), "user"), "ts_ms", "user", TEN_SECONDS, TWO_SECONDS)
+    s = windows.windowed_pv_uv(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS, TWO_SECONDS)
     return s.select("window_start", "window_end", "pv", "uv", "pv_per_uv")
 
 
 def render_url_view_counts(spark: SparkSession, folder: str) -> DataFrame:
-    c = windows.windowed_counts(_with(clicks(spark, folder), "url"), "ts_ms", "url", TEN_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS)
     line = url_view_count_line(F.col("url"), F.col("cnt"), F.col("window_start"), F.col("window_end"))
     return c.select("url", "window_start", "window_end", "cnt", line.alias("line"))
 
 
 def top_urls_per_window(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     """The ``n`` most visited URLs of every 10 s window sliding by 5 s."""
-    c = windows.windowed_counts(_with(clicks(spark, folder), "url"), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
     top = ranking.top_by_count(c, ["window_start", "window_end"], "url", n)
     return top.select("window_start", "window_end", "rank", "url", "cnt")
 
 
 def top_urls_report(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
-    c = windows.windowed_counts(_with(clicks(spark, folder), "url"), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
     top = ranking.top_by_count(c, ["window_start", "window_end"], "url", n)
     return ranking.ranking_report(top, ["window_start", "window_end"], "url")
 
 
 def top_users_per_window(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
-    c = windows.windowed_counts(_with(clicks(spark, folder), "user"), "ts_ms", "user", TEN_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS)
     top = ranking.top_by_count(c, ["window_start", "window_end"], "user", n)
     return top.select("window_start", "window_end", "rank", "user", "cnt")
 
 
 def _sessions(spark: SparkSession, folder: str, extra=None) -> DataFrame:
-    rows = _with(clicks(spark, folder), "user")
+    rows = clicks(spark, folder, "user", "ts_ms")
     width = bucket_width(read_table(spark, folder, "click_log"), "ts_ms")
     return windows.sessions(rows, "user", "ts_ms", TWO_SECONDS, width, extra)
 

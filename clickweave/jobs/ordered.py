@@ -23,10 +23,7 @@ FIVE_SECONDS = 5_000
 
 
 def _clicks_with(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    c = clicks(spark, folder)
-    for col in cols:
-        c = c.where(F.col(col).isNotNull())
-    return c
+    return clicks(spark, folder, *cols)
 
 
 def running_user_pv(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +96,7 @@ def sliding_count_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watermark_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return lateness.watermark_audit(clicks(spark, folder).select("seq", "ts_ms"), TWO_SECONDS)
+    return lateness.watermark_audit(clicks(spark, folder, "ts_ms").select("seq", "ts_ms"), TWO_SECONDS)
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,24 +118,24 @@ def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_close_report(spark: SparkSession, folder: str) -> DataFrame:
-    return timers.window_close_report(clicks(spark, folder), TEN_SECONDS, FIVE_SECONDS)
+    return timers.window_close_report(clicks(spark, folder, "user", "ts_ms"), TEN_SECONDS, FIVE_SECONDS)
 
 
 def early_firing_count(spark: SparkSession, folder: str) -> DataFrame:
-    return timers.early_firing_counts(clicks(spark, folder), TEN_SECONDS, ONE_SECOND)
+    return timers.early_firing_counts(clicks(spark, folder, "url", "ts_ms"), TEN_SECONDS, ONE_SECOND)
 
 
 def timer_window_count(spark: SparkSession, folder: str) -> DataFrame:
-    return timers.timer_window_counts(clicks(spark, folder), TEN_SECONDS)
+    return timers.timer_window_counts(clicks(spark, folder, "url", "ts_ms"), TEN_SECONDS)
 
 
 def event_time_timer(spark: SparkSession, folder: str) -> DataFrame:
-    return timers.event_time_timers(clicks(spark, folder), TEN_SECONDS)
+    return timers.event_time_timers(clicks(spark, folder, "user", "ts_ms"), TEN_SECONDS)
 
 
 def processing_time_timer(spark: SparkSession, folder: str) -> DataFrame:
-    return timers.processing_time_timers(clicks(spark, folder), 10)
+    return timers.processing_time_timers(clicks(spark, folder, "user"), 10)
 
 
 def periodic_user_pv(spark: SparkSession, folder: str) -> DataFrame:
-    return timers.periodic_counts(clicks(spark, folder), TEN_SECONDS, ONE_HOUR)
+    return timers.periodic_counts(clicks(spark, folder, "user", "ts_ms"), TEN_SECONDS, ONE_HOUR)

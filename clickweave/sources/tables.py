@@ -20,9 +20,14 @@ def once_per(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def clicks(spark: SparkSession, folder: str) -> DataFrame:
-    """``click_log`` with one row per distinct ``seq``."""
-    return once_per(read_table(spark, folder, "click_log"), "seq")
+def clicks(spark: SparkSession, folder: str, *non_null: str) -> DataFrame:
+    """``click_log`` with one row per distinct ``seq``, optionally only rows
+    where the ``non_null`` columns are set. Copies are exact, so the filter
+    runs before the deduplication and reaches the Parquet reader."""
+    raw = read_table(spark, folder, "click_log")
+    for c in non_null:
+        raw = raw.where(F.col(c).isNotNull())
+    return once_per(raw, "seq")
 
 
 def behaviors(spark: SparkSession, folder: str) -> DataFrame:
