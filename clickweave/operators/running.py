@@ -85,7 +85,8 @@ def last_n_summary(clicks: DataFrame, key: str, n_last: int, every: int, order:
     Each row's rank within its key comes from a bucketed running count; a row
     of rank r belongs to the firings m = r .. r + n_last - 1 that are
     multiples of ``every``, so one explode and one aggregation give every
-    window without an ordered window over the key.
+    window without an ordered window over the key. Each group holds at most
+    ``n_last`` rows, so its set of distinct values stays small.
     Returns ``key, end_seq, first_seq, cnt, distinct_values``.
     """
     ranked = running_count(clicks, [key], order, "_r", width)
@@ -94,5 +95,5 @@ def last_n_summary(clicks: DataFrame, key: str, n_last: int, every: int, order:
     ex = ranked.select(key, order, value, "_r", F.explode(fires).alias("_m"))
     g = ex.groupBy(key, "_m").agg(F.max("_r").alias("_top"), F.max(order).alias("end_seq"),
                                   F.min(order).alias("first_seq"), F.count(F.lit(1)).alias("cnt"),
-                                  F.count_distinct(F.col(value)).alias("distinct_values"))
+                                  F.size(F.collect_set(F.col(value))).alias("distinct_values"))
     return g.where(F.col("_top") == F.col("_m")).drop("_top", "_m")

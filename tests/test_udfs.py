@@ -55,8 +55,8 @@ def test_accumulator_spreads_a_hot_key(spark):
     rows = [("hot", i, "./a", i) for i in range(3000)] + [("cold", 1, "./bb", 5)]
     df = spark.createDataFrame(rows, "k STRING, seq BIGINT, url STRING, ts_ms BIGINT")
     got = {r.k: (r.clicks, r.last_ts_ms) for r in udfs.aggregate(
-        df, ["k"], udf_jobs.UrlLengthStats(), "clicks long, avg_url_length double, last_ts_ms long",
-        spread=8, spread_by="seq").collect()}
+        df.repartition(8), ["k"], udf_jobs.UrlLengthStats(),
+        "clicks long, avg_url_length double, last_ts_ms long").collect()}
     assert got == {"hot": (3000, 2999), "cold": (1, 5)}
 
 
