@@ -43,3 +43,14 @@ def stream_bucketed_text(lines: DataFrame, path: str, checkpoint: str, bucket: s
         w = w.option("maxRecordsPerFile", max_records_per_file)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_seconds} seconds")
     return w.start()
+
+
+def write_routes(routed: DataFrame, path: str, route: str = "route") -> None:
+    """Write every route to its own folder (``route=<name>``) in one pass."""
+    routed.write.mode("overwrite").partitionBy(route).parquet(path)
+
+
+def write_outputs(outputs: dict[str, DataFrame], path: str) -> None:
+    """Write each named output to its own folder ``<path>/<name>``."""
+    for name, df in outputs.items():
+        df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
