@@ -10,7 +10,6 @@ from clickweave.functions.text import or_null_text
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-
 def _ntz_from_ms(ms: Column) -> Column:
     return F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH_NTZ))
 

@@ -68,3 +68,30 @@ def test_lateness_classifier_is_exact_per_row(spark):
     handler(spark.createDataFrame(data[3:], CLICKS), 1)
     assert sorted(r.seq for r in spark.read.parquet(late_rows).collect()) == [8]
     assert spark.read.parquet(counted).count() == 8
+
+
+def test_buy_counts_continue_after_restart(spark, sf0001):
+    from clickweave.jobs import ordered
+    from clickweave.sources.tables import read_table
+    from clickweave.streaming.running import running_count_handler
+
+    base = tempfile.mkdtemp(prefix="buys-")
+    src, out, state, ck = f"{base}/src", f"{base}/out", f"{base}/state", f"{base}/ck"
+    buys = read_table(spark, sf0001, "behaviors").where("behavior = 'buy'").select("seq", "user_id", "ts")
+    cut = buys.approxQuantile("seq", [0.3, 0.7], 0.0)
+    parts = [buys.where(f"seq < {cut[0]}"), buys.where(f"seq >= {cut[0]} AND seq < {cut[1]}"),
+             buys.where(f"seq >= {cut[1]}")]
+
+    def run():
+        stream = spark.readStream.schema(buys.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+        rows = stream.withWatermark("ts", "30 minutes").dropDuplicates(["seq", "ts"]).select("seq", "user_id")
+        handler = running_count_handler(state, out, {"user_buys": ["user_id"], "total": []})
+        sinks.run_until_done(sinks.start(rows, ck, foreach_batch=handler, available_now=True))
+
+    for i, p in enumerate(parts):
+        p.coalesce(1).write.parquet(f"{src}/part={i}")
+        time.sleep(0.2)
+        run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("seq", "user_id", "user_buys", "total").collect())
+    expected = sorted(tuple(r) for r in ordered.buy_count_user_and_total(spark, sf0001).collect())
+    assert got == expected
