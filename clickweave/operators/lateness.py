@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.session import materialize
+
 from clickweave.operators.windows import with_tumbling
 from clickweave.plans.ordered import Agg, bucket_width, floor_bucket, running
 
@@ -40,13 +42,17 @@ def classify(rows: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int, ord
              ts: str = "ts_ms", width: int | None = None, then: tuple[str, ...] = ()) -> DataFrame:
     """Add window bounds, ``watermark`` and ``lateness``: on time while the
     watermark is before the window's last millisecond, a correction within the
-    allowed lateness after that, late otherwise."""
+    allowed lateness after that, late otherwise.
+
+    The result is written once to the session's checkpoint folder: counts,
+    corrections, profiles and side outputs all read it, and the cut keeps each
+    of them from repeating the deduplication and the ordered scan."""
     w = with_tumbling(with_watermark_met(rows, delay_ms, order, ts, width, then), ts, size_ms)
     last_ms = F.col("window_end") - F.lit(1)
     wm = F.col("watermark")
     klass = (F.when(wm.isNull() | (wm < last_ms), F.lit(ON_TIME))
              .when(wm < last_ms + F.lit(lateness_ms), F.lit(CORRECTION)).otherwise(F.lit(LATE)))
-    return w.withColumn("lateness", klass)
+    return materialize(w.withColumn("lateness", klass), "classified")
 
 
 def late_rows(classified: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def counts_with_corrections(classified: DataFrame, key: str, order: str = "seq",
     on_time = (classified.where(F.col("lateness") == ON_TIME).groupBy(*g)
                .agg(F.count(F.lit(1)).alias("cnt")).withColumn("kind", F.lit(ON_TIME)))
     corr = classified.where(F.col("lateness") == CORRECTION).select(*g, order, *then)
-    wd = width if width is not None else bucket_width(classified, order)
+    wd = width if width is not None else bucket_width(corr, order)
     ranked = running(corr, [order, *then], {"_k": Agg("count", F.lit(1))}, [floor_bucket(order, wd)], g)
     base = on_time.select(*g, F.col("cnt").alias("_base"))
     corrected = (ranked.join(base, on=g, how="left")

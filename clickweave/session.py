@@ -74,3 +74,14 @@ def local_dir(path: str) -> str:
 def ensure_local_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(os.path.dirname(local_dir(path)) or ".", exist_ok=True)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it
+    back: a lineage cut that computes the plan once (a reliable checkpoint of
+    an unpersisted plan computes it twice), survives lost executors, and gives
+    later stages a columnar, pruned source."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -20,6 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickweave.session import materialize
+
 from clickweave.operators.timers import firing_row
 from clickweave.operators.windows import with_tumbling
 from clickweave.plans.ordered import Agg, asof_next, bucket_widths, floor_bucket, running
@@ -54,12 +56,12 @@ class BatchState:
 
 def _arrivals(batch: DataFrame, key: str, prior, order: str = "seq", ts: str = "ts_ms"):
     """The batch's rows with ``_prior`` (largest event time of all earlier rows,
-    earlier batches included), checkpointed, plus bucket widths."""
+    earlier batches included), written once to the checkpoint folder, plus bucket widths."""
     rows = batch.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(order, key, ts)
     sw, tw = bucket_widths(rows, [order, ts])
     inner = running(rows, [order], {"_in": Agg("max", F.col(ts))}, [floor_bucket(order, sw)], exclusive=True)
     with_prior = inner.withColumn("_prior", F.greatest(F.col("_in"), F.lit(prior).cast("bigint"))).drop("_in")
-    return with_prior.checkpoint(), sw, tw
+    return materialize(with_prior, "batch-arrivals"), sw, tw
 
 
 def _rises(rows: DataFrame, order: str = "seq", ts: str = "ts_ms") -> DataFrame:
