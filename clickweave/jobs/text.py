@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.operators import words
 from clickweave.sinks.files import write_text_overwrite
 from clickweave.sources.tables import read_table
+from clickweave.sources.text import read_lines
 
 
 def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +21,7 @@ def file_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def write_word_count(spark: SparkSession, text_folder: str, out: str) -> None:
     """Count the words of the text files under ``text_folder`` and write one
     ``(word,cnt)`` line per word into ``out``, replacing earlier output."""
-    lines = spark.read.text(text_folder)
+    lines = read_lines(spark, text_folder)
     write_text_overwrite(words.word_count_lines(words.word_count(lines)), out)
 
 

@@ -7,6 +7,8 @@ statement, so a replayed batch leaves the target unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,3 +74,30 @@ def upsert_counts(spark: SparkSession, counts: DataFrame, url: str, table: str,
                 f'WHEN MATCHED THEN UPDATE SET "{value}" = s."{value}" '
                 f'WHEN NOT MATCHED THEN INSERT ("{key}", "{value}") VALUES (s."{key}", s."{value}")')
     execute(spark, url, [stmt], props)
+
+
+def append_writer(url: str, table: str, props: dict | None = None,
+                  rejects: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each micro-batch of clicks that fit
+    the table; the rest go to ``rejects``. Delivery is at least once: a batch
+    replayed after a failure between the insert and the commit is inserted
+    again unless the table has a key."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ok, bad = split_insertable(batch)
+        append_rows(clicks_rows(ok), url, table, props)
+        if rejects is not None:
+            rejects(bad, batch_id)
+
+    return write
+
+
+def upsert_writer(url: str, table: str, key: str = "user", value: str = "pv", props: dict | None = None,
+                  dialect: str = "standard") -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for an update-mode count: each micro-batch's
+    new totals are merged into ``table``; replaying a batch changes nothing."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_counts(batch.sparkSession, batch, url, table, key, value, props, dialect)
+
+    return write
