@@ -10,17 +10,44 @@ def split_sides(tags: DataFrame, side: str = "side") -> tuple[DataFrame, DataFra
     return tags.where(F.col(side) == "L"), tags.where(F.col(side) == "R")
 
 
+# A key is hot when it yields at least 1/HOT_SHARE of all joined pairs, so at
+# most HOT_SHARE keys are hot and their list is small by construction.
+HOT_SHARE = 64
+SALTS = 16
+
+
+def hot_keys(left: DataFrame, right: DataFrame, key: str, share: int = HOT_SHARE) -> list:
+    """Keys that produce at least ``1/share`` of the join's pairs. Pairs per key
+    are the product of the two sides' row counts, from one partially combined
+    aggregation per side joined on the (much smaller) per-key counts."""
+    lc = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
+    rc = right.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
+    pairs = lc.join(rc, key).select(key, (F.col("_l") * F.col("_r")).alias("_p"))
+    total = pairs.agg(F.sum("_p")).first()[0]
+    if not total:
+        return []
+    return sorted(r[0] for r in pairs.where(F.col("_p") * share >= total).select(key).collect())
+
+
 def join_two_streams(left: DataFrame, right: DataFrame, key: str = "key", ts: str = "ts_ms",
-                     max_gap_ms: int | None = None) -> DataFrame:
+                     max_gap_ms: int | None = None, salts: int = SALTS) -> DataFrame:
     """Inner equi-join over all history: every left row with every right row of
     the same key (null keys match nothing), optionally only pairs at most
-    ``max_gap_ms`` apart. A key that is hot on both sides is split across
-    tasks by adaptive skew-join handling.
+    ``max_gap_ms`` apart.
+
+    A hot key's pairs are inherently many; so that they are not produced in one
+    task, its left rows are spread over ``salts`` sub-keys and its right rows
+    are repeated once per sub-key. Other keys join as they are.
     Returns ``key, left_seq, left_ts_ms, right_seq, right_tag, right_ts_ms``."""
-    l = left.select(F.col(key).alias("key"), F.col("seq").alias("left_seq"), F.col(ts).alias("left_ts_ms"))
+    hot = hot_keys(left, right, key) if salts > 1 else []
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    l = left.select(F.col(key).alias("key"), F.col("seq").alias("left_seq"), F.col(ts).alias("left_ts_ms"),
+                    F.when(is_hot, F.pmod(F.xxhash64("seq"), F.lit(salts))).otherwise(F.lit(0)).alias("_salt"))
     r = right.select(F.col(key).alias("rkey"), F.col("seq").alias("right_seq"), F.col("tag").alias("right_tag"),
-                     F.col(ts).alias("right_ts_ms"))
-    cond = l["key"] == r["rkey"]
+                     F.col(ts).alias("right_ts_ms"),
+                     F.explode(F.when(is_hot, F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
+                               .otherwise(F.array(F.lit(0).cast("bigint")))).alias("_rsalt"))
+    cond = (l["key"] == r["rkey"]) & (l["_salt"] == r["_rsalt"])
     if max_gap_ms is not None:
         cond = cond & (F.abs(l["left_ts_ms"] - r["right_ts_ms"]) <= F.lit(max_gap_ms))
     return l.join(r, cond, "inner").select("key", "left_seq", "left_ts_ms", "right_seq", "right_tag", "right_ts_ms")

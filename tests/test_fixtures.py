@@ -137,3 +137,14 @@ def test_sliding_count_window_small(spark):
     c = spark.createDataFrame([(i, "u", f"./{i % 3}", i) for i in range(13)] + [(99, "solo", "./x", 1)], CLICK_SCHEMA)
     got = rows(running.last_n_summary(c, "user", 10, 2, width=2), "end_seq", "first_seq", "cnt", "distinct_values")
     assert got == [(1, 0, 2, 2), (3, 0, 4, 3), (5, 0, 6, 3), (7, 0, 8, 3), (9, 0, 10, 3), (11, 2, 10, 3)]
+
+
+def test_join_splits_a_hot_key_without_losing_pairs(spark):
+    left = [(i, "hot", "impression", i) for i in range(60)] + [(100, "a", "impression", 1), (101, None, "impression", 2)]
+    right = [(200 + i, "hot", "view", i) for i in range(40)] + [(300, "a", "click", 5), (301, "b", "click", 6)]
+    schema = "seq BIGINT, key STRING, tag STRING, ts_ms BIGINT"
+    l, r = spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)
+    assert joins.hot_keys(l, r, "key") == ["hot"]
+    got = sorted(rows(joins.join_two_streams(l, r, salts=7), "left_seq", "right_seq"))
+    expected = sorted((a[0], b[0]) for a in left for b in right if a[1] is not None and a[1] == b[1])
+    assert got == expected and len(got) == 60 * 40 + 1
