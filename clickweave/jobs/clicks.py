@@ -147,3 +147,19 @@ def session_url_stats(spark: SparkSession, folder: str) -> DataFrame:
     s = _sessions(spark, folder, {"distinct_urls": F.count_distinct("url")})
     return s.select("user", "session_start", "session_end", F.col("cnt").alias("clicks"), "distinct_urls",
                     (F.col("session_end") - F.lit(TWO_SECONDS) - F.col("session_start")).alias("duration_ms"))
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Navigation paths: how often users go from one URL straight to the next.
+
+    Each click is paired with the same user's click just before it in arrival
+    order (found in arrival buckets, so a very active user is spread over many
+    tasks); pairs where both URLs are known are counted per (from, to), with
+    the number of distinct users taking that step.
+    """
+    from clickweave.operators.patterns import with_previous
+    rows = clicks(spark, folder, "user").select("seq", "user", "url")
+    prev = with_previous(rows, user="user", action="url")
+    steps = prev.where(F.col("prev_seq").isNotNull() & F.col("prev_action").isNotNull() & F.col("url").isNotNull())
+    return steps.groupBy(F.col("prev_action").alias("from_url"), F.col("url").alias("to_url")).agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("user").alias("users"))
