@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators import lateness, running, timers
-from clickweave.sources.tables import behaviors, clicks, once_per, read_table
+from clickweave.sources.tables import behaviors, clicks, read_table
 
 TEN_SECONDS = 10_000
 ONE_SECOND = 1_000

@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from clickweave.jobs import clicks as click_jobs
 from clickweave.jobs import feed as feed_jobs

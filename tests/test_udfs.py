@@ -4,7 +4,6 @@ import re
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from clickweave.jobs import udfs as udf_jobs
 from clickweave.operators import udfs
