@@ -148,3 +148,16 @@ def test_join_splits_a_hot_key_without_losing_pairs(spark):
     got = sorted(rows(joins.join_two_streams(l, r, salts=7), "left_seq", "right_seq"))
     expected = sorted((a[0], b[0]) for a in left for b in right if a[1] is not None and a[1] == b[1])
     assert got == expected and len(got) == 60 * 40 + 1
+
+
+def test_word_count_running_by_file_ranges_and_by_global_offsets(spark):
+    lines = spark.createDataFrame(
+        [("b.txt", 1, "x y x"), ("a.txt", 2, "y  x"), ("a.txt", 1, "x"), ("c.txt", 5, ""), ("b.txt", 3, "x")],
+        "file STRING, line_no BIGINT, value STRING")
+    expected = [("a.txt", 1, 0, "x", 1), ("a.txt", 2, 0, "y", 1), ("a.txt", 2, 1, "", 1), ("a.txt", 2, 2, "x", 2),
+                ("b.txt", 1, 0, "x", 3), ("b.txt", 1, 1, "y", 2), ("b.txt", 1, 2, "x", 4), ("b.txt", 3, 0, "x", 5),
+                ("c.txt", 5, 0, "", 2)]
+    for max_files in (100, 0):
+        got = rows(words.word_count_running(lines, width=1, max_direct_files=max_files),
+                   "file", "line_no", "pos", "word", "cnt")
+        assert got == expected, max_files
