@@ -27,3 +27,19 @@ def click_ingest_writer(clicks_out: str, quarantine_out: str) -> Callable[[DataF
         records.unpersist()
 
     return write
+
+
+def ingest_topic(spark, bootstrap_servers: str, topic: str, clicks_out: str, quarantine_out: str, checkpoint: str,
+                 group_id: str | None = None, trigger_seconds: int = 60, dedupe_delay: str = "10 minutes"):
+    """Continuously ingest a click topic: subscribe (latest offsets when the
+    query has no checkpoint yet), drop redelivered records, parse lines into
+    the clicks table and quarantine the rest. Offsets and dedupe state live in
+    ``checkpoint``; per-batch outputs are replaced on replay, so every record
+    lands once across restarts. Returns the running query."""
+    from clickweave.sources.feed import read_topic
+    from clickweave.streaming.operators import distinct_records
+    from clickweave.streaming.sinks import start
+
+    records = distinct_records(read_topic(spark, bootstrap_servers, topic, group_id), dedupe_delay)
+    return start(records, checkpoint, foreach_batch=click_ingest_writer(clicks_out, quarantine_out),
+                 trigger_seconds=trigger_seconds)
