@@ -25,90 +25,110 @@ TWO_SECONDS = 2_000
 
 
 def project_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Each click reduced to user, url and a constant one, for later counting."""
     return transforms.project_fields(clicks(spark, folder))
 
 
 def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
+    """The crawler account's clicks, compared exactly (the filter reaches the Parquet reader)."""
     kept = transforms.filter_equals(read_table(spark, folder, "click_log"), "user", USER_A)
     return kept.dropDuplicates(["seq"]).select("seq", "user", "url", "ts_ms")
 
 
 def explode_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Three text rows per click: its user, url and event time in ms."""
     return transforms.explode_fields(clicks(spark, folder))
 
 
 def explode_conditional(spark: SparkSession, folder: str) -> DataFrame:
+    """The url for each crawler click, all three fields for each empty-string user's click, nothing otherwise."""
     return transforms.explode_conditional(clicks(spark, folder), USER_A, USER_B)
 
 
 def multi_emit(spark: SparkSession, folder: str) -> DataFrame:
+    """Extra lines for the crawler and the empty-string user, then every click's Event line."""
     return transforms.multi_emit(clicks(spark, folder), USER_A, USER_B)
 
 
 def route_side_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The route of every click in one pass: a (crawler), b (empty-string user) or main."""
     return transforms.route(clicks(spark, folder), USER_A, USER_B).select("seq", "route")
 
 
 def split_by_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks in the outputs of three independent filters: crawler, empty-string user, neither."""
     return transforms.split_labels(clicks(spark, folder), USER_A, USER_B)
 
 
 def repartition_random(spark: SparkSession, folder: str, writers: int = 4) -> DataFrame:
+    """All click rows, copies included, spread evenly over ``writers`` partitions."""
     raw = read_table(spark, folder, "click_log").select("seq", "user", "url", "ts_ms", "ingest_time")
     return transforms.repartition_evenly(raw, writers)
 
 
 def url_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty path segments of every click's URL with their positions."""
     return transforms.url_segments(clicks(spark, folder))
 
 
 def url_length(spark: SparkSession, folder: str) -> DataFrame:
+    """The length of every click's URL in code points."""
     return transforms.url_length(clicks(spark, folder))
 
 
 def describe_click(spark: SparkSession, folder: str) -> DataFrame:
+    """Every click as a one-line sentence naming user, event time and URL."""
     return transforms.describe_click(clicks(spark, folder))
 
 
 def url_segment_count(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each URL path segment occurs, and in how many clicks."""
     return transforms.url_segment_count(clicks(spark, folder))
 
 
 def click_file_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Every click as an Event text line with the UTC hour folder it is exported to."""
     return transforms.render_clicks(clicks(spark, folder))
 
 
 def tumbling_url_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per URL per 10 s tumbling window."""
     c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS)
     return c.select("url", "window_start", "window_end", "cnt")
 
 
 def tumbling_user_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per user per 10 s tumbling window."""
     c = windows.windowed_counts(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS)
     return c.select("user", "window_start", "window_end", "cnt")
 
 
 def tumbling_uv(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct users per 10 s tumbling window."""
     s = windows.windowed_pv_uv(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS)
     return s.select("window_start", "window_end", "uv")
 
 
 def approx_window_uv(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and a HyperLogLog estimate of distinct users per 10 s window."""
     s = windows.windowed_approx_uv(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS)
     return s.select("window_start", "window_end", "pv", "uv_estimate")
 
 
 def sliding_url_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per URL in 10 s windows starting every 5 s."""
     c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
     return c.select("url", "window_start", "window_end", "cnt")
 
 
 def sliding_pv_uv(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, exact unique visitors and views per visitor in 10 s windows every 2 s."""
     s = windows.windowed_pv_uv(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS, TWO_SECONDS)
     return s.select("window_start", "window_end", "pv", "uv", "pv_per_uv")
 
 
 def render_url_view_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-URL 10 s counts rendered as UrlViewCount export lines."""
     c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS)
     line = url_view_count_line(F.col("url"), F.col("cnt"), F.col("window_start"), F.col("window_end"))
     return c.select("url", "window_start", "window_end", "cnt", line.alias("line"))
@@ -122,12 +142,14 @@ def top_urls_per_window(spark: SparkSession, folder: str, n: int = 2) -> DataFra
 
 
 def top_urls_report(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
+    """One report per sliding window listing its two most visited URLs."""
     c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
     top = ranking.top_by_count(c, ["window_start", "window_end"], "url", n)
     return ranking.ranking_report(top, ["window_start", "window_end"], "url")
 
 
 def top_users_per_window(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
+    """The two most active users of every 10 s tumbling window."""
     c = windows.windowed_counts(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS)
     top = ranking.top_by_count(c, ["window_start", "window_end"], "user", n)
     return top.select("window_start", "window_end", "rank", "user", "cnt")
@@ -140,10 +162,12 @@ def _sessions(spark: SparkSession, folder: str, extra=None) -> DataFrame:
 
 
 def session_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per user session, a session ending after 2 s without a click."""
     return _sessions(spark, folder).select("user", "session_start", "session_end", "cnt")
 
 
 def session_url_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user session: span, clicks, distinct URLs and duration."""
     s = _sessions(spark, folder, {"distinct_urls": F.count_distinct("url")})
     return s.select("user", "session_start", "session_end", F.col("cnt").alias("clicks"), "distinct_urls",
                     (F.col("session_end") - F.lit(TWO_SECONDS) - F.col("session_start")).alias("duration_ms"))

@@ -22,6 +22,7 @@ def kafka_click_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_click_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic record with whether its line parses, and the parsed click if it does."""
     p = feed.parse_records(feed.decode_records(feed_records(spark, folder)))
     return p.select("partition", "offset", "ok", "user", "url", "ts_ms")
 
@@ -51,7 +52,8 @@ def union_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Every click of the merged stream, in arrival order, with the watermark of
     each input (2 s and 5 s of disorder) and the combined watermark it met: the
     smaller of the two, undefined until both inputs have delivered a click."""
-    log = clicks(spark, folder).select(F.lit("log").alias("source"), F.col("seq"), F.lit(None).cast("int").alias("partition"),
+    log = clicks(spark, folder).select(F.lit("log").alias("source"), F.col("seq"),
+                                       F.lit(None).cast("int").alias("partition"),
                                        F.lit(None).cast("bigint").alias("offset"), "user", "url", "ts_ms",
                                        F.col("ingest_time").alias("arrival"))
     fd = _feed_clicks(spark, folder).select(F.lit("feed").alias("source"), F.lit(None).cast("bigint").alias("seq"),
@@ -84,6 +86,7 @@ def upsert_table(stored: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def user_pv_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The page-view table after upserting each user key's count of topic records."""
     counts = feed_line_counts(feed.decode_records(feed_records(spark, folder)))
     return upsert_table(read_table(spark, folder, "pv_table"), counts)
 
@@ -121,5 +124,6 @@ def kafka_late_url_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kafka_late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic clicks too late even for one minute of allowed lateness (side output)."""
     return lateness.late_rows(_feed_lateness(spark, folder)).select(
         "partition", "offset", "user", "url", "ts_ms", "watermark")

@@ -9,5 +9,6 @@ from clickweave.sources.tables import read_table
 
 
 def join_two_streams(spark: SparkSession, folder: str) -> DataFrame:
+    """Every left tag paired with every right tag of the same key."""
     left, right = joins.split_sides(read_table(spark, folder, "tag_stream"))
     return joins.join_two_streams(left, right)

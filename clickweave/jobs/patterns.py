@@ -11,14 +11,17 @@ TEN_SECONDS = 10_000
 
 
 def pattern_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive behaviours of a user equal to any published pattern."""
     m = patterns.match_any(behaviors(spark, folder), read_table(spark, folder, "behavior_rules"))
     return m.select("user_id", "first_seq", "second_seq", "action1", "action2")
 
 
 def pattern_match_latest_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive behaviours equal to the single pattern in force at the second step."""
     return patterns.match_latest_rule(behaviors(spark, folder), read_table(spark, folder, "behavior_rules"))
 
 
 def pattern_counts_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches and distinct users per pattern and 10 s window of the second step."""
     m = patterns.match_any(behaviors(spark, folder), read_table(spark, folder, "behavior_rules"))
     return patterns.pattern_counts(m, TEN_SECONDS)

@@ -11,10 +11,12 @@ from clickweave.sources.text import read_lines
 
 
 def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token of every line with its position."""
     return words.tokenize(read_table(spark, folder, "text_lines"), ["file", "line_no"])
 
 
 def file_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The count of every token over all lines."""
     return words.word_count(read_table(spark, folder, "text_lines"))
 
 
@@ -26,4 +28,5 @@ def write_word_count(spark: SparkSession, text_folder: str, out: str) -> None:
 
 
 def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token in arrival order with the number of equal tokens so far."""
     return words.word_count_running(read_table(spark, folder, "text_lines"))
