@@ -120,3 +120,58 @@ def test_sessions_match_simulation(spark, events, width):
                 start, last, n = t, t, 1
         expected.append((user, start, last + 2_000, n))
     assert got == sorted(expected)
+
+
+def _simulate_timer_windows(rows, size):
+    hi, pending, emitted, out = None, {}, {}, []
+    for seq, _, url, ts in rows:
+        s = ts - ts % size
+        pending[(url, s)] = pending.get((url, s), 0) + 1
+        raised = hi is None or ts > hi
+        hi = ts if hi is None else max(hi, ts)
+        if raised:
+            for (u, ws), n in sorted(pending.items()):
+                if hi - 1 >= ws + size - 1:
+                    emitted[(u, ws)] = emitted.get((u, ws), 0) + 1
+                    out.append((u, ws, emitted[(u, ws)], n, seq))
+                    del pending[(u, ws)]
+    for (u, ws), n in pending.items():
+        emitted[(u, ws)] = emitted.get((u, ws), 0) + 1
+        out.append((u, ws, emitted[(u, ws)], n, None))
+    return sorted(out, key=lambda r: (r[0], r[1], r[2]))
+
+
+@SETTINGS
+@given(events=EVENTS, width=st.integers(1, 7))
+def test_timer_window_counts_match_simulation(spark, events, width):
+    df = _frame(spark, events)
+    rows = [(i * 10, u, url, t) for i, (u, url, t) in enumerate(events)]
+    got = sorted((r.url, r.window_start, r.emission, r.cnt, r.fired_after_seq)
+                 for r in timers.timer_window_counts(df, 10_000, width=width).collect())
+    assert got == _simulate_timer_windows(rows, 10_000)
+
+
+def _simulate_close(rows, size, delay):
+    hi, counts, closed = None, {}, {}
+    for seq, user, _, ts in rows:
+        s = ts - ts % size
+        wm = None if hi is None else hi - delay - 1
+        if wm is None or wm < s + size - 1:
+            counts[(user, s)] = counts.get((user, s), 0) + 1
+        raised = hi is None or ts > hi
+        hi = ts if hi is None else max(hi, ts)
+        if raised:
+            for key in counts:
+                if key not in closed and hi >= key[1] + size + delay:
+                    closed[key] = hi - delay - 1
+    return sorted((u, s, n, closed.get((u, s))) for (u, s), n in counts.items())
+
+
+@SETTINGS
+@given(events=EVENTS, width=st.integers(1, 7))
+def test_window_close_report_matches_simulation(spark, events, width):
+    df = _frame(spark, events)
+    rows = [(i * 10, u, url, t) for i, (u, url, t) in enumerate(events)]
+    got = sorted((r.user, r.window_start, r.cnt, r.close_watermark)
+                 for r in timers.window_close_report(df, 10_000, 5_000, width=width).collect())
+    assert got == _simulate_close(rows, 10_000, 5_000)
