@@ -1,12 +1,13 @@
-"""Running counts over a stream that continue where they left off after a restart.
-
-One output row per input row, with counts "so far" per key and over all keys.
-Each micro-batch computes the counts inside the batch with the bucketed plan
-of :mod:`clickweave.plans.ordered` and adds the totals carried from earlier
-batches; the totals are written per batch id, so a restarted or replayed
-batch reads the totals of the batch before it and gives the same rows again.
-Rows of one micro-batch must come after those of earlier micro-batches in
-arrival order.
+"""Running aggregates over a stream that continue where they left off after a restart.
+
+One output row per input row, with aggregates "so far" per key or over all
+rows: counts, sums, maxima, minima, and the row holding an extreme (a max or
+min of a struct). Each micro-batch computes the aggregates inside the batch
+with the bucketed plan of :mod:`clickweave.plans.ordered` and combines them with
+the per-key values carried from earlier batches; the carried values are written
+per batch id, so a restarted or replayed batch reads the values of the batch
+before it and gives the same rows again. Rows of one micro-batch must come
+after those of earlier micro-batches in arrival order.
 """
 
 from __future__ import annotations
@@ -15,41 +16,52 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clickweave.plans.ordered import Agg, bucket_width, floor_bucket, running
 from clickweave.streaming.sinks import write_batch
 from clickweave.streaming.timers import BatchState
 
+# Join key of the carried value of an aggregate over all rows: one state row.
+_ALL = "_all"
 
-def running_count_handler(state_root: str, out: str, counts: dict[str, list[str]], order: str = "seq"
-                          ) -> Callable[[DataFrame, int], None]:
-    """``counts`` maps an output column to the keys it counts by (an empty
-    list counts all rows). Returns a ``foreachBatch`` handler."""
+
+def running_handler(state_root: str, out: str, aggs: dict[str, tuple[Agg, list[str]]], order: str = "seq"
+                    ) -> Callable[[DataFrame, int], None]:
+    """``aggs`` maps an output column to its running aggregate and the keys it
+    runs per (an empty list runs over all rows). Returns a ``foreachBatch``
+    handler writing each micro-batch's rows with those columns."""
     st = BatchState(state_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch
-        width = bucket_width(rows, order)
-        for name, keys in counts.items():
-            schema = ", ".join([f"{k} {dict(rows.dtypes)[k]}" for k in keys] + ["n BIGINT"])
-            prev = st.read(spark, f"totals_{name}", batch_id, schema)
-            rows = running(rows, [order], {name: Agg("count", F.lit(1))}, [floor_bucket(order, width)], keys)
-            if keys:
-                rows = rows.join(prev.withColumnRenamed("n", "_prev"), keys, "left").withColumn(
-                    name, F.col(name) + F.coalesce(F.col("_prev"), F.lit(0))).drop("_prev")
-            else:
-                total = prev.agg(F.sum("n")).first()[0] or 0
-                rows = rows.withColumn(name, F.col(name) + F.lit(total))
-        rows = rows.persist()
+        width = bucket_width(batch, order)
+        rows = batch.withColumn(_ALL, F.lit(0).cast("bigint"))
+        schemas = {}
+        for name, (agg, keys) in aggs.items():
+            rows = running(rows, [order], {name: agg}, [floor_bucket(order, width)], keys)
+            join_keys = keys or [_ALL]
+            schemas[name] = StructType([rows.schema[k] if k != _ALL else StructField(_ALL, LongType())
+                                        for k in join_keys] + [StructField("_v", rows.schema[name].dataType)])
+            prev = st.read(spark, f"carry_{name}", batch_id, schemas[name])
+            rows = (rows.join(F.broadcast(prev) if not keys else prev, join_keys, "left")
+                    .withColumn(name, agg.combine(F.col("_v"), F.col(name))).drop("_v"))
+        rows = rows.drop(_ALL).persist()
         write_batch(rows, out, batch_id)
-        for name, keys in counts.items():
-            schema = ", ".join([f"{k} {dict(batch.dtypes)[k]}" for k in keys] + ["n BIGINT"])
-            prev = st.read(spark, f"totals_{name}", batch_id, schema)
-            now = rows.groupBy(*keys).agg(F.max(name).alias("n"))
-            merged = prev.unionByName(now).groupBy(*keys).agg(F.max("n").alias("n"))
-            st.write(merged, f"totals_{name}", batch_id)
+        for name, (agg, keys) in aggs.items():
+            join_keys = keys or [_ALL]
+            prev = st.read(spark, f"carry_{name}", batch_id, schemas[name]).withColumn("_p", F.lit(0))
+            last = (rows.withColumn(_ALL, F.lit(0).cast("bigint")).groupBy(*join_keys)
+                    .agg(F.max_by(name, order).alias("_v")).withColumn("_p", F.lit(1)))
+            newest = prev.unionByName(last).groupBy(*join_keys).agg(F.max_by("_v", "_p").alias("_v"))
+            st.write(newest, f"carry_{name}", batch_id)
         st.write_max(spark, None, batch_id)  # marks the batch's state as complete
         rows.unpersist()
 
     return handle
+
+
+def running_count_handler(state_root: str, out: str, counts: dict[str, list[str]], order: str = "seq"
+                          ) -> Callable[[DataFrame, int], None]:
+    """Running counts per key (an empty key list counts all rows)."""
+    return running_handler(state_root, out, {n: (Agg("count", F.lit(1)), k) for n, k in counts.items()}, order)

@@ -3,6 +3,8 @@
 import tempfile
 import time
 
+from pyspark.sql import functions as F
+
 from clickweave.operators import words
 from clickweave.streaming import late, operators, sinks
 
@@ -95,3 +97,31 @@ def test_buy_counts_continue_after_restart(spark, sf0001):
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("seq", "user_id", "user_buys", "total").collect())
     expected = sorted(tuple(r) for r in ordered.buy_count_user_and_total(spark, sf0001).collect())
     assert got == expected
+
+
+def test_running_extremes_continue_after_restart(spark, sf0001):
+    from clickweave.jobs import ordered
+    from clickweave.plans.ordered import Agg
+    from clickweave.sources.tables import read_table
+    from clickweave.streaming.running import running_handler
+
+    base = tempfile.mkdtemp(prefix="persons-")
+    src, out, state, ck = f"{base}/src", f"{base}/out", f"{base}/state", f"{base}/ck"
+    persons = read_table(spark, sf0001, "person_feed").where("gender IS NOT NULL AND age IS NOT NULL")
+    cut = persons.approxQuantile("seq", [0.5], 0.0)[0]
+    best = F.struct(F.col("age").alias("v"), F.col("seq").alias("t"), F.col("seq").alias("o"), F.col("name").alias("n"))
+    aggs = {"youngest": (Agg("min", best), ["gender"]), "oldest_age": (Agg("max", F.col("age")), [])}
+    for i, part in enumerate([persons.where(f"seq < {cut}"), persons.where(f"seq >= {cut}")]):
+        part.coalesce(1).write.parquet(f"{src}/part={i}")
+        stream = spark.readStream.schema(persons.schema).parquet(f"{src}/*")
+        handler = running_handler(state, out, aggs)
+        sinks.run_until_done(sinks.start(stream, ck, foreach_batch=handler, available_now=True))
+    got = {r.seq: (r.youngest.o, r.youngest.n, r.oldest_age) for r in spark.read.parquet(out).collect()}
+    batch = {r.seq: (r.min_seq, r.name) for r in ordered.running_min_by(spark, sf0001).collect()}
+    assert {k: v[:2] for k, v in got.items()} == batch
+    ages = sorted((r.seq, r.age) for r in persons.collect())
+    oldest, run = {}, None
+    for seq, age in ages:
+        run = age if run is None else max(run, age)
+        oldest[seq] = run
+    assert {k: v[2] for k, v in got.items()} == oldest
