@@ -125,3 +125,24 @@ def test_running_extremes_continue_after_restart(spark, sf0001):
         run = age if run is None else max(run, age)
         oldest[seq] = run
     assert {k: v[2] for k, v in got.items()} == oldest
+
+
+def test_latest_rule_stream_equals_batch(spark, sf0001):
+    from clickweave.jobs import patterns as pattern_jobs
+    from clickweave.sources.tables import read_table, table_path
+
+    base = tempfile.mkdtemp(prefix="rules-")
+    src, out, ck = f"{base}/src", f"{base}/out", f"{base}/ck"
+    b = read_table(spark, sf0001, "behaviors").withColumn("ts_ms", F.unix_millis("ts"))
+    cut = b.approxQuantile("seq", [0.5], 0.0)[0]
+    for i, part in enumerate([b.where(f"seq < {cut}"), b.where(f"seq >= {cut}")]):
+        part.coalesce(1).write.parquet(f"{src}/part={i}")
+        time.sleep(0.2)
+    stream = spark.readStream.schema(b.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    events = stream.withWatermark("ts", "30 minutes").dropDuplicates(["seq", "ts"])
+    writer = operators.latest_rule_writer(spark, table_path(sf0001, "behavior_rules"), out)
+    sinks.run_until_done(sinks.start(operators.consecutive_pairs(events), ck, foreach_batch=writer,
+                                     available_now=True))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).drop("batch_id").collect())
+    expected = sorted(tuple(r) for r in pattern_jobs.pattern_match_latest_rule(spark, sf0001).collect())
+    assert got == expected
