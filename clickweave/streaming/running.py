@@ -65,3 +65,43 @@ def running_count_handler(state_root: str, out: str, counts: dict[str, list[str]
                           ) -> Callable[[DataFrame, int], None]:
     """Running counts per key (an empty key list counts all rows)."""
     return running_handler(state_root, out, {n: (Agg("count", F.lit(1)), k) for n, k in counts.items()}, order)
+
+
+def last_n_handler(state_root: str, out: str, n_last: int, every: int, key: str = "user", value: str = "url",
+                   order: str = "seq") -> Callable[[DataFrame, int], None]:
+    """On every ``every``-th row of a key, summarise its last ``n_last`` rows,
+    also when they span micro-batches: each key's rank so far and its last
+    ``n_last - 1`` rows are carried per batch id. Writes ``key, end_seq,
+    first_seq, cnt, distinct_values`` per firing."""
+    st = BatchState(state_root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.where(F.col(key).isNotNull()).select(order, key, value)
+        key_type = rows.schema[key].dataType
+        tail_schema = StructType([StructField(order, rows.schema[order].dataType), StructField(key, key_type),
+                                  StructField(value, rows.schema[value].dataType), StructField("_r", LongType())])
+        totals = st.read(spark, "totals", batch_id, StructType([StructField(key, key_type),
+                                                                  StructField("_before", LongType())]))
+        tail = st.read(spark, "tail", batch_id, tail_schema)
+        width = bucket_width(rows, order)
+        ranked = (running(rows, [order], {"_r": Agg("count", F.lit(1))}, [floor_bucket(order, width)], [key])
+                  .join(totals, key, "left")
+                  .withColumn("_r", F.col("_r") + F.coalesce(F.col("_before"), F.lit(0))).drop("_before"))
+        every_row = ranked.unionByName(tail).join(totals, key, "left").withColumn(
+            "_before", F.coalesce(F.col("_before"), F.lit(0))).persist()
+        fires = F.filter(F.sequence(F.col("_r"), F.col("_r") + F.lit(n_last - 1)),
+                         lambda m: (m % every == 0) & (m > F.col("_before")))
+        g = (every_row.select(key, order, value, "_r", F.explode(fires).alias("_m"))
+             .groupBy(key, "_m").agg(F.max("_r").alias("_top"), F.max(order).alias("end_seq"),
+                                     F.min(order).alias("first_seq"), F.count(F.lit(1)).alias("cnt"),
+                                     F.size(F.collect_set(value)).alias("distinct_values")))
+        write_batch(g.where(F.col("_top") == F.col("_m")).drop("_top", "_m"), out, batch_id)
+        new_totals = every_row.groupBy(key).agg(F.max("_r").alias("_last"))
+        keep = every_row.join(new_totals, key).where(F.col("_r") > F.col("_last") - F.lit(n_last - 1))
+        st.write(keep.select(order, key, value, "_r"), "tail", batch_id)
+        st.write(new_totals.select(key, F.col("_last").alias("_before")), "totals", batch_id)
+        st.write_max(spark, None, batch_id)  # marks the batch's state as complete
+        every_row.unpersist()
+
+    return handle

@@ -146,3 +146,31 @@ def test_latest_rule_stream_equals_batch(spark, sf0001):
     got = sorted(tuple(r) for r in spark.read.parquet(out).drop("batch_id").collect())
     expected = sorted(tuple(r) for r in pattern_jobs.pattern_match_latest_rule(spark, sf0001).collect())
     assert got == expected
+
+
+def test_last_ten_summary_spans_micro_batches_and_restarts(spark, sf0001):
+    from clickweave.jobs import ordered
+    from clickweave.sources.tables import read_table
+    from clickweave.streaming.running import last_n_handler
+
+    base = tempfile.mkdtemp(prefix="last-n-")
+    src, out, state, ck = f"{base}/src", f"{base}/out", f"{base}/state", f"{base}/ck"
+    log = read_table(spark, sf0001, "click_log").select("seq", "user", "url", "ts_ms")
+    cuts = log.approxQuantile("seq", [0.2, 0.5, 0.8], 0.0)
+    edges = [None, *cuts, None]
+    for i in range(len(edges) - 1):
+        part = log
+        if edges[i] is not None:
+            part = part.where(F.col("seq") >= edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("seq") < edges[i + 1])
+        part.coalesce(1).write.parquet(f"{src}/part={i}")
+        time.sleep(0.2)
+        stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+        rows = stream.dropDuplicates(["seq"])
+        sinks.run_until_done(sinks.start(rows, ck, foreach_batch=last_n_handler(state, out, 10, 2),
+                                         available_now=True))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select(
+        "user", "end_seq", "first_seq", "cnt", "distinct_values").collect())
+    expected = sorted(tuple(r) for r in ordered.sliding_count_window(spark, sf0001).collect())
+    assert got == expected
