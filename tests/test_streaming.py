@@ -174,3 +174,29 @@ def test_last_ten_summary_spans_micro_batches_and_restarts(spark, sf0001):
         "user", "end_seq", "first_seq", "cnt", "distinct_values").collect())
     expected = sorted(tuple(r) for r in ordered.sliding_count_window(spark, sf0001).collect())
     assert got == expected
+
+
+def test_wall_clock_timers_fire_after_the_delay(spark):
+    base = tempfile.mkdtemp(prefix="wall-")
+    src, out, ck = f"{base}/src", f"{base}/out", f"{base}/ck"
+    spark.createDataFrame([(0, "u", "./a", 0), (1, "v", "./b", 0), (2, "u", "./c", 0)], CLICKS) \
+        .coalesce(1).write.parquet(f"{src}/a")
+    stream = spark.readStream.schema(CLICKS).parquet(f"{src}/*")
+    q = sinks.start(operators.wall_clock_timers(stream, 1_000), ck, path=out, trigger_seconds=1)
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            time.sleep(1)
+            try:
+                if spark.read.parquet(out).where("kind = 'timer'").count() >= 2:
+                    break
+            except Exception:
+                continue
+    finally:
+        q.stop()
+    rows = spark.read.parquet(out).collect()
+    arrivals = {r.seq: r.at_ms for r in rows if r.kind == "arrival"}
+    timers_ = [r for r in rows if r.kind == "timer"]
+    assert sorted(arrivals) == [0, 1, 2]
+    assert sorted((t.user, t.seq) for t in timers_) == [("u", 0), ("v", 1)]
+    assert all(t.at_ms >= arrivals[t.seq] + 1_000 for t in timers_)
