@@ -22,6 +22,8 @@ def with_watermark_met(rows: DataFrame, delay_ms: int, order: str = "seq", ts: s
                        width: int | None = None, then: tuple[str, ...] = ()) -> DataFrame:
     """Add ``watermark``: the watermark each row met on arrival. Arrival order
     is ``order``, with ``then`` breaking its ties."""
+    if width is None:
+        rows = materialize(rows, "watermark-input")
     wd = width if width is not None else bucket_width(rows, order)
     prior = running(rows, [order, *then], {"_prior": Agg("max", F.col(ts))}, [floor_bucket(order, wd)],
                     exclusive=True)

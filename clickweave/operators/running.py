@@ -13,22 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.plans.ordered import Agg, bucket_width, floor_bucket, running
+from clickweave.session import materialize
 
 
-def _width(df: DataFrame, order: str, width: int | None) -> int:
-    return width if width is not None else bucket_width(df, order)
+def _prepared(df: DataFrame, order: str, width: int | None) -> tuple[DataFrame, int]:
+    """The input written once (width statistics and both branches of the
+    ordered scan read it, instead of each repeating its deduplication) and the
+    bucket width."""
+    df = materialize(df, "running-input")
+    return df, width if width is not None else bucket_width(df, order)
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: str = "seq", name: str = "cnt",
                   width: int | None = None) -> DataFrame:
     """Rows of the same key so far, this one included."""
-    wd = _width(df, order, width)
+    df, wd = _prepared(df, order, width)
     return running(df, [order], {name: Agg("count", F.lit(1))}, [floor_bucket(order, wd)], keys)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], value: str, name: str, order: str = "seq",
                 width: int | None = None) -> DataFrame:
-    wd = _width(df, order, width)
+    df, wd = _prepared(df, order, width)
     return running(df, [order], {name: Agg("sum", F.col(value))}, [floor_bucket(order, wd)], keys)
 
 
@@ -36,7 +41,7 @@ def running_extreme(df: DataFrame, key: str, value: str, carry: str, largest: bo
                     order: str = "seq", width: int | None = None) -> DataFrame:
     """Running max (or min) of ``value`` per key, with ``carry`` kept from the
     key's first row: the output can pair values of different rows."""
-    wd = _width(df, order, width)
+    df, wd = _prepared(df, order, width)
     aggs = {name: Agg("max" if largest else "min", F.col(value)),
             "_first": Agg("min", F.struct(F.col(order), F.col(carry).alias("v")))}
     out = running(df, [order], aggs, [floor_bucket(order, wd)], [key])
@@ -48,7 +53,7 @@ def running_extreme_row(df: DataFrame, key: str, value: str, fields: Sequence[st
     """The whole row with the largest (or smallest) ``value`` so far per key;
     on equal values the earliest row wins. Adds ``best_<order>`` and
     ``best_<field>`` columns."""
-    wd = _width(df, order, width)
+    df, wd = _prepared(df, order, width)
     tie = -F.col(order) if largest else F.col(order)
     s = F.struct(F.col(value).alias("v"), tie.alias("t"), F.col(order).alias("o"),
                  *[F.col(f).alias(f"f_{f}") for f in fields])
@@ -64,7 +69,7 @@ def most_active(clicks: DataFrame, user: str = "user", order: str = "seq", width
     count so far, so the leader is the latest row holding the largest running
     count: a global running maximum of ``(count, seq, user)``.
     """
-    wd = _width(clicks, order, width)
+    clicks, wd = _prepared(clicks, order, width)
     pv = running(clicks, [order], {"_pv": Agg("count", F.lit(1))}, [floor_bucket(order, wd)], [user])
     lead = running(pv, [order], {"_lead": Agg("max", F.struct(F.col("_pv"), F.col(order), F.col(user).alias("u")))},
                    [floor_bucket(order, wd)])
@@ -73,7 +78,7 @@ def most_active(clicks: DataFrame, user: str = "user", order: str = "seq", width
 
 def count_with_total(events: DataFrame, key: str, order: str = "seq", width: int | None = None) -> DataFrame:
     """Per row: the key's rows so far and all rows so far (global, not per task)."""
-    wd = _width(events, order, width)
+    events, wd = _prepared(events, order, width)
     per_key = running(events, [order], {"key_count": Agg("count", F.lit(1))}, [floor_bucket(order, wd)], [key])
     return running(per_key, [order], {"total": Agg("count", F.lit(1))}, [floor_bucket(order, wd)])
 
