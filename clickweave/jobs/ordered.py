@@ -28,7 +28,7 @@ def _clicks_with(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 def running_user_pv(spark: SparkSession, folder: str) -> DataFrame:
     """Each click with its user's clicks so far."""
-    r = running.running_count(_clicks_with(spark, folder, "user"), ["user"], name="pv")
+    r = running.running_count(_clicks_with(spark, folder, "user").select("seq", "user"), ["user"], name="pv")
     return r.select("seq", "user", "pv")
 
 
@@ -53,7 +53,7 @@ def running_min(spark: SparkSession, folder: str) -> DataFrame:
 
 def _persons(spark: SparkSession, folder: str) -> DataFrame:
     p = read_table(spark, folder, "person_feed")
-    return p.where(F.col("gender").isNotNull() & F.col("age").isNotNull())
+    return p.where(F.col("gender").isNotNull() & F.col("age").isNotNull()).select("seq", "gender", "name", "age")
 
 
 def running_min_by(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,14 +72,14 @@ def running_max_by(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Each purchase row with its user's running quantity."""
-    b = behaviors(spark, folder).where(F.col("qty").isNotNull())
+    b = behaviors(spark, folder).where(F.col("qty").isNotNull()).select("seq", "user_id", "qty")
     r = running.running_sum(b, ["user_id"], "qty", "qty_sum")
     return r.select("seq", "user_id", F.col("qty_sum").cast("bigint").alias("qty_sum"))
 
 
 def behavior_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each behaviour event with how often its user has shown that behaviour so far."""
-    b = behaviors(spark, folder).where(F.col("behavior").isNotNull())
+    b = behaviors(spark, folder).where(F.col("behavior").isNotNull()).select("seq", "user_id", "behavior")
     r = running.running_count(b, ["user_id", "behavior"])
     return r.select("seq", "user_id", "behavior", "cnt")
 
