@@ -2,19 +2,40 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.llm import packing
 from clickweave.llm import secret_scan as secrets
+from clickweave.llm import simhash
 from clickweave.session import scratch_path
 from clickweave.sources.tables import read_table
 
 
+def tokenizer_file() -> str:
+    """The byte-level BPE ranks in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens: one row per piece, with its ids' check sum."""
+    pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the credentials in its text: counts, positions and their check sum."""
     found = secrets.scan_history(read_table(spark, folder, "documents"), scratch_path(spark, "secret-ledger"),
                                  path="doc_id", content="text")
-    counts = [F.size(F.filter("spans", lambda s, k=r.kind: s["kind"] == k)).cast("long").alias(f"n_{r.kind}")
-              for r in secrets.RULES]
+    counts = [secrets.count_of("spans", r.kind).alias(f"n_{r.kind}") for r in secrets.RULES]
     text = secrets.spans_text(F.col("spans"))
     return found.select("doc_id", *counts, F.sha2(text, 256).alias("base_sha256"), text.alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its SimHash fingerprint and the group of near copies it belongs to."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", simhash.hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id")

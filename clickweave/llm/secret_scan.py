@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickweave.llm.arrays import running_totals
 
@@ -97,8 +98,9 @@ def scan_history(versions: DataFrame, ledger_path: str, path: str = "path", cont
     spark = versions.sparkSession
     text = F.coalesce(F.col(content), F.lit(""))
     addressed = versions.select(F.col(path).alias("path"), F.sha2(text, 256).alias("blob"), text.alias("content"))
-    # An append of no rows creates the ledger, and its schema, on the first run.
-    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
+    # An append of no rows creates the ledger on the first run.
+    none = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(LEDGER_SCHEMA)]
+    spark.range(0).select(*none).write.mode("append").parquet(ledger_path)
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
     scan_unseen(addressed, ledger, rules).write.mode("append").parquet(ledger_path)
 
@@ -113,6 +115,10 @@ def scan_history(versions: DataFrame, ledger_path: str, path: str = "path", cont
                                           lambda s: s["kind"].isin(kinds))).alias("spans")))
 
 
+def count_of(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def spans_text(spans: Column) -> Column:
     """``kind:start:end`` of every span, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
