@@ -7,9 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import packing
+from clickweave.llm import ann, decontaminate, html_text, packing, pii, quality, simhash, warc
 from clickweave.llm import secret_scan as secrets
-from clickweave.llm import simhash
 from clickweave.session import scratch_path
 from clickweave.sources.tables import read_table
 
@@ -39,3 +38,46 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the group of near copies it belongs to."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", simhash.hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, the item, and how much of it."""
+    found = decontaminate.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "item_id", "cover")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score per document, by rules learned from labels of three quarters of the ids."""
+    documents = read_table(spark, folder, "documents")
+    held_out = quality.is_held_out(F.col("doc_id"))
+    model = quality.fit(documents, read_table(spark, folder, "labels").where(~held_out))
+    return (model.score(documents)
+            .select("doc_id", held_out.alias("held_out"), "score",
+                    (F.col("score") >= quality.MIN_SCORE).cast("int").alias("predicted")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return (read_table(spark, folder, "pages").select("page_id", "url", html_text.extracted(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the personal data in its text: counts and check sum of what is written plainly, and all positions."""
+    found = read_table(spark, folder, "documents").select("doc_id", pii.identifier_spans(F.col("text")).alias("all"))
+    plain = found.withColumn("plain", F.filter("all", lambda s: ~s["disguised"]))
+    counts = [secrets.count_of("plain", kind).alias(f"n_{kind}") for kind in pii.KINDS]
+    return plain.select("doc_id", *counts, F.sha2(secrets.spans_text(F.col("plain")), 256).alias("base_sha256"),
+                        secrets.spans_text(F.col("all")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    return ann.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to a web archive, then read back through its index: one row per record."""
+    pages = read_table(spark, folder, "pages")
+    archive = warc.write_archive(pages, scratch_path(spark, "archive"), date="2026-01-01T00:00:00Z")
+    return warc.read_captures(archive, pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

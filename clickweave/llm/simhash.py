@@ -195,5 +195,16 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     return rows.join(of_code, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` with one row of each group of near duplicates; columns stay.
+
+    Rows are told apart by id and text, so missing and shared ids do no harm, and
+    repeated rows are reduced to one before anything moves.
+    """
+    keyed = documents.withColumn("_row", F.xxhash64(doc_id, text))
+    kept = near_duplicates(keyed, "_row", text).where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return keyed.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(*documents.columns)
+
+
 def hex_digits(fingerprint: Column) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
