@@ -17,7 +17,7 @@ _CONTROL_OR_SPACE = "[\\x{0000}-\\x{0020}]"
 
 def space_tokens(line: Column) -> Column:
     """Array of tokens of ``line`` split at every U+0020 (see module docs)."""
-    stripped = F.regexp_replace(line, " +$", "")
+    stripped = F.regexp_replace(line, " +\\z", "")
     return (F.when(line.isNull(), F.lit(None))
             .when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
@@ -26,7 +26,7 @@ def space_tokens(line: Column) -> Column:
 
 def control_trim(s: Column) -> Column:
     """Remove every character up to U+0020 from both ends, nothing else."""
-    return F.regexp_replace(s, f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$", "")
+    return F.regexp_replace(s, f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+\\z", "")
 
 
 def utf8_text(b: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.render import url_view_count_line
 from clickweave.operators import ranking, transforms, windows
 from clickweave.plans.ordered import bucket_width
-from clickweave.sources.tables import clicks, read_table
+from clickweave.sources.tables import CLICK, clicks, read_table
 
 # The crawler account and the empty-string user: the two users singled out by
 # the routing, filtering and fan-out jobs.
@@ -22,6 +22,7 @@ USER_B = ""
 TEN_SECONDS = 10_000
 FIVE_SECONDS = 5_000
 TWO_SECONDS = 2_000
+THIRTY_SECONDS = 30_000
 
 
 def project_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +33,7 @@ def project_fields(spark: SparkSession, folder: str) -> DataFrame:
 def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
     """The crawler account's clicks, compared exactly (the filter reaches the Parquet reader)."""
     kept = transforms.filter_equals(read_table(spark, folder, "click_log"), "user", USER_A)
-    return kept.dropDuplicates(["seq"]).select("seq", "user", "url", "ts_ms")
+    return kept.select("seq", "user", "url", "ts_ms").distinct()
 
 
 def explode_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,12 +69,12 @@ def repartition_random(spark: SparkSession, folder: str, writers: int = 4) -> Da
 
 def url_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty path segments of every click's URL with their positions."""
-    return transforms.url_segments(clicks(spark, folder))
+    return transforms.url_segments(clicks(spark, folder, columns=("seq", "url")))
 
 
 def url_length(spark: SparkSession, folder: str) -> DataFrame:
     """The length of every click's URL in code points."""
-    return transforms.url_length(clicks(spark, folder))
+    return transforms.url_length(clicks(spark, folder, columns=("seq", "url")))
 
 
 def describe_click(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,82 +84,82 @@ def describe_click(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_segment_count(spark: SparkSession, folder: str) -> DataFrame:
     """How often each URL path segment occurs, and in how many clicks."""
-    return transforms.url_segment_count(clicks(spark, folder))
+    return transforms.url_segment_count(clicks(spark, folder, columns=("seq", "url")))
 
 
 def click_file_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every click as an Event text line with the UTC hour folder it is exported to."""
-    return transforms.render_clicks(clicks(spark, folder))
+    return transforms.render_clicks(clicks(spark, folder, columns=(*CLICK, "ingest_time")))
 
 
 def tumbling_url_count(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per URL per 10 s tumbling window."""
-    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms", columns=("seq", "url", "ts_ms")), "ts_ms", "url", TEN_SECONDS)
     return c.select("url", "window_start", "window_end", "cnt")
 
 
 def tumbling_user_count(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per user per 10 s tumbling window."""
-    c = windows.windowed_counts(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "user", "ts_ms", columns=("seq", "user", "ts_ms")), "ts_ms", "user", TEN_SECONDS)
     return c.select("user", "window_start", "window_end", "cnt")
 
 
 def tumbling_uv(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct users per 10 s tumbling window."""
-    s = windows.windowed_pv_uv(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS)
+    s = windows.windowed_pv_uv(clicks(spark, folder, "user", "ts_ms", columns=("seq", "user", "ts_ms")), "ts_ms", "user", TEN_SECONDS)
     return s.select("window_start", "window_end", "uv")
 
 
 def approx_window_uv(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks and a HyperLogLog estimate of distinct users per 10 s window."""
-    s = windows.windowed_approx_uv(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS)
+    s = windows.windowed_approx_uv(clicks(spark, folder, "user", "ts_ms", columns=("seq", "user", "ts_ms")), "ts_ms", "user", TEN_SECONDS)
     return s.select("window_start", "window_end", "pv", "uv_estimate")
 
 
 def sliding_url_count(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per URL in 10 s windows starting every 5 s."""
-    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms", columns=("seq", "url", "ts_ms")), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
     return c.select("url", "window_start", "window_end", "cnt")
 
 
 def sliding_pv_uv(spark: SparkSession, folder: str) -> DataFrame:
     """Views, exact unique visitors and views per visitor in 10 s windows every 2 s."""
-    s = windows.windowed_pv_uv(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS, TWO_SECONDS)
+    s = windows.windowed_pv_uv(clicks(spark, folder, "user", "ts_ms", columns=("seq", "user", "ts_ms")), "ts_ms", "user", TEN_SECONDS, TWO_SECONDS)
     return s.select("window_start", "window_end", "pv", "uv", "pv_per_uv")
 
 
 def render_url_view_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-URL 10 s counts rendered as UrlViewCount export lines."""
-    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms", columns=("seq", "url", "ts_ms")), "ts_ms", "url", TEN_SECONDS)
     line = url_view_count_line(F.col("url"), F.col("cnt"), F.col("window_start"), F.col("window_end"))
     return c.select("url", "window_start", "window_end", "cnt", line.alias("line"))
 
 
 def top_urls_per_window(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     """The ``n`` most visited URLs of every 10 s window sliding by 5 s."""
-    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms", columns=("seq", "url", "ts_ms")), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
     top = ranking.top_by_count(c, ["window_start", "window_end"], "url", n)
     return top.select("window_start", "window_end", "rank", "url", "cnt")
 
 
 def top_urls_report(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     """One report per sliding window listing its two most visited URLs."""
-    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms"), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "url", "ts_ms", columns=("seq", "url", "ts_ms")), "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
     top = ranking.top_by_count(c, ["window_start", "window_end"], "url", n)
     return ranking.ranking_report(top, ["window_start", "window_end"], "url")
 
 
 def top_users_per_window(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     """The two most active users of every 10 s tumbling window."""
-    c = windows.windowed_counts(clicks(spark, folder, "user", "ts_ms"), "ts_ms", "user", TEN_SECONDS)
+    c = windows.windowed_counts(clicks(spark, folder, "user", "ts_ms", columns=("seq", "user", "ts_ms")), "ts_ms", "user", TEN_SECONDS)
     top = ranking.top_by_count(c, ["window_start", "window_end"], "user", n)
     return top.select("window_start", "window_end", "rank", "user", "cnt")
 
 
-def _sessions(spark: SparkSession, folder: str, extra=None) -> DataFrame:
-    rows = clicks(spark, folder, "user", "ts_ms")
+def _sessions(spark: SparkSession, folder: str, gap_ms: int = TWO_SECONDS, extra=None, *columns: str) -> DataFrame:
+    rows = clicks(spark, folder, "user", "ts_ms", *columns, columns=("seq", "user", "ts_ms", *columns))
     width = bucket_width(read_table(spark, folder, "click_log"), "ts_ms")
-    return windows.sessions(rows, "user", "ts_ms", TWO_SECONDS, width, extra)
+    return windows.sessions(rows, "user", "ts_ms", gap_ms, width, extra)
 
 
 def session_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +169,7 @@ def session_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_url_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per user session: span, clicks, distinct URLs and duration."""
-    s = _sessions(spark, folder, {"distinct_urls": F.count_distinct("url")})
+    s = _sessions(spark, folder, TWO_SECONDS, {"distinct_urls": F.count_distinct("url")})
     return s.select("user", "session_start", "session_end", F.col("cnt").alias("clicks"), "distinct_urls",
                     (F.col("session_end") - F.lit(TWO_SECONDS) - F.col("session_start")).alias("duration_ms"))
 
@@ -182,8 +183,20 @@ def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
     the number of distinct users taking that step.
     """
     from clickweave.operators.patterns import with_previous
-    rows = clicks(spark, folder, "user").select("seq", "user", "url")
+    rows = clicks(spark, folder, "user", columns=("seq", "user", "url"))
     prev = with_previous(rows, user="user", action="url")
     steps = prev.where(F.col("prev_seq").isNotNull() & F.col("prev_action").isNotNull() & F.col("url").isNotNull())
     return steps.groupBy(F.col("prev_action").alias("from_url"), F.col("url").alias("to_url")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("user").alias("users"))
+
+
+def entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, the visits that begin there, end there, or are that one click; 30 s without a click end a visit."""
+    along = F.struct("ts_ms", "seq")
+    visits = _sessions(spark, folder, THIRTY_SECONDS,
+                       {"first_url": F.min_by("url", along), "last_url": F.max_by("url", along)}, "url")
+    one = F.col("cnt") == 1
+    ends = F.array(F.struct(F.col("first_url").alias("url"), F.lit(1).alias("begins"), one.cast("int").alias("alone")),
+                   F.struct(F.col("last_url").alias("url"), F.lit(0).alias("begins"), F.lit(0).alias("alone")))
+    return (visits.select(F.inline(ends)).groupBy("url")
+            .agg(F.sum("begins").alias("entries"), F.sum(1 - F.col("begins")).alias("exits"), F.sum("alone").alias("bounces")))

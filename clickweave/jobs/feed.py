@@ -9,7 +9,7 @@ from clickweave.operators import lateness
 from clickweave.plans.ordered import Agg, bucket_width, floor_bucket, running
 from clickweave.sinks import jdbc
 from clickweave.sources import feed
-from clickweave.sources.tables import clicks, feed_records, read_table
+from clickweave.sources.tables import CLICK, clicks, feed_records, read_table
 
 # Bounded disorder of the two merged click streams.
 LOG_DELAY_MS = 2_000
@@ -23,27 +23,19 @@ def kafka_click_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_click_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic record with whether its line parses, and the parsed click if it does."""
-    p = feed.parse_records(feed.decode_records(feed_records(spark, folder)))
+    p = feed.parse_records(feed_records(spark, folder))
     return p.select("partition", "offset", "ok", "user", "url", "ts_ms")
 
 
 def click_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The rejects output of the parser: records with their raw value bytes."""
-    recs = feed_records(spark, folder)
-    bad = feed.rejects(feed.decode_records(recs)).select("partition", "offset")
-    return recs.join(bad, ["partition", "offset"], "left_semi").select("partition", "offset", "value")
-
-
-def _feed_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    recs = feed_records(spark, folder)
-    parsed = feed.parse_records(feed.decode_records(recs)).where("ok")
-    return parsed.join(recs.select("partition", "offset", "timestamp"), ["partition", "offset"])
+    return feed.rejects(feed_records(spark, folder))
 
 
 def union_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Logged clicks and parsed topic clicks as one stream, every click kept."""
     log = clicks(spark, folder).select(F.lit("log").alias("source"), "user", "url", "ts_ms")
-    fd = feed.parsed_clicks(feed.decode_records(feed_records(spark, folder))).select(
+    fd = feed.parsed_clicks(feed_records(spark, folder)).select(
         F.lit("feed").alias("source"), "user", "url", "ts_ms")
     return log.unionByName(fd)
 
@@ -52,11 +44,11 @@ def union_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Every click of the merged stream, in arrival order, with the watermark of
     each input (2 s and 5 s of disorder) and the combined watermark it met: the
     smaller of the two, undefined until both inputs have delivered a click."""
-    log = clicks(spark, folder).select(F.lit("log").alias("source"), F.col("seq"),
+    log = clicks(spark, folder, columns=(*CLICK, "ingest_time")).select(F.lit("log").alias("source"), F.col("seq"),
                                        F.lit(None).cast("int").alias("partition"),
                                        F.lit(None).cast("bigint").alias("offset"), "user", "url", "ts_ms",
                                        F.col("ingest_time").alias("arrival"))
-    fd = _feed_clicks(spark, folder).select(F.lit("feed").alias("source"), F.lit(None).cast("bigint").alias("seq"),
+    fd = feed.parsed_clicks(feed_records(spark, folder)).select(F.lit("feed").alias("source"), F.lit(None).cast("bigint").alias("seq"),
                                             "partition", "offset", "user", "url", "ts_ms",
                                             F.col("timestamp").alias("arrival"))
     merged = log.unionByName(fd).withColumn("_t", F.unix_micros("arrival"))
@@ -109,7 +101,7 @@ def _feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed topic clicks in arrival order (broker time, then partition and
     offset), classified with 2 s of disorder and one minute of lateness on
     per-URL 10 s windows."""
-    rows = _feed_clicks(spark, folder).where(F.col("url").isNotNull()).withColumn(
+    rows = feed.parsed_clicks(feed_records(spark, folder)).where(F.col("url").isNotNull()).withColumn(
         "arrival_us", F.unix_micros("timestamp"))
     return lateness.classify(rows, 10_000, LOG_DELAY_MS, 60_000, order="arrival_us", then=("partition", "offset"))
 
@@ -127,3 +119,16 @@ def kafka_late_records(spark: SparkSession, folder: str) -> DataFrame:
     """Topic clicks too late even for one minute of allowed lateness (side output)."""
     return lateness.late_rows(_feed_lateness(spark, folder)).select(
         "partition", "offset", "user", "url", "ts_ms", "watermark")
+
+
+def topic_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: records, redeliveries, missing offsets, empty values and unparseable lines."""
+    rows = feed.parse_records(read_table(spark, folder, "feed_records").select("partition", "offset", "value"))
+    records = rows.groupBy("partition", "offset").agg(
+        F.count("*").alias("copies"), F.bool_or(F.col("value").isNull()).alias("is_null"),
+        F.bool_or(F.col("value").isNotNull() & ~F.col("ok")).alias("is_reject"))
+    span = F.max("offset") - F.min("offset") + 1
+    return records.groupBy("partition").agg(
+        F.count("*").alias("records"), (F.sum("copies") - F.count("*")).alias("redelivered"),
+        (span - F.count("*")).alias("missing_offsets"), F.count_if("is_null").alias("null_values"),
+        F.count_if("is_reject").alias("rejects"))

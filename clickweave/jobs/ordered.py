@@ -22,31 +22,28 @@ TWO_SECONDS = 2_000
 FIVE_SECONDS = 5_000
 
 
-def _clicks_with(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    return clicks(spark, folder, *cols)
-
 
 def running_user_pv(spark: SparkSession, folder: str) -> DataFrame:
     """Each click with its user's clicks so far."""
-    r = running.running_count(_clicks_with(spark, folder, "user").select("seq", "user"), ["user"], name="pv")
+    r = running.running_count(clicks(spark, folder, "user", columns=("seq", "user")), ["user"], name="pv")
     return r.select("seq", "user", "pv")
 
 
 def most_active_user(spark: SparkSession, folder: str) -> DataFrame:
     """After every click, the user with most clicks so far (latest to reach it on ties)."""
-    return running.most_active(_clicks_with(spark, folder, "user").select("seq", "user"))
+    return running.most_active(clicks(spark, folder, "user", columns=("seq", "user")))
 
 
 def running_max(spark: SparkSession, folder: str) -> DataFrame:
     """Each click with its user's latest event time so far and the url of the user's first click."""
-    rows = _clicks_with(spark, folder, "user", "ts_ms").select("seq", "user", "url", "ts_ms")
+    rows = clicks(spark, folder, "user", "ts_ms")
     r = running.running_extreme(rows, "user", "ts_ms", "url", True, "max_ts_ms")
     return r.select("seq", "user", "url", "max_ts_ms")
 
 
 def running_min(spark: SparkSession, folder: str) -> DataFrame:
     """Each click with its user's earliest event time so far and the url of the user's first click."""
-    rows = _clicks_with(spark, folder, "user", "ts_ms").select("seq", "user", "url", "ts_ms")
+    rows = clicks(spark, folder, "user", "ts_ms")
     r = running.running_extreme(rows, "user", "ts_ms", "url", False, "min_ts_ms")
     return r.select("seq", "user", "url", "min_ts_ms")
 
@@ -72,20 +69,20 @@ def running_max_by(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Each purchase row with its user's running quantity."""
-    b = behaviors(spark, folder).where(F.col("qty").isNotNull()).select("seq", "user_id", "qty")
+    b = behaviors(spark, folder, "qty").where(F.col("qty").isNotNull())
     r = running.running_sum(b, ["user_id"], "qty", "qty_sum")
     return r.select("seq", "user_id", F.col("qty_sum").cast("bigint").alias("qty_sum"))
 
 
 def behavior_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each behaviour event with how often its user has shown that behaviour so far."""
-    b = behaviors(spark, folder).where(F.col("behavior").isNotNull()).select("seq", "user_id", "behavior")
+    b = behaviors(spark, folder, "behavior").where(F.col("behavior").isNotNull())
     r = running.running_count(b, ["user_id", "behavior"])
     return r.select("seq", "user_id", "behavior", "cnt")
 
 
 def _buys(spark: SparkSession, folder: str) -> DataFrame:
-    return behaviors(spark, folder).where(F.col("behavior") == "buy").select("seq", "user_id")
+    return behaviors(spark, folder, "behavior").where(F.col("behavior") == "buy").select("seq", "user_id")
 
 
 def buy_count_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,18 +98,18 @@ def buy_count_user_and_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_count_window(spark: SparkSession, folder: str) -> DataFrame:
     """On every second click of a user, a summary of that user's last ten clicks."""
-    rows = _clicks_with(spark, folder, "user").select("seq", "user", "url")
+    rows = clicks(spark, folder, "user", columns=("seq", "user", "url"))
     r = running.last_n_summary(rows, "user", 10, 2)
     return r.select("user", "end_seq", "first_seq", "cnt", F.col("distinct_values").alias("distinct_urls"))
 
 
 def watermark_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each click with the watermark (2 s disorder) it met and how late it was."""
-    return lateness.watermark_audit(clicks(spark, folder, "ts_ms").select("seq", "ts_ms"), TWO_SECONDS)
+    return lateness.watermark_audit(clicks(spark, folder, "ts_ms", columns=("seq", "ts_ms")), TWO_SECONDS)
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _clicks_with(spark, folder, "url", "ts_ms").select("seq", "user", "url", "ts_ms")
+    rows = clicks(spark, folder, "url", "ts_ms")
     return lateness.classify(rows, TEN_SECONDS, TWO_SECONDS, ONE_MINUTE)
 
 
@@ -134,29 +131,29 @@ def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_close_report(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per user window (5 s disorder) with the watermark that closed it."""
-    return timers.window_close_report(clicks(spark, folder, "user", "ts_ms"), TEN_SECONDS, FIVE_SECONDS)
+    return timers.window_close_report(clicks(spark, folder, "user", "ts_ms", columns=("seq", "user", "ts_ms")), TEN_SECONDS, FIVE_SECONDS)
 
 
 def early_firing_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of each URL window at every second of the window and at its end."""
-    return timers.early_firing_counts(clicks(spark, folder, "url", "ts_ms"), TEN_SECONDS, ONE_SECOND)
+    return timers.early_firing_counts(clicks(spark, folder, "url", "ts_ms", columns=("seq", "url", "ts_ms")), TEN_SECONDS, ONE_SECOND)
 
 
 def timer_window_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per-URL 10 s counts emitted when the watermark reaches the window's last millisecond."""
-    return timers.timer_window_counts(clicks(spark, folder, "url", "ts_ms"), TEN_SECONDS)
+    return timers.timer_window_counts(clicks(spark, folder, "url", "ts_ms", columns=("seq", "url", "ts_ms")), TEN_SECONDS)
 
 
 def event_time_timer(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival records and the timers set 10 s of event time after each click."""
-    return timers.event_time_timers(clicks(spark, folder, "user", "ts_ms"), TEN_SECONDS)
+    return timers.event_time_timers(clicks(spark, folder, "user", "ts_ms", columns=("seq", "user", "ts_ms")), TEN_SECONDS)
 
 
 def processing_time_timer(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival records and the wall-clock timers set 10 s after each arrival."""
-    return timers.processing_time_timers(clicks(spark, folder, "user"), 10)
+    return timers.processing_time_timers(clicks(spark, folder, "user", columns=("seq", "user", "ingest_time")), 10)
 
 
 def periodic_user_pv(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's cumulative clicks every 10 s of event time from the first click."""
-    return timers.periodic_counts(clicks(spark, folder, "user", "ts_ms"), TEN_SECONDS, ONE_HOUR)
+    return timers.periodic_counts(clicks(spark, folder, "user", "ts_ms", columns=("seq", "user", "ts_ms")), TEN_SECONDS, ONE_HOUR)

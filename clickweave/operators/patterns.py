@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.operators.windows import with_tumbling
@@ -40,18 +40,25 @@ def match_any(events: DataFrame, rules: DataFrame, user: str = "user_id", action
     prev = with_previous(events, user, action, order, width)
     m = prev.join(pats, (prev["prev_action"] == pats["action1"]) & (prev[action] == pats["action2"]), "inner")
     return m.select(F.col(user).alias("user_id"), F.col("prev_seq").alias("first_seq"),
-                    F.col(order).alias("second_seq"), "action1", "action2", "ts_ms")
+                    F.col(order).alias("second_seq"), "action1", "action2", F.unix_millis("ts").alias("ts_ms"))
 
 
 def rule_validity(rules: DataFrame, valid_from: str = "valid_from") -> DataFrame:
-    """Each rule that is ever in force with ``[from_ms, until_ms)``: a rule is in
+    """Each rule that is ever in force with ``[valid_from, valid_until)``: a rule is in
     force from its publication until the next one; of rules published at the
     same time the larger id wins. The rule table is small."""
-    r = rules.withColumn("from_ms", F.unix_millis(valid_from))
-    winner = Window.partitionBy("from_ms").orderBy(F.desc("rule_id"))
+    r = rules.withColumn("valid_from", F.col(valid_from))
+    winner = Window.partitionBy("valid_from").orderBy(F.desc("rule_id"))
     latest = r.withColumn("_n", F.row_number().over(winner)).where("_n = 1").drop("_n")
-    nxt = Window.orderBy("from_ms")
-    return latest.withColumn("until_ms", F.lead("from_ms").over(nxt))
+    nxt = Window.orderBy("valid_from")
+    return latest.withColumn("valid_until", F.lead("valid_from").over(nxt))
+
+
+def in_force(pairs: DataFrame, ranges: DataFrame, action: str) -> Column:
+    """Whether a rule of ``ranges`` matches a pair's actions and was in force at the second one."""
+    return ((pairs["prev_action"] == ranges["action1"]) & (pairs[action] == ranges["action2"])
+            & (pairs["ts"] >= ranges["valid_from"])
+            & (ranges["valid_until"].isNull() | (pairs["ts"] < ranges["valid_until"])))
 
 
 def match_latest_rule(events: DataFrame, rules: DataFrame, user: str = "user_id", action: str = "behavior",
@@ -59,12 +66,9 @@ def match_latest_rule(events: DataFrame, rules: DataFrame, user: str = "user_id"
     """Rows whose previous and own actions equal the single rule in force at
     the row's event time. Equality on the actions keeps this an equi-join
     against the broadcast rule ranges."""
-    ranges = bounded_broadcast(rule_validity(rules).select("rule_id", "action1", "action2", "from_ms", "until_ms"))
+    ranges = bounded_broadcast(rule_validity(rules).select("rule_id", "action1", "action2", "valid_from", "valid_until"))
     prev = with_previous(events, user, action, order, width)
-    cond = ((prev["prev_action"] == ranges["action1"]) & (prev[action] == ranges["action2"])
-            & (prev["ts_ms"] >= ranges["from_ms"])
-            & (ranges["until_ms"].isNull() | (prev["ts_ms"] < ranges["until_ms"])))
-    m = prev.join(ranges, cond, "inner")
+    m = prev.join(ranges, in_force(prev, ranges, action), "inner")
     return m.select(F.col(user).alias("user_id"), F.col("prev_seq").alias("first_seq"),
                     F.col(order).alias("second_seq"), "rule_id", "action1", "action2")
 

@@ -100,5 +100,5 @@ def last_n_summary(clicks: DataFrame, key: str, n_last: int, every: int, order:
     ex = ranked.select(key, order, value, "_r", F.explode(fires).alias("_m"))
     g = ex.groupBy(key, "_m").agg(F.max("_r").alias("_top"), F.max(order).alias("end_seq"),
                                   F.min(order).alias("first_seq"), F.count(F.lit(1)).alias("cnt"),
-                                  F.size(F.collect_set(F.col(value))).alias("distinct_values"))
+                                  F.size(F.collect_set(F.col(value))).cast("bigint").alias("distinct_values"))
     return g.where(F.col("_top") == F.col("_m")).drop("_top", "_m")

@@ -38,11 +38,19 @@ def with_sliding(df: DataFrame, ts_col: str, size_ms: int, slide_ms: int) -> Dat
 
 def windowed_counts(df: DataFrame, ts_col: str, key: str | None, size_ms: int,
                     slide_ms: int | None = None) -> DataFrame:
-    """Rows per (key, window): ``key, window_start, window_end, cnt``."""
-    w = (with_tumbling(df, ts_col, size_ms) if not slide_ms or slide_ms == size_ms
-         else with_sliding(df, ts_col, size_ms, slide_ms))
-    keys = ([key] if key else []) + ["window_start", "window_end"]
-    return w.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
+    """Rows per (key, window): ``key, window_start, window_end, cnt``.
+
+    Sliding windows are sums of panes as long as the slide: rows are counted per
+    pane first, so only these few counts are spread over overlapping windows.
+    """
+    keys = [key] if key else []
+    if not slide_ms or slide_ms == size_ms:
+        return (with_tumbling(df, ts_col, size_ms).groupBy(*keys, "window_start", "window_end")
+                .agg(F.count(F.lit(1)).alias("cnt")))
+    pane = tumbling_start(F.col(ts_col), slide_ms).alias("_pane")
+    panes = df.groupBy(*keys, pane).agg(F.count(F.lit(1)).alias("_n"))
+    return (with_sliding(panes, "_pane", size_ms, slide_ms).groupBy(*keys, "window_start", "window_end")
+            .agg(F.sum("_n").alias("cnt")))
 
 
 def windowed_pv_uv(df: DataFrame, ts_col: str, user: str, size_ms: int,

@@ -179,14 +179,3 @@ def asof_next(queries: DataFrame, query_value: Column, records: DataFrame, recor
     res = scanned.join(nxt, on="_ab", how="left")
     found = F.coalesce(F.col("_in"), F.col("_nb"))
     return res.select(*qcols, *[found[p].alias(prefix + p) for p in payload])
-
-
-def record_rows(df: DataFrame, order: str, value: str, width: int) -> DataFrame:
-    """Rows whose ``value`` is larger than every earlier row's, in ``order``.
-
-    Returns ``(order, value)`` of each such row: the points where the running
-    maximum of ``value`` rises. Rows with a null value never rise.
-    """
-    prev = running(df.where(F.col(value).isNotNull()).select(order, value), [order],
-                   {"_prevmax": Agg("max", F.col(value))}, [floor_bucket(order, width)], exclusive=True)
-    return prev.where(F.col("_prevmax").isNull() | (F.col(value) > F.col("_prevmax"))).select(order, value)

@@ -15,27 +15,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def once_per(df: DataFrame, *keys: str) -> DataFrame:
-    """Drop redelivered copies: rows equal in ``keys`` are copies of one row."""
-    return df.dropDuplicates(list(keys))
+CLICK = ("seq", "user", "url", "ts_ms")
 
 
-def clicks(spark: SparkSession, folder: str, *non_null: str) -> DataFrame:
-    """``click_log`` with one row per distinct ``seq``, optionally only rows
-    where the ``non_null`` columns are set. Copies are exact, so the filter
-    runs before the deduplication and reaches the Parquet reader."""
+def clicks(spark: SparkSession, folder: str, *non_null: str, columns: tuple[str, ...] = CLICK) -> DataFrame:
+    """``columns`` of ``click_log``, one row per distinct ``seq``, optionally only
+    rows where the ``non_null`` columns are set.
+
+    Redelivered copies are exact, so distinct rows are distinct clicks as long as
+    ``seq`` is among the columns, and Spark removes them by hashing, unsorted.
+    """
     raw = read_table(spark, folder, "click_log")
     for c in non_null:
         raw = raw.where(F.col(c).isNotNull())
-    return once_per(raw, "seq")
+    return raw.select(*columns).distinct()
 
 
-def behaviors(spark: SparkSession, folder: str) -> DataFrame:
-    """``behaviors`` with one row per distinct ``seq`` and event time in epoch ms."""
-    b = once_per(read_table(spark, folder, "behaviors"), "seq")
-    return b.withColumn("ts_ms", F.unix_millis("ts"))
+def behaviors(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """``seq``, ``user_id`` and ``columns`` of ``behaviors``, one row per distinct ``seq``."""
+    return read_table(spark, folder, "behaviors").select("seq", "user_id", *columns).distinct()
 
 
 def feed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``feed_records`` with one row per distinct (topic, partition, offset)."""
-    return once_per(read_table(spark, folder, "feed_records"), "topic", "partition", "offset")
+    """``feed_records`` without redelivered copies, which are exact."""
+    return read_table(spark, folder, "feed_records").select(
+        "topic", "partition", "offset", "timestamp", "key", "value").distinct()

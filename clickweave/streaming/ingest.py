@@ -4,42 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickweave.sources import feed
-from clickweave.streaming.sinks import write_batch
+from clickweave.streaming.sinks import start, write_batch
+from clickweave.streaming.timers import BatchState
 
+_LANDED = "partition INT, landed BIGINT"
 
-def click_ingest_writer(clicks_out: str, quarantine_out: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: parse the batch's records, write parsed
-    clicks and, with their raw bytes, the records that do not parse. Each
-    batch writes its own folder (replaced on replay), so every record lands
-    once across restarts."""
+
+def click_ingest_writer(clicks_out: str, quarantine_out: str, state_root: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: write parsed clicks and, with their raw bytes,
+    the records that don't parse.
+
+    A topic delivers each partition in offset order, so a record at or below the
+    highest offset landed from its partition is a redelivered copy. That is the
+    only reason to skip one: a partition may lag behind the others for any time.
+    Each batch writes its own folders, replaced on replay, so every record lands
+    once across restarts.
+    """
+    state = BatchState(state_root)
 
     def write(records: DataFrame, batch_id: int) -> None:
-        records = records.persist()
-        parsed = feed.parse_records(feed.decode_records(records))
-        good = parsed.where("ok").select("partition", "offset", "user", "url", "ts_ms")
-        bad = parsed.where("NOT ok").select("partition", "offset").join(
-            records.select("partition", "offset", "timestamp", "key", "value"), ["partition", "offset"])
-        write_batch(good, clicks_out, batch_id)
+        # One row per partition of the topic.
+        before = state.read(records.sparkSession, "offsets", batch_id, _LANDED)
+        fresh = (records.select("partition", "offset", "timestamp", "key", "value").distinct()
+                 .join(F.broadcast(before), "partition", "left")
+                 .where(F.col("landed").isNull() | (F.col("offset") > F.col("landed"))).drop("landed").persist())
+        parsed = feed.parse_records(fresh)
+        write_batch(parsed.where("ok").select("partition", "offset", "user", "url", "ts_ms"), clicks_out, batch_id)
+        bad = parsed.where("NOT ok").select("partition", "offset", "timestamp", "value")
         write_batch(bad, quarantine_out, batch_id)
-        records.unpersist()
+        landed = fresh.select("partition", F.col("offset").alias("landed")).unionByName(before)
+        state.write(landed.groupBy("partition").agg(F.max("landed").alias("landed")), "offsets", batch_id)
+        fresh.unpersist()
 
     return write
 
 
-def ingest_topic(spark, bootstrap_servers: str, topic: str, clicks_out: str, quarantine_out: str, checkpoint: str,
-                 group_id: str | None = None, trigger_seconds: int = 60, dedupe_delay: str = "10 minutes"):
-    """Continuously ingest a click topic: subscribe (latest offsets when the
-    query has no checkpoint yet), drop redelivered records, parse lines into
-    the clicks table and quarantine the rest. Offsets and dedupe state live in
-    ``checkpoint``; per-batch outputs are replaced on replay, so every record
-    lands once across restarts. Returns the running query."""
-    from clickweave.sources.feed import read_topic
-    from clickweave.streaming.operators import distinct_records
-    from clickweave.streaming.sinks import start
-
-    records = distinct_records(read_topic(spark, bootstrap_servers, topic, group_id), dedupe_delay)
-    return start(records, checkpoint, foreach_batch=click_ingest_writer(clicks_out, quarantine_out),
-                 trigger_seconds=trigger_seconds)
+def ingest_clicks(records: DataFrame, out: str, checkpoint: str, **run) -> StreamingQuery:
+    """Ingest a stream of topic records into ``<out>/clicks`` and ``<out>/quarantine``."""
+    return start(records, checkpoint, foreach_batch=click_ingest_writer(f"{out}/clicks", f"{out}/quarantine", f"{out}/state"),
+                 **run)
+
+
+def ingest_topic(spark: SparkSession, bootstrap_servers: str, topic: str, out: str, checkpoint: str,
+                 group_id: str | None = None, trigger_seconds: int = 60) -> StreamingQuery:
+    """Subscribe to a topic (from the latest offsets when the query has no
+    checkpoint yet) and ingest it."""
+    return ingest_clicks(feed.read_topic(spark, bootstrap_servers, topic, group_id), out, checkpoint,
+                         trigger_seconds=trigger_seconds)

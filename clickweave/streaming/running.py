@@ -95,7 +95,7 @@ def last_n_handler(state_root: str, out: str, n_last: int, every: int, key: str
         g = (every_row.select(key, order, value, "_r", F.explode(fires).alias("_m"))
              .groupBy(key, "_m").agg(F.max("_r").alias("_top"), F.max(order).alias("end_seq"),
                                      F.min(order).alias("first_seq"), F.count(F.lit(1)).alias("cnt"),
-                                     F.size(F.collect_set(value)).alias("distinct_values")))
+                                     F.size(F.collect_set(value)).cast("bigint").alias("distinct_values")))
         write_batch(g.where(F.col("_top") == F.col("_m")).drop("_top", "_m"), out, batch_id)
         new_totals = every_row.groupBy(key).agg(F.max("_r").alias("_last"))
         keep = every_row.join(new_totals, key).where(F.col("_r") > F.col("_last") - F.lit(n_last - 1))

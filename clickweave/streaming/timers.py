@@ -24,33 +24,42 @@ from clickweave.operators.timers import firing_row
 from clickweave.operators.windows import with_tumbling
 from clickweave.plans.ordered import Agg, asof_next, bucket_widths, floor_bucket, running
 from clickweave.session import materialize
-from clickweave.streaming.sinks import batch_folder, path_exists, write_batch
+from clickweave.streaming.sinks import batch_folder, path_exists, remove_folder, write_batch
 
 
 class BatchState:
-    """Per-batch-id state folders: ``<root>/<part>/batch_id=N``."""
+    """State tables per micro-batch: ``<root>/<part>/batch_id=N``.
+
+    A replayed batch needs what the batch before it left, so older versions
+    go once the next batch starts. Only versions written by this object are removed.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._written: dict[str, int] = {}
 
     def read(self, spark: SparkSession, part: str, batch_id: int, schema: str) -> DataFrame:
-        p = batch_folder(f"{self.root}/{part}", batch_id - 1)
-        if batch_id == 0 or not path_exists(spark, p):
-            if batch_id > 0 and not path_exists(spark, batch_folder(f"{self.root}/max", batch_id - 1)):
-                raise RuntimeError(f"missing state of batch {batch_id - 1} under {self.root}")
+        if batch_id == 0:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(p)
+        path = batch_folder(f"{self.root}/{part}", batch_id - 1)
+        if not path_exists(spark, path):
+            raise RuntimeError(f"missing state of batch {batch_id - 1}: {path}")
+        return spark.read.schema(schema).parquet(path)
 
     def prior_max(self, spark: SparkSession, batch_id: int):
         rows = self.read(spark, "max", batch_id, "max_ts BIGINT").collect()
         return rows[0]["max_ts"] if rows else None
 
     def write(self, df: DataFrame, part: str, batch_id: int) -> None:
-        write_batch(df, f"{self.root}/{part}", batch_id)
+        root = f"{self.root}/{part}"
+        write_batch(df, root, batch_id)
+        for path in [p for p, written in self._written.items() if written < batch_id - 1]:
+            remove_folder(df.sparkSession, path)
+            del self._written[path]
+        self._written[batch_folder(root, batch_id)] = batch_id
 
     def write_max(self, spark: SparkSession, value, batch_id: int) -> None:
-        spark.createDataFrame([(value,)], "max_ts BIGINT").write.mode("overwrite").parquet(
-            batch_folder(f"{self.root}/max", batch_id))
+        self.write(spark.createDataFrame([(value,)], "max_ts BIGINT"), "max", batch_id)
 
 
 def _arrivals(batch: DataFrame, key: str, prior, order: str = "seq", ts: str = "ts_ms"):
@@ -88,9 +97,11 @@ def event_time_timer_handler(state_root: str, out: str, delay_ms: int) -> Callab
         rows, sw, tw = _arrivals(batch, "user", prior)
         pending = st.read(spark, "pending", batch_id, _TIMER_STATE).select(
             "user", "at_ms", F.col("set_seq").alias("seq"))
-        new = rows.select("user", (F.col("ts_ms") + F.lit(delay_ms)).alias("at_ms"), "seq")
-        cand = pending.unionByName(new).withColumn("_need", F.col("at_ms") + 1)
-        fired = firing_row(cand, "seq", "_need", _rises(rows), sw, tw, "fired_after_seq")
+        new = rows.select("user", (F.col("ts_ms") + F.lit(delay_ms)).alias("at_ms"), "seq",
+                          F.greatest("_prior", "ts_ms").alias("_reached"))
+        old = pending.withColumn("_reached", F.lit(prior).cast("bigint"))
+        cand = old.unionByName(new).withColumn("_need", F.col("at_ms") + 1)
+        fired = firing_row(cand, "seq", "_need", F.col("_reached"), _rises(rows), sw, tw, "fired_after_seq")
         timers = fired.groupBy("user", "at_ms", "fired_after_seq").agg(F.min("seq").alias("set_seq")).persist()
         arrivals = rows.select(F.lit("arrival").alias("kind"), F.col("seq").alias("set_seq"), "user",
                                F.col("ts_ms").alias("at_ms"), F.col("seq").alias("fired_after_seq"))

@@ -50,8 +50,8 @@ def test_window_counts_stream_equals_batch(spark):
               [(6, "end", "end", 10_000_000)]]
     _write_chunks(spark, src, chunks, CLICKS)
     stream = spark.readStream.schema(CLICKS).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
-    q = operators.top_n_per_window(operators.distinct_clicks(stream, delay="2 seconds"), "url", 10_000, 5_000, 2)
-    sinks.run_until_done(sinks.start(q, ck, path=out, available_now=True))
+    counts = operators.window_counts(operators.distinct_clicks(stream, delay="2 seconds"), "url", 10_000, 5_000)
+    sinks.run_until_done(sinks.start(counts, ck, foreach_batch=operators.top_n_writer(out, "url", 2), available_now=True))
     got = sorted(tuple(r) for r in spark.read.parquet(out).where("url != 'end'").select(
         "window_start", "rank", "url", "cnt").collect())
     assert got == [(-5000, 1, "./a", 1), (-5000, 2, "./b", 1), (0, 1, "./a", 2), (0, 2, "./b", 1),
@@ -130,19 +130,17 @@ def test_running_extremes_continue_after_restart(spark, sf0001):
 def test_latest_rule_stream_equals_batch(spark, sf0001):
     from clickweave.jobs import patterns as pattern_jobs
     from clickweave.sources.tables import read_table, table_path
+    from clickweave.streaming import patterns
 
     base = tempfile.mkdtemp(prefix="rules-")
     src, out, ck = f"{base}/src", f"{base}/out", f"{base}/ck"
-    b = read_table(spark, sf0001, "behaviors").withColumn("ts_ms", F.unix_millis("ts"))
-    cut = b.approxQuantile("seq", [0.5], 0.0)[0]
-    for i, part in enumerate([b.where(f"seq < {cut}"), b.where(f"seq >= {cut}")]):
-        part.coalesce(1).write.parquet(f"{src}/part={i}")
-        time.sleep(0.2)
-    stream = spark.readStream.schema(b.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
-    events = stream.withWatermark("ts", "30 minutes").dropDuplicates(["seq", "ts"])
-    writer = operators.latest_rule_writer(spark, table_path(sf0001, "behavior_rules"), out)
-    sinks.run_until_done(sinks.start(operators.consecutive_pairs(events), ck, foreach_batch=writer,
-                                     available_now=True))
+    b = read_table(spark, sf0001, "behaviors")
+    cut = b.approxQuantile("seq", [0.5], 0.01)[0]
+    for part in (b.where(f"seq < {cut}"), b.where(f"seq >= {cut} - 50")):  # the second repeats the end of the first
+        part.write.mode("append").parquet(src)
+        stream = spark.readStream.schema(b.schema).parquet(src)
+        handler = patterns.pattern_handler(f"{base}/state", patterns.latest_rule(table_path(sf0001, "behavior_rules")), out)
+        sinks.run_until_done(sinks.start(stream, ck, foreach_batch=handler, available_now=True))
     got = sorted(tuple(r) for r in spark.read.parquet(out).drop("batch_id").collect())
     expected = sorted(tuple(r) for r in pattern_jobs.pattern_match_latest_rule(spark, sf0001).collect())
     assert got == expected
@@ -200,3 +198,46 @@ def test_wall_clock_timers_fire_after_the_delay(spark):
     assert sorted(arrivals) == [0, 1, 2]
     assert sorted((t.user, t.seq) for t in timers_) == [("u", 0), ("v", 1)]
     assert all(t.at_ms >= arrivals[t.seq] + 1_000 for t in timers_)
+
+
+RECORDS = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY"
+
+
+def test_ingest_lands_a_lagging_partition_once(spark):
+    """Made-up records: partition 1 runs half an hour behind partition 0, and some are delivered twice."""
+    from datetime import datetime, timedelta
+
+    from clickweave.streaming import ingest
+
+    def record(partition, offset, minutes, value=b"u,./a,1"):
+        return ("t", partition, offset, datetime(2026, 1, 1, 12) + timedelta(minutes=minutes), None, value)
+
+    base = tempfile.mkdtemp(prefix="ingest-")
+    batches = [[record(0, 0, 0), record(0, 1, 30), record(0, 1, 30)],
+               [record(1, 0, -1), record(1, 1, 0, b"broken"), record(0, 1, 30), record(0, 2, 31, None)],
+               [record(1, 2, 1), record(1, 0, -1)]]
+    for batch in batches:  # each start is a restart from the checkpoint
+        spark.createDataFrame(batch, RECORDS).write.mode("append").parquet(f"{base}/topic")
+        stream = spark.readStream.schema(RECORDS).parquet(f"{base}/topic")
+        sinks.run_until_done(ingest.ingest_clicks(stream, f"{base}/out", f"{base}/ck", available_now=True))
+    landed = sorted((r.partition, r.offset) for r in spark.read.parquet(f"{base}/out/clicks").collect())
+    assert landed == [(0, 0), (0, 1), (1, 0), (1, 2)]
+    refused = sorted((r.partition, r.offset, r.value and bytes(r.value)) for r in spark.read.parquet(f"{base}/out/quarantine").collect())
+    assert refused == [(0, 2, None), (1, 1, b"broken")]
+
+
+def test_lost_state_is_an_error_and_old_state_goes(spark):
+    import os
+
+    import pytest
+
+    from clickweave.streaming.timers import BatchState
+
+    base = tempfile.mkdtemp(prefix="state-")
+    state = BatchState(base)
+    for batch_id in range(4):
+        state.write(spark.range(batch_id), "rows", batch_id)
+    assert sorted(f for f in os.listdir(f"{base}/rows") if "=" in f) == ["batch_id=2", "batch_id=3"]
+    assert state.read(spark, "rows", 4, "id BIGINT").count() == 3
+    with pytest.raises(RuntimeError):
+        state.read(spark, "rows", 9, "id BIGINT")
