@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-# Row-format roll thresholds of the click export: part files close at 1 GiB,
-# after 15 minutes open, or after 5 minutes without new rows.
-ROLL_BYTES = 1 << 30
-ROLL_OPEN_SECONDS = 15 * 60
-ROLL_IDLE_SECONDS = 5 * 60
+#: Spark rolls files by rows, not bytes: this many lines of about 128 bytes make 1 GiB.
+ROLL_RECORDS = (1 << 30) // 128
+#: Longest time between two commits of a stream, and so the longest that a file stays open.
+ROLL_SECONDS = 5 * 60
 
 
 def write_text_overwrite(lines: DataFrame, path: str) -> None:
@@ -18,17 +17,15 @@ def write_text_overwrite(lines: DataFrame, path: str) -> None:
 
 
 def append_bucketed_text(lines: DataFrame, path: str, bucket: str = "bucket", line: str = "line",
-                         max_records_per_file: int | None = None) -> None:
+                         max_records_per_file: int = ROLL_RECORDS) -> None:
     """Append lines as UTF-8 text under one folder per ``bucket`` value."""
-    w = lines.select(line, bucket).write.mode("append").partitionBy(bucket)
-    if max_records_per_file:
-        w = w.option("maxRecordsPerFile", max_records_per_file)
-    w.text(path)
+    (lines.select(line, bucket).write.mode("append").partitionBy(bucket)
+     .option("maxRecordsPerFile", max_records_per_file).text(path))
 
 
 def stream_bucketed_text(lines: DataFrame, path: str, checkpoint: str, bucket: str = "bucket",
-                         line: str = "line", trigger_seconds: int = ROLL_IDLE_SECONDS,
-                         max_records_per_file: int | None = None, available_now: bool = False) -> StreamingQuery:
+                         line: str = "line", trigger_seconds: int = ROLL_SECONDS,
+                         max_records_per_file: int = ROLL_RECORDS, available_now: bool = False) -> StreamingQuery:
     """Stream lines into hourly folders as UTF-8 text part files.
 
     Each micro-batch commits new part files atomically through the file sink's
@@ -38,9 +35,8 @@ def stream_bucketed_text(lines: DataFrame, path: str, checkpoint: str, bucket: s
     or idle-time roll, so the interval stands in for both.
     """
     w = (lines.select(line, bucket).writeStream.format("text").partitionBy(bucket)
-         .option("checkpointLocation", checkpoint).option("path", path))
-    if max_records_per_file:
-        w = w.option("maxRecordsPerFile", max_records_per_file)
+         .option("checkpointLocation", checkpoint).option("path", path)
+         .option("maxRecordsPerFile", max_records_per_file))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_seconds} seconds")
     return w.start()
 

@@ -7,12 +7,12 @@ statement, so a replayed batch leaves the target unchanged.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CLICKS_DDL_TYPES = "USER VARCHAR(100), URL VARCHAR(100), timestamp BIGINT"
 MAX_TEXT = 100
 
 
@@ -25,17 +25,63 @@ def _jvm_connection(spark: SparkSession, url: str, props: dict):
 
 
 def execute(spark: SparkSession, url: str, statements: list[str], props: dict | None = None) -> None:
-    """Run DDL or DML statements on the database (driver side, no data)."""
+    """Run statements in one transaction (driver side, no data)."""
     conn = _jvm_connection(spark, url, props or {})
     try:
+        conn.setAutoCommit(False)
         st = conn.createStatement()
         for s in statements:
             st.execute(s)
         st.close()
+        conn.commit()
+    except Exception:
+        conn.rollback()
+        raise
     finally:
         conn.close()
 
 
+def _quoted(names: list[str], dialect: str) -> list[str]:
+    mark = "`" if dialect == "mysql" else '"'
+    return [f"{mark}{n}{mark}" for n in names]
+
+
+def create_staging(table: str, staging: str, columns: list[str], dialect: str) -> str:
+    """An empty table with the target's own column types, so whatever fits there fits here."""
+    end = "LIMIT 0" if dialect == "mysql" else "WITH NO DATA"
+    return f"CREATE TABLE {staging} AS SELECT {', '.join(_quoted(columns, dialect))} FROM {table} {end}"
+
+
+def insert_once(table: str, staging: str, columns: list[str], batch_id: int, dialect: str) -> list[str]:
+    """Statements that move a staged batch into ``table`` unless it is there already.
+
+    The batch's number goes into ``<table>_batches`` (``batch_id BIGINT PRIMARY
+    KEY``) in the same transaction, so both are stored or neither is.
+    """
+    names = ", ".join(_quoted(columns, dialect))
+    return [f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {table}_batches WHERE batch_id = {batch_id})",
+            f"DELETE FROM {table}_batches WHERE batch_id = {batch_id}",
+            f"INSERT INTO {table}_batches (batch_id) VALUES ({batch_id})"]
+
+
+def merge_counts(table: str, staging: str, key: str, value: str, dialect: str) -> str:
+    """The statement that gives each staged key its staged value in ``table``."""
+    k, v = _quoted([key, value], dialect)
+    if dialect == "mysql":
+        return f"INSERT INTO {table} ({k}, {v}) SELECT {k}, {v} FROM {staging} ON DUPLICATE KEY UPDATE {v} = VALUES({v})"
+    return (f"MERGE INTO {table} t USING {staging} s ON t.{k} = s.{k} WHEN MATCHED THEN UPDATE SET {v} = s.{v} "
+            f"WHEN NOT MATCHED THEN INSERT ({k}, {v}) VALUES (s.{k}, s.{v})")
+
+
+def _stage(rows: DataFrame, url: str, table: str, name: str, props: dict, dialect: str) -> str:
+    """Write rows in parallel into a new staging table; returns its name."""
+    staging = f"{table}_{name}_{uuid.uuid4().hex[:8]}"
+    execute(rows.sparkSession, url, [create_staging(table, staging, rows.columns, dialect)], props)
+    append_rows(rows, url, staging, props)
+    return staging
+
+
 def split_insertable(clicks: DataFrame, max_len: int = MAX_TEXT) -> tuple[DataFrame, DataFrame]:
     """Clicks the CLICKS table can hold (user and url present and at most
     ``max_len`` code points), and the rest as rejects."""
@@ -57,35 +103,27 @@ def upsert_counts(spark: SparkSession, counts: DataFrame, url: str, table: str,
                   value: str = "pv", props: dict | None = None, dialect: str = "standard") -> None:
     """Replace ``value`` of each key in ``counts`` in ``table`` (insert new keys).
 
-    Rows go in parallel into a staging table, then one MERGE (or, for MySQL,
-    one ``INSERT ... ON DUPLICATE KEY UPDATE``) applies them; writing the same
-    counts twice gives the same table.
+    Rows go in parallel into a staging table, then one statement applies them;
+    writing the same counts twice gives the same table.
     """
-    staging = f"{table}_staging"
     props = props or {}
-    (counts.select(F.col(key).alias(key), F.col(value).alias(value)).write.mode("overwrite")
-     .option("createTableColumnTypes", f'"{key}" VARCHAR(255)' if dialect != "mysql" else f"`{key}` VARCHAR(255)")
-     .option("truncate", "true").jdbc(url, staging, properties=props))
-    if dialect == "mysql":
-        stmt = (f"INSERT INTO {table} (`{key}`, `{value}`) SELECT `{key}`, `{value}` FROM {staging} "
-                f"ON DUPLICATE KEY UPDATE `{value}` = VALUES(`{value}`)")
-    else:
-        stmt = (f'MERGE INTO {table} t USING {staging} s ON t."{key}" = s."{key}" '
-                f'WHEN MATCHED THEN UPDATE SET "{value}" = s."{value}" '
-                f'WHEN NOT MATCHED THEN INSERT ("{key}", "{value}") VALUES (s."{key}", s."{value}")')
-    execute(spark, url, [stmt], props)
+    staging = _stage(counts.select(key, value), url, table, "upsert", props, dialect)
+    execute(spark, url, [merge_counts(table, staging, key, value, dialect)], props)
+    execute(spark, url, [f"DROP TABLE {staging}"], props)
 
 
-def append_writer(url: str, table: str, props: dict | None = None,
+def append_writer(url: str, table: str, props: dict | None = None, dialect: str = "standard",
                   rejects: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each micro-batch of clicks that fit
-    the table; the rest go to ``rejects``. Delivery is at least once: a batch
-    replayed after a failure between the insert and the commit is inserted
-    again unless the table has a key."""
+    """A ``foreachBatch`` function inserting each micro-batch of clicks that fit
+    the table exactly once, also when the batch is replayed; the rest go to ``rejects``.
+    Needs the table ``<table>_batches`` of :func:`insert_once`, one per stream."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ok, bad = split_insertable(batch)
-        append_rows(clicks_rows(ok), url, table, props)
+        rows = clicks_rows(ok)
+        staging = _stage(rows, url, table, "append", props or {}, dialect)
+        execute(batch.sparkSession, url, insert_once(table, staging, rows.columns, batch_id, dialect), props)
+        execute(batch.sparkSession, url, [f"DROP TABLE {staging}"], props)
         if rejects is not None:
             rejects(bad, batch_id)
 

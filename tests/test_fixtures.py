@@ -6,13 +6,13 @@ buckets is exercised.
 
 from pyspark.sql import functions as F
 
+from clickweave.functions.text import control_trim
 from clickweave.operators import joins, lateness, patterns, ranking, running, timers, transforms, windows, words
 
 CLICK_SCHEMA = "seq BIGINT, user STRING, url STRING, ts_ms BIGINT"
-EIGHT_CLICKS = [
-    (0, "Mary", "./home", 1000), (1, "Bob", "./cart", 1500), (2, "Alice", "./prod?id=100", 1800),
-    (3, "Bob", "./prod?id=1", 2000), (4, "Alice", "./prod?id=200", 3000), (5, "Bob", "./home", 2500),
-    (6, "Bob", "./prod?id=120", 3600), (7, "Bob", "./prod?id=130", 4000),
+CLICKS = [
+    (0, "ines", "./shop", 500), (1, "omar", "./shop", 700), (2, "ines", "./help/a", 650), (3, "ines", "./shop", 4100),
+    (4, "omar", "./faq", 3900), (5, "kai", "./shop", 9990), (6, "omar", "./shop", 10_010),
 ]
 
 
@@ -20,12 +20,9 @@ def rows(df, *cols):
     return [tuple(r) for r in df.select(*cols).orderBy(*cols).collect()]
 
 
-def test_word_count_golden_file(spark):
-    lines = spark.createDataFrame([("this is a file to test the flink read and process function",),
-                                   ("you can write anything in this file",)], "value STRING")
-    got = dict(rows(words.word_count(lines), "word", "cnt"))
-    assert len(got) == 17 and got["file"] == 2 and got["this"] == 2
-    assert sum(got.values()) == 19
+def test_word_count(spark):
+    lines = spark.createDataFrame([("red fox red hen",), ("hen and fox",)], "value STRING")
+    assert rows(words.word_count(lines), "word", "cnt") == [("and", 1), ("fox", 2), ("hen", 2), ("red", 2)]
 
 
 def test_tokenize_java_split_rules(spark):
@@ -36,29 +33,47 @@ def test_tokenize_java_split_rules(spark):
                    (5, 0, "x\ty　z")]
 
 
+def test_only_spaces_are_cut_from_the_end_of_a_line(spark):
+    ends = ["\r", "\u0085", "\u2028", "\n"]
+    lines = spark.createDataFrame([(i, f"a  {end}") for i, end in enumerate(ends)], "line_no BIGINT, value STRING")
+    got = rows(words.tokenize(lines, ["line_no"]), "line_no", "pos", "word")
+    assert got == [(i, pos, w) for i, end in enumerate(ends) for pos, w in enumerate(["a", "", end])]
+
+
+def test_trimming_stops_at_line_separators(spark):
+    df = spark.createDataFrame([(" \t x \u2028",), ("\r\n x\x00 ",), (" \u0085 ",)], "s STRING")
+    assert [r[0] for r in df.select(control_trim(F.col("s"))).collect()] == ["x \u2028", "x", "\u0085"]
+
+
 def test_running_count_and_leader_across_buckets(spark):
-    c = spark.createDataFrame(EIGHT_CLICKS, CLICK_SCHEMA)
+    c = spark.createDataFrame(CLICKS, CLICK_SCHEMA)
     pv = rows(running.running_count(c, ["user"], name="pv", width=1), "seq", "pv")
-    assert [p for _, p in pv] == [1, 1, 1, 2, 2, 3, 4, 5]
+    assert [p for _, p in pv] == [1, 1, 2, 3, 2, 1, 3]
     lead = rows(running.most_active(c.select("seq", "user"), width=2), "seq", "leader", "leader_pv")
-    assert lead == [(0, "Mary", 1), (1, "Bob", 1), (2, "Alice", 1), (3, "Bob", 2), (4, "Alice", 2),
-                    (5, "Bob", 3), (6, "Bob", 4), (7, "Bob", 5)]
+    assert lead == [(0, "ines", 1), (1, "omar", 1), (2, "ines", 2), (3, "ines", 3), (4, "ines", 3), (5, "ines", 3), (6, "omar", 3)]
 
 
 def test_watermark_met_delay_zero(spark):
-    c = spark.createDataFrame(EIGHT_CLICKS, CLICK_SCHEMA)
+    c = spark.createDataFrame(CLICKS, CLICK_SCHEMA)
     got = rows(lateness.with_watermark_met(c, 0, width=3), "seq", "watermark")
-    assert [w for _, w in got] == [None, 999, 1499, 1799, 1999, 2999, 2999, 3599]
+    assert [w for _, w in got] == [None, 499, 699, 699, 4099, 4099, 9989]
 
 
-def test_windows_on_eight_clicks(spark):
-    c = spark.createDataFrame(EIGHT_CLICKS, CLICK_SCHEMA)
+def test_windows(spark):
+    c = spark.createDataFrame(CLICKS, CLICK_SCHEMA)
     users = rows(windows.windowed_counts(c, "ts_ms", "user", 10_000), "user", "window_start", "cnt")
-    assert users == [("Alice", 0, 2), ("Bob", 0, 5), ("Mary", 0, 1)]
-    pvuv = windows.windowed_pv_uv(c, "ts_ms", "user", 10_000).first()
-    assert (pvuv.pv, pvuv.uv) == (8, 3) and abs(pvuv.pv_per_uv - 8 / 3) < 1e-12
+    assert users == [("ines", 0, 3), ("kai", 0, 1), ("omar", 0, 2), ("omar", 10_000, 1)]
+    pvuv = windows.windowed_pv_uv(c, "ts_ms", "user", 10_000).orderBy("window_start").first()
+    assert (pvuv.pv, pvuv.uv, pvuv.pv_per_uv) == (6, 3, 2.0)
     top = ranking.top_by_count(windows.windowed_counts(c, "ts_ms", "url", 10_000), ["window_start"], "url", 2)
-    assert rows(top, "rank", "url", "cnt") == [(1, "./home", 2), (2, "./cart", 1)]
+    assert rows(top, "window_start", "rank", "url", "cnt") == [
+        (0, 1, "./shop", 4), (0, 2, "./faq", 1), (10_000, 1, "./shop", 1)]
+
+
+def test_clicks_are_counted_before_they_are_spread_over_sliding_windows(spark):
+    counts = windows.windowed_counts(spark.createDataFrame(CLICKS, CLICK_SCHEMA), "ts_ms", "url", 10_000, 5_000)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.rindex("Aggregate")  # the plan lists later steps first
 
 
 def test_sessions_merge_at_exactly_the_gap_and_across_buckets(spark):
@@ -71,34 +86,34 @@ def test_sessions_merge_at_exactly_the_gap_and_across_buckets(spark):
 
 
 def test_running_extremes(spark):
-    p = spark.createDataFrame([(0, "男", "老王", 80), (1, "男", "小王", 25), (2, "男", "老李", 85), (3, "男", "小李", 20)],
+    p = spark.createDataFrame([(0, "F", "Noor", 41), (1, "F", "Ida", 17), (2, "F", "Eve", 63), (3, "F", "Zoe", 17)],
                               "seq BIGINT, gender STRING, name STRING, age INT")
     got = rows(running.running_extreme_row(p, "gender", "age", ["name"], largest=False, width=1), "seq", "best_name")
-    assert [n for _, n in got] == ["老王", "小王", "小王", "小李"]
-    extra = [(8, "Bob", "./home", 3300), (9, "Bob", "./prod?id=120", 3600), (10, "Bob", "./prod?id=130", 4000)]
-    c = spark.createDataFrame([(0, "Mary", "./home", 1000), (1, "Bob", "./cart", 2000)] + extra, CLICK_SCHEMA)
+    assert [n for _, n in got] == ["Noor", "Ida", "Ida", "Ida"]
+    c = spark.createDataFrame([(0, "kai", "./a", 900), (1, "omar", "./b", 2100), (4, "omar", "./c", 1700), (7, "omar", "./d", 5200)],
+                              CLICK_SCHEMA)
     mx = rows(running.running_extreme(c, "user", "ts_ms", "url", True, "mx", width=1), "seq", "url", "mx")
-    assert mx[-1] == (10, "./cart", 4000)
+    assert mx == [(0, "./a", 900), (1, "./b", 2100), (4, "./b", 2100), (7, "./b", 5200)]
+
 
+TAG_SCHEMA = "seq BIGINT, key STRING, tag STRING, ts_ms BIGINT"
 
-def test_join_two_streams_fixture(spark):
-    l = spark.createDataFrame([(0, "a", "stream-1", 1000), (1, "b", "stream-1", 2000), (2, "a", "stream-1", 3000),
-                               (3, "c", "stream-1", 4000), (4, None, "stream-1", 1)], "seq BIGINT, key STRING, tag STRING, ts_ms BIGINT")
-    r = spark.createDataFrame([(10, "a", "stream-2", 3000), (11, "b", "stream-3", 4000), (12, "a", "stream-3", 6000),
-                               (13, None, "x", 1)], "seq BIGINT, key STRING, tag STRING, ts_ms BIGINT")
-    got = rows(joins.join_two_streams(l, r), "key", "left_ts_ms", "right_ts_ms")
-    assert got == [("a", 1000, 3000), ("a", 1000, 6000), ("a", 3000, 3000), ("a", 3000, 6000), ("b", 2000, 4000)]
 
+def test_join_two_streams(spark):
+    l = spark.createDataFrame([(0, "p7", "ad", 100), (1, "p9", "ad", 200), (2, "p7", "ad", 300), (3, None, "ad", 1)], TAG_SCHEMA)
+    r = spark.createDataFrame([(10, "p7", "view", 250), (11, "p7", "click", 90), (12, "q", "view", 1), (13, None, "x", 1)], TAG_SCHEMA)
+    got = rows(joins.join_two_streams(l, r), "left_ts_ms", "right_ts_ms")
+    assert got == [(100, 90), (100, 250), (300, 90), (300, 250)]
 
-def test_pattern_rules_fixture(spark):
-    ev = spark.createDataFrame([(0, 1, "login", 0), (1, 1, "pay", 10), (2, 2, "login", 20), (3, 2, "order", 30)],
-                               "seq BIGINT, user_id BIGINT, behavior STRING, ts_ms BIGINT")
-    rules = spark.createDataFrame([(1, "login", "pay", 0), (2, "login", "order", 15)],
-                                  "rule_id BIGINT, action1 STRING, action2 STRING, ms BIGINT").withColumn(
-        "valid_from", F.timestamp_millis("ms"))
-    assert rows(patterns.match_any(ev, rules, width=1), "user_id", "action2") == [(1, "pay"), (2, "order")]
-    latest = rows(patterns.match_latest_rule(ev, rules, width=1), "user_id", "rule_id")
-    assert latest == [(1, 1), (2, 2)]
+
+def test_rules_replace_each_other_within_a_millisecond(spark):
+    at = "TIMESTAMP '2026-01-01 10:00:00.0001'"
+    ev = spark.sql(f"SELECT id AS seq, 5L AS user_id, if(id % 2 = 0, 'look', 'keep') AS behavior, "
+                   f"{at} + make_dt_interval(0, 0, 0, 0.0001 * id) AS ts FROM range(4)")
+    rules = spark.sql(f"SELECT * FROM VALUES (1, 'look', 'keep', {at}), (2, 'keep', 'look', {at} + INTERVAL '0.0002' SECOND) "
+                      "AS t(rule_id, action1, action2, valid_from)")
+    assert rows(patterns.match_any(ev, rules, width=1), "second_seq") == [(1,), (2,), (3,)]
+    assert rows(patterns.match_latest_rule(ev, rules, width=1), "second_seq", "rule_id") == [(1, 1), (2, 2)]
 
 
 def test_lateness_classes_from_fixture(spark):
@@ -114,23 +129,20 @@ def test_lateness_classes_from_fixture(spark):
 
 
 def test_event_time_timer_boundary(spark):
-    c = spark.createDataFrame([(0, "Mary", "./home", 1000), (1, "Bob", "./cart", 11000), (2, "Alice", "./x", 11001)],
-                              CLICK_SCHEMA)
+    c = spark.createDataFrame([(0, "ines", "./a", 500), (1, "omar", "./b", 10_500), (2, "kai", "./c", 10_501)], CLICK_SCHEMA)
     t = rows(timers.event_time_timers(c, 10_000, width=1).where("kind = 'timer'"), "set_seq", "at_ms", "fired_after_seq")
-    assert t == [(0, 11000, 2), (1, 21000, None), (2, 21001, None)]
+    assert t == [(0, 10_500, 2), (1, 20_500, None), (2, 20_501, None)]
 
 
 def test_routing_and_fan_out(spark):
-    c = spark.createDataFrame([(0, "Mary", "./home", 1000), (1, "Bob", "./cart", 2000), (2, "Alice", "./prod?id=100", 3000),
-                               (3, None, "./n", 4)], CLICK_SCHEMA)
+    c = spark.createDataFrame([(0, "ines", "./a", 1), (1, "omar", "./bb", 2), (2, "kai", "./ccc", 3), (3, None, "./n", 4)], CLICK_SCHEMA)
     assert len(transforms.explode_fields(c).collect()) == 12
-    cond = rows(transforms.explode_conditional(c, "Mary", "Bob"), "seq", "pos", "value")
-    assert cond == [(0, 0, "./home"), (1, 0, "Bob"), (1, 1, "./cart"), (1, 2, "2000")]
-    assert rows(transforms.url_length(c), "seq", "url_length")[:3] == [(0, 6), (1, 6), (2, 13)]
-    routes = dict(rows(transforms.route(c, "Mary", "Bob"), "seq", "route"))
-    assert routes == {0: "a", 1: "b", 2: "main", 3: "main"}
-    seg = spark.createDataFrame([(0, "u", "./home/123", 0)], CLICK_SCHEMA)
-    assert [r.segment for r in transforms.url_segments(seg).orderBy("pos").collect()] == [".", "home", "123"]
+    cond = rows(transforms.explode_conditional(c, "ines", "omar"), "seq", "pos", "value")
+    assert cond == [(0, 0, "./a"), (1, 0, "omar"), (1, 1, "./bb"), (1, 2, "2")]
+    assert rows(transforms.url_length(c), "seq", "url_length") == [(0, 3), (1, 4), (2, 5), (3, 3)]
+    assert dict(rows(transforms.route(c, "ines", "omar"), "seq", "route")) == {0: "a", 1: "b", 2: "main", 3: "main"}
+    seg = spark.createDataFrame([(0, "u", "./shop/7/x", 0)], CLICK_SCHEMA)
+    assert [r.segment for r in transforms.url_segments(seg).orderBy("pos").collect()] == [".", "shop", "7", "x"]
 
 
 def test_sliding_count_window_small(spark):
@@ -144,8 +156,9 @@ def test_join_splits_a_hot_key_without_losing_pairs(spark):
     right = [(200 + i, "hot", "view", i) for i in range(40)] + [(300, "a", "click", 5), (301, "b", "click", 6)]
     schema = "seq BIGINT, key STRING, tag STRING, ts_ms BIGINT"
     l, r = spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)
-    assert joins.hot_keys(l, r, "key") == ["hot"]
-    got = sorted(rows(joins.join_two_streams(l, r, salts=7), "left_seq", "right_seq"))
+    shares = joins.with_shares(l, r, "key", 300)[0].groupBy("key").agg(F.max("_shares")).collect()
+    assert {k: n for k, n in shares} == {"hot": 8, "a": 1, None: 1}
+    got = sorted(rows(joins.join_two_streams(l, r, pairs_per_task=300), "left_seq", "right_seq"))
     expected = sorted((a[0], b[0]) for a in left for b in right if a[1] is not None and a[1] == b[1])
     assert got == expected and len(got) == 60 * 40 + 1
 

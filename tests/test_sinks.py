@@ -85,3 +85,15 @@ def test_jdbc_row_selection(spark):
     ok, bad = jdbc.split_insertable(df)
     assert sorted(r.seq for r in ok.collect()) == [0, 3] and sorted(r.seq for r in bad.collect()) == [1, 2]
     assert jdbc.clicks_rows(ok).columns == ["USER", "URL", "timestamp"]
+
+
+def test_database_statements():
+    """The statements as text; no database runs here."""
+    assert jdbc.create_staging("CLICKS", "S", ["USER", "URL"], "standard") == \
+        'CREATE TABLE S AS SELECT "USER", "URL" FROM CLICKS WITH NO DATA'
+    assert jdbc.insert_once("CLICKS", "S", ["URL"], 7, "mysql") == [
+        "INSERT INTO CLICKS (`URL`) SELECT `URL` FROM S WHERE NOT EXISTS (SELECT 1 FROM CLICKS_batches WHERE batch_id = 7)",
+        "DELETE FROM CLICKS_batches WHERE batch_id = 7", "INSERT INTO CLICKS_batches (batch_id) VALUES (7)"]
+    assert jdbc.merge_counts("pv", "S", "user", "n", "standard") == (
+        'MERGE INTO pv t USING S s ON t."user" = s."user" WHEN MATCHED THEN UPDATE SET "n" = s."n" '
+        'WHEN NOT MATCHED THEN INSERT ("user", "n") VALUES (s."user", s."n")')
