@@ -6,7 +6,7 @@ count once). Users and URLs are compared exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.render import url_view_count_line
@@ -156,8 +156,9 @@ def top_users_per_window(spark: SparkSession, folder: str, n: int = 2) -> DataFr
     return top.select("window_start", "window_end", "rank", "user", "cnt")
 
 
-def _sessions(spark: SparkSession, folder: str, gap_ms: int = TWO_SECONDS, extra=None, *columns: str) -> DataFrame:
-    rows = clicks(spark, folder, "user", "ts_ms", *columns, columns=("seq", "user", "ts_ms", *columns))
+def _sessions(spark: SparkSession, folder: str, gap_ms: int = TWO_SECONDS, extra: dict[str, Column] | None = None,
+              non_null: tuple[str, ...] = ()) -> DataFrame:
+    rows = clicks(spark, folder, "user", "ts_ms", *non_null, columns=CLICK if extra else ("seq", "user", "ts_ms"))
     width = bucket_width(read_table(spark, folder, "click_log"), "ts_ms")
     return windows.sessions(rows, "user", "ts_ms", gap_ms, width, extra)
 
@@ -194,7 +195,7 @@ def entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, the visits that begin there, end there, or are that one click; 30 s without a click end a visit."""
     along = F.struct("ts_ms", "seq")
     visits = _sessions(spark, folder, THIRTY_SECONDS,
-                       {"first_url": F.min_by("url", along), "last_url": F.max_by("url", along)}, "url")
+                       {"first_url": F.min_by("url", along), "last_url": F.max_by("url", along)}, ("url",))
     one = F.col("cnt") == 1
     ends = F.array(F.struct(F.col("first_url").alias("url"), F.lit(1).alias("begins"), one.cast("int").alias("alone")),
                    F.struct(F.col("last_url").alias("url"), F.lit(0).alias("begins"), F.lit(0).alias("alone")))
