@@ -31,6 +31,7 @@ BLOCK_LINES = 3000
 #: The directory has at most about this many blocks: they get longer in larger archives.
 MAX_BLOCKS = 50_000
 _KEY_CHARS = 128
+_DIRECTORY = "directory.json.gz"
 _FILE_BYTES = 1 << 30
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -171,7 +172,19 @@ def write_archive(pages: DataFrame, path: str, date: str) -> Archive:
     order = ["key", "file", "offset"]
     directory = (written.repartitionByRange(*order).sortWithinPartitions(*order)
                  .mapInArrow(index, "first string, file string, offset long, length long"))
-    return Archive(path, tuple(sorted(tuple(r) for r in directory.collect())))
+    archive = Archive(path, tuple(sorted(tuple(r) for r in directory.collect())))
+    store, folder = _store(path)
+    store.create_dir(folder, recursive=True)
+    with store.open_output_stream(f"{folder}/{_DIRECTORY}", compression="gzip") as f:
+        f.write(json.dumps(archive.directory).encode())
+    return archive
+
+
+def open_archive(path: str) -> Archive:
+    """An archive written earlier."""
+    store, folder = _store(path)
+    with store.open_input_stream(f"{folder}/{_DIRECTORY}", compression="gzip") as f:
+        return Archive(path, tuple(map(tuple, json.loads(f.read()))))
 
 
 def read_captures(archive: Archive, urls: DataFrame, url: str = "url") -> DataFrame:

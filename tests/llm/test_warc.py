@@ -41,6 +41,7 @@ def test_every_page_is_read_back(archive):
 
 def test_single_urls_and_unknown_ones(spark, archive):
     urls = spark.createDataFrame([("http://A.example.com/",), ("http://a.example.com",), ("http://nowhere.example",)], "url string")
+    assert warc.open_archive(archive[1].path) == archive[1]
     assert sorted(r.page_id for r in warc.read_captures(archive[1], urls).collect()) == [2, 2, 3, 4]
 
 
