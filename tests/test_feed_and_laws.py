@@ -90,13 +90,16 @@ def test_union_streams_counts(spark, sf001):
     assert got == {"log": n_log, "feed": n_feed}
 
 
-def test_union_watermark_is_the_smaller(spark, sf0001):
-    w = feed_jobs.union_watermark(spark, sf0001).collect()
-    for r in w:
-        if r.log_watermark is None or r.feed_watermark is None:
-            assert r.watermark is None
-        else:
-            assert r.watermark == min(r.log_watermark, r.feed_watermark)
+def test_union_watermark_follows_both_inputs(spark, sf0001):
+    merged = feed_jobs.union_watermark(spark, sf0001).collect()
+    newest = {"log": None, "feed": None}
+    for r in sorted(merged, key=lambda r: (r.arrival, r.source, r.seq or 0, r.partition or 0, r.offset or 0)):
+        met = [None if t is None else t - delay - 1 for t, delay in ((newest["log"], 2000), (newest["feed"], 5000))]
+        assert [r.log_watermark, r.feed_watermark] == met
+        assert r.watermark == (None if None in met else min(met))
+        if r.ts_ms is not None:
+            newest[r.source] = max(r.ts_ms, newest[r.source] or 0)
+    assert None not in newest.values()
 
 
 def test_approx_uv_within_five_percent(spark, sf001):
