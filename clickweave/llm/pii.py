@@ -39,8 +39,6 @@ _ENDING = r"(?:com|org|net|edu|gov|mil|info|biz|io|dev|app|eu|uk|de|fr|es|nl|ch|
 _HOST = r"(?:[a-z0-9-]+\ dot\ )"
 _AT = rf"\ ?[\[({{<]\ ?at\ ?[\])}}>]\ ?|\ at\ (?={_HOST}+{_ENDING})"
 _DOT = rf"\ ?[\[({{<]\ ?(?:dot|\.)\ ?[\])}}>]\ ?|\ dot\ (?={_HOST}*{_ENDING})"
-_HAS_LOOKALIKE = re.compile(_LOOKALIKE)
-_HAS_SPELLED = re.compile(_SPELLED, re.I)
 _DISGUISE = re.compile(
     rf"(?P<at>(?i:{_AT}))|(?P<dot>(?i:{_DOT}))|(?P<spelled>(?i:{_SPELLED}))|(?P<letter>{_LOOKALIKE})")
 _WORD = re.compile(r"[a-z]+", re.I)
@@ -125,12 +123,11 @@ def find_identifiers(text: str) -> list[tuple[int, int, int, str, bool]]:
     """All identifiers, sorted; disguised ones only where no plain one lies."""
     plain = plain_identifiers(text)
     found = [(*s, False) for s in plain]
-    lower = text.lower()
-    if "dot" in lower or "at]" in lower or "at)" in lower or _HAS_LOOKALIKE.search(text) or _HAS_SPELLED.search(lower):
-        copy = Normalised(text)
+    copy = Normalised(text)
+    if copy.pieces:
         taken = sorted((a, b) for a, _, b, _ in plain)
         ends = list(accumulate((b for _, b in taken), max))
-        for a, rank, b, kind in plain_identifiers(copy.text) if copy.pieces else ():
+        for a, rank, b, kind in plain_identifiers(copy.text):
             span = copy.source_span(a, b)
             if span:
                 before = bisect_right(taken, (span[1] - 1, len(text) + 1)) - 1

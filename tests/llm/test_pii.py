@@ -47,6 +47,17 @@ def test_disguised_identifiers_are_mapped_back_to_the_source():
     assert pii.redact("jo (at) example.org and a@b.cd") == "[EMAIL] and [EMAIL]"
 
 
+def test_every_bracket_form_is_undone_without_other_hints():
+    for left, right in ("[]", "()", "{}", "<>"):
+        for sign in ("at", " at ", "AT"):
+            assert pii.redact(f"ask john{left}{sign}{right}example.com") == "ask [EMAIL]"
+            assert pii.redact(f"ask john {left}{sign}{right} example.com") == "ask [EMAIL]"
+        for sign in (".", " . ", "dot", " dot "):
+            dot = left + sign + right
+            assert pii.redact(f"ask john@example{dot}com") == "ask [EMAIL]"
+            assert pii.redact(f"from 192{dot}168{dot}1{dot}10 on") == "from [IP] on"
+
+
 def test_ordinary_texts_are_left_alone():
     for text in ("", "look at the dot on the map", "one two three four five", "Привет мир, это просто текст.",
                  "meet at noon (at) the dot", "naïve café — ½ ², ünï", "1.2.3 and 999.1.1.1"):
