@@ -120,7 +120,7 @@ class Normalised:
 
 
 def find_identifiers(text: str) -> list[tuple[int, int, int, str, bool]]:
-    """All identifiers, sorted; disguised ones only where no plain one lies."""
+    """All identifiers, sorted; disguised ones only where no plain one covers them."""
     plain = plain_identifiers(text)
     found = [(*s, False) for s in plain]
     copy = Normalised(text)
@@ -130,8 +130,8 @@ def find_identifiers(text: str) -> list[tuple[int, int, int, str, bool]]:
         for a, rank, b, kind in plain_identifiers(copy.text):
             span = copy.source_span(a, b)
             if span:
-                before = bisect_right(taken, (span[1] - 1, len(text) + 1)) - 1
-                if before < 0 or ends[before] <= span[0]:
+                before = bisect_right(taken, (span[0], len(text) + 1)) - 1
+                if before < 0 or ends[before] < span[1]:
                     found.append((span[0], rank, span[1], kind, True))
     return sorted(found)
 

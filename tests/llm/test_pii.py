@@ -58,6 +58,14 @@ def test_every_bracket_form_is_undone_without_other_hints():
             assert pii.redact(f"from 192{dot}168{dot}1{dot}10 on") == "from [IP] on"
 
 
+def test_a_plain_fragment_does_not_hide_the_whole_identifier():
+    text = "to alexander.smith.jоnes@example.com now"  # with a Cyrillic o
+    assert [(text[a:b], hidden) for a, _, b, _, hidden in pii.find_identifiers(text)] == [
+        ("alexander.smith.jоnes@example.com", True), ("nes@example.com", False)]
+    assert pii.redact(text) == "to [EMAIL] now"
+    assert pii.redact("to jo@mail.exаmple.com now") == "to [EMAIL] now"  # with a Cyrillic a
+
+
 def test_ordinary_texts_are_left_alone():
     for text in ("", "look at the dot on the map", "one two three four five", "Привет мир, это просто текст.",
                  "meet at noon (at) the dot", "naïve café — ½ ², ünï", "1.2.3 and 999.1.1.1"):
