@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickweave.llm.domains import TOP_LEVEL
+
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string,disguised:boolean>>"
 
@@ -31,29 +34,35 @@ _LOOKALIKES = dict(zip("асеіјорѕухԁһАВСЕНІЈКМОРЅТХοα
                        "aceijopsyxdhABCEHIJKMOPSTXoaABEZHIKMNOPTYX", strict=True))
 _DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
            "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_DIGIT = "|".join(_DIGITS)
-_LOOKALIKE = f"[{''.join(_LOOKALIKES)}！-～]"
-_SPELLED = rf"\b(?:plus[ -])?(?:(?:{_DIGIT})[ -]){{6,}}(?:{_DIGIT})\b"
-#: Endings that make "name at host dot ending" an address even without brackets.
-_ENDING = r"(?:com|org|net|edu|gov|mil|info|biz|io|dev|app|eu|uk|de|fr|es|nl|ch|pl|se|jp|cn|ca|au|br|ru)\b"
-_HOST = r"(?:[a-z0-9-]+\ dot\ )"
-_AT = rf"\ ?[\[({{<]\ ?at\ ?[\])}}>]\ ?|\ at\ (?={_HOST}+{_ENDING})"
-_DOT = rf"\ ?[\[({{<]\ ?(?:dot|\.)\ ?[\])}}>]\ ?|\ dot\ (?={_HOST}*{_ENDING})"
-_DISGUISE = re.compile(
-    rf"(?P<at>(?i:{_AT}))|(?P<dot>(?i:{_DOT}))|(?P<spelled>(?i:{_SPELLED}))|(?P<letter>{_LOOKALIKE})")
-_WORD = re.compile(r"[a-z]+", re.I)
-
-
-def _emails(text: str) -> Iterator[tuple[int, int]]:
+_DIGIT = rf"(?:{'|'.join(_DIGITS)})\b"
+_LETTER = re.compile(f"[{''.join(_LOOKALIKES)}！-～]")
+_BRACKETED = re.compile(r"[\[({<]\ ?(?:(at|@)|dot|\.)\ ?[\])}>]", re.I)
+_WRITTEN = re.compile(r"\ (?:(at)|dot)\ ", re.I)
+#: A number word takes the space after it along if another follows, so that "one six eight" becomes 168.
+_SPELLED = re.compile(rf"\b(?:(plus)[ -](?=[0-9]|{_DIGIT})|({_DIGIT})(?:[ -](?={_DIGIT}))?)", re.I)
+_LONE_NUMBER_WORD = re.compile(rf"\A{_DIGIT}[ -]+|[ ().-]+{_DIGIT}\Z", re.I)
+#: "at the dot in the middle" is no address, though .in is a domain; "at the dot com" is one.
+_DETERMINERS = {"a", "an", "any", "each", "every", "her", "his", "its", "my", "no", "one", "our", "some", "that", "the",
+                "their", "this", "which", "your"}
+_CLEAR_ENDINGS = {"com", "org", "net", "edu", "gov", "mil", "info", "biz", "io", "dev", "app", "eu", "uk", "de", "fr", "es",
+                  "nl", "ch", "pl", "se", "jp", "cn", "ca", "au", "br", "ru"}
+
+
+def _domain_end(text: str, at: int) -> int | None:
+    domain = _DOMAIN.match(text, at + 1)
+    return domain.end() if domain else None
+
+
+def _emails(text: str, domain_end: Callable[[int], int | None]) -> Iterator[tuple[int, int]]:
     """Spans of an address: the characters before each @, if a domain follows it."""
     free, at = 0, text.find("@")
     while at >= 0:
         before = text[free:at]
         start = free + len(before.rstrip(_LOCAL_PART))
-        domain = _DOMAIN.match(text, at + 1) if start < at else None
-        if domain:
-            yield start, domain.end()
-        free = domain.end() if domain else at + 1
+        end = domain_end(at) if start < at else None
+        if end:
+            yield start, end
+        free = end or at + 1
         at = text.find("@", free)
 
 
@@ -64,7 +73,11 @@ def _luhn(digits: str) -> bool:
 
 def plain_identifiers(text: str) -> list[tuple[int, int, int, str]]:
     """``(start, rank, end, kind)`` of the identifiers written plainly in ``text``."""
-    found = [(a, 0, b, "email") for a, b in _emails(text)]
+    return [(a, 0, b, "email") for a, b in _emails(text, partial(_domain_end, text))] + _numbers(text)
+
+
+def _numbers(text: str) -> list[tuple[int, int, int, str]]:
+    found = []
     for m in _IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
             found.append((m.start(), 1, m.end(), "ip"))
@@ -83,30 +96,61 @@ class Normalised:
 
     def __init__(self, source: str):
         self.pieces: list[tuple[int, int, int, int]] = []  # start and end here, start and end in the source
+        self._signs: set[int] = set()  # places of every @ and dot that was disguised
+        self._words: set[int] = set()  # those written as plain words
         parts, done, length = [], 0, 0
-        for m in _DISGUISE.finditer(source):
-            for a, b, new in self._rewrite(m):
-                plain = source[done:a]
-                parts += [plain, new]
-                length += len(plain)
-                self.pieces.append((length, length + len(new), a, b))
-                length += len(new)
-                done = b
+        for a, b, new, is_word in sorted(self._disguises(source)):
+            if a < done:
+                continue
+            plain = source[done:a]
+            parts += [plain, new]
+            length += len(plain)
+            if new in "@.":
+                self._signs.add(length)
+                if is_word:
+                    self._words.add(length)
+            self.pieces.append((length, length + len(new), a, b))
+            length += len(new)
+            done = b
         self.text = "".join([*parts, source[done:]])
         self._starts = [p[0] for p in self.pieces]
 
     @staticmethod
-    def _rewrite(m: re.Match) -> Iterator[tuple[int, int, str]]:
-        if m.lastgroup != "spelled":
-            c = m[0]
-            yield m.start(), m.end(), {"at": "@", "dot": "."}.get(m.lastgroup) or _LOOKALIKES.get(c) or chr(ord(c) - 0xFEE0)
-            return
-        for w in _WORD.finditer(m[0]):
-            first, last = m.start() + w.start(), m.start() + w.end()
-            if w[0].lower() == "plus":
-                yield first, last + 1, "+"  # with the space after it
-            else:
-                yield first, last, _DIGITS[w[0].lower()]
+    def _disguises(source: str) -> Iterator[tuple[int, int, str, bool]]:
+        """Start, end and replacement of everything that may be a disguise, and whether it is a plain "at" or "dot"."""
+        if not source.isascii():
+            for m in _LETTER.finditer(source):
+                yield m.start(), m.end(), _LOOKALIKES.get(m[0]) or chr(ord(m[0]) - 0xFEE0), False
+        for m in _BRACKETED.finditer(source):
+            yield (m.start() - source.startswith(" ", max(0, m.start() - 1), m.start()),
+                   m.end() + source.startswith(" ", m.end()), "@" if m[1] else ".", False)
+        for m in _WRITTEN.finditer(source):
+            yield m.start(), m.end(), "@" if m[1] else ".", True
+        for m in _SPELLED.finditer(source):
+            yield m.start(), m.end(), "+" if m[1] else _DIGITS[m[2].lower()], False
+
+    def identifiers(self) -> list[tuple[int, int, int, str]]:
+        """``(start, rank, end, kind)`` of the identifiers in the copy."""
+        return [(a, 0, b, "email") for a, b in _emails(self.text, self._domain_end)] + _numbers(self.text)
+
+    def _domain_end(self, at: int) -> int | None:
+        """The end of the domain after the @ at ``at``. Plain words count as signs only before a
+        top-level domain, and "at" only with a disguised dot: "see it at example.com" is no address."""
+        end = _domain_end(self.text, at)
+        if end is None:
+            return None
+        dots = [i for i in range(at + 1, end) if self.text[i] == "."]
+        needed = self._signs if at in self._words else self._words
+        first = next((i for i in dots if i in needed), None)
+        if first is None:
+            return None if at in self._words else end
+        doubtful = self.text[at + 1:dots[0]].lower() in _DETERMINERS
+        while dots and dots[-1] >= first:
+            ending = self.text[dots[-1] + 1:end].lower()
+            if ending in (_CLEAR_ENDINGS if doubtful else TOP_LEVEL):
+                return end
+            end = dots.pop()
+        return end if dots and at not in self._words else None
 
     def source_span(self, start: int, end: int) -> tuple[int, int] | None:
         """The source characters of a span, or None if nothing in it was rewritten."""
@@ -127,11 +171,18 @@ def find_identifiers(text: str) -> list[tuple[int, int, int, str, bool]]:
     if copy.pieces:
         taken = sorted((a, b) for a, _, b, _ in plain)
         ends = list(accumulate((b for _, b in taken), max))
-        for a, rank, b, kind in plain_identifiers(copy.text):
+
+        def is_covered(start: int, end: int) -> bool:
+            before = bisect_right(taken, (start, len(text) + 1)) - 1
+            return before >= 0 and ends[before] >= end
+
+        for a, rank, b, kind in copy.identifiers():
             span = copy.source_span(a, b)
-            if span:
-                before = bisect_right(taken, (span[0], len(text) + 1)) - 1
-                if before < 0 or ends[before] < span[1]:
+            if span and not is_covered(*span):
+                # One number word beside a number that is whole without it belongs to the sentence.
+                lone = _LONE_NUMBER_WORD.search(text[slice(*span)]) if kind in ("card", "phone") else None
+                if not lone or not is_covered(span[0] + (lone.end() if lone.start() == 0 else 0),
+                                              span[1] if lone.start() == 0 else span[0] + lone.start()):
                     found.append((span[0], rank, span[1], kind, True))
     return sorted(found)
 

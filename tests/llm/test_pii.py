@@ -66,15 +66,26 @@ def test_a_plain_fragment_does_not_hide_the_whole_identifier():
     assert pii.redact("to jo@mail.exаmple.com now") == "to [EMAIL] now"  # with a Cyrillic a
 
 
+def test_written_signs_and_digits_count_wherever_an_identifier_results():
+    for text in ("jane at firma dot it", "jane at firma dot co dot uk", "jane dot doe at mail dot firma dot us", "jane at firma [dot] me",
+                 "jane@firma dot at", "jane at fіrma dot be"):
+        assert pii.redact(f"look at this, {text}, now") == "look at this, [EMAIL], now", text
+    assert pii.redact("from 192 dot 168 dot 1 dot 10 on") == pii.redact("from 192 dot one six eight dot 1 dot one zero on") == "from [IP] on"
+    assert pii.redact("call +44 20 seven nine four six 0958 now") == pii.redact("call plus 44 20 7946 0958 now") == "call [PHONE] now"
+    assert pii.redact("reach me at jo.doe at example dot com") == "reach me at [EMAIL]"
+    assert pii.redact("call +44 20 7946 0958 one day") == "call [PHONE] one day"
+
+
 def test_ordinary_texts_are_left_alone():
     for text in ("", "look at the dot on the map", "one two three four five", "Привет мир, это просто текст.",
-                 "meet at noon (at) the dot", "naïve café — ½ ², ünï", "1.2.3 and 999.1.1.1"):
+                 "meet at noon (at) the dot", "naïve café — ½ ², ünï", "1.2.3 and 999.1.1.1",
+                 "they stared at the dot in the middle", "see it at example.com", "we stayed at home.It was one of two"):
         assert pii.find_identifiers(text) == []
         assert pii.redact(text) == text
 
 
 def test_very_long_runs_take_linear_time():
-    for text in ("a" * 300_000 + "@", "1" * 300_000, "@" * 300_000, "a@b.c " * 50_000, "one " * 100_000, "+1" + " " * 300_000):
+    for text in ("a" * 300_000 + "@", "1" * 300_000, "@" * 300_000, "a@b.c " * 50_000, "one " * 100_000, "a dot " * 100_000, "a at b dot " * 50_000, "+1" + " " * 300_000):
         assert isinstance(pii.redact(text), str)
 
 
