@@ -4,6 +4,8 @@ Words become templates: a number, unit or name turns into a placeholder of its t
 Windows of template words are hashed and joined with those of the benchmark. Where
 windows line up, each value that the benchmark has in a slot must stand for one value
 in the document throughout; then the windows count towards the question's cover.
+Windows of the literal words are joined as well, since a passage full of names and
+numbers says too little as a template but much as it is written.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -36,21 +39,22 @@ _CACHED_WORDS = 400_000
 _FILTER_BITS = 1 << 24
 
 
-class TemplateWords(dict):
-    """Maps a word as written to the code of its template word, 0 if it has no letter or digit."""
+class WordCodes(dict):
+    """Maps a word as written to a hash of it in any case, with its placeholder in the
+    lowest two bits (0 for none); to 0 if it has no letter or digit."""
 
     def __missing__(self, written: str) -> int:
         word = bare(written)
         if not word:
             code = 0
-        elif _NUMERIC.fullmatch(word):
-            code = _NUMBER
-        elif word.lower() in _UNITS:
-            code = _UNIT
-        elif word[0].isupper() and (len(word) == 1 or word[1:].islower()):
-            code = _NAME
         else:
-            code = xxhash.xxh64_intdigest(word.lower()) | 4
+            code = xxhash.xxh64_intdigest(word.casefold()) & ~3 | 4
+            if _NUMERIC.fullmatch(word):
+                code |= _NUMBER
+            elif word.lower() in _UNITS:
+                code |= _UNIT
+            elif word[0].isupper() and (len(word) == 1 or word[1:].islower()):
+                code |= _NAME
         if len(self) >= _CACHED_WORDS:
             self.clear()
         self[written] = code
@@ -62,45 +66,66 @@ def bare(word: str) -> str:
     return word if word.isalnum() else _EDGES.sub("", word)
 
 
-def template_windows(text: str, codes: TemplateWords) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """The text's words, their template codes, and the hash of each window with whether it says enough."""
+def _hashes(code: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every ``length`` codes in a row."""
+    n = max(0, len(code) - length + 1)
+    hashes = np.full(n, length, np.uint64)
+    for k in range(length):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + code[k:k + n]
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def text_windows(text: str, codes: WordCodes) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The text's words, their placeholders, their literal codes, and their template codes."""
     words = text.split()
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     real = np.flatnonzero(code)
     if len(real) < len(words):
         words, code = [words[i] for i in real.tolist()], code[real]
-    n = max(0, len(code) - WINDOW_WORDS + 1)
-    hashes, literals = np.zeros(n, np.uint64), np.zeros(n, np.int8)
-    for k in range(WINDOW_WORDS):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + code[k:k + n]
-        literals += code[k:k + n] > _NAME
-    hashes ^= hashes >> np.uint64(32)
-    return words, code, hashes, literals >= MIN_LITERALS
+    kind = code & np.uint64(3)
+    return words, kind, code | np.uint64(3), np.where(kind > 0, kind, code)
+
 
+def _windows(rows: DataFrame, key: list[str], text: str, known: np.ndarray | None, short: list[int]) -> DataFrame:
+    """``key`` columns, ``window``, ``position``, ``literal`` and ``slots`` of every window, or of those that
+    ``known`` may hold. ``short`` has the lengths below five words to look for; without ``known``, a text of
+    such a length is one window."""
+    def found(hashes: np.ndarray) -> np.ndarray:
+        if known is None:
+            return np.ones(len(hashes), bool)
+        bit = hashes % np.uint64(_FILTER_BITS)
+        return (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-def _windows(rows: DataFrame, key: list[str], text: str, known: np.ndarray | None) -> DataFrame:
-    """``key`` columns, ``window``, ``position`` and ``slots`` of every window, or of those that ``known`` may hold."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = TemplateWords()
+        codes = WordCodes()
         for batch in batches:
-            row, window, position, slots = [], [], [], []
+            row, window, position, literal, slots = [], [], [], [], []
             for i, value in enumerate(batch.column(len(key))):
-                words, code, hashes, enough = template_windows(value.as_py() or "", codes)
-                if known is not None:
-                    bit = hashes % np.uint64(_FILTER_BITS)
-                    enough &= (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                at = np.flatnonzero(enough)
-                row += [i] * len(at)
-                window.append(hashes[at].view(np.int64))
-                position += at.tolist()
-                slots += [[bare(words[j]) for j in range(p, p + WINDOW_WORDS) if code[j] <= _NAME] for p in at.tolist()]
+                words, kind, written, template = text_windows(value.as_py() or "", codes)
+                hashes = _hashes(template, WINDOW_WORDS)
+                plain = np.concatenate([[0], np.cumsum(kind == 0)])
+                enough = plain[WINDOW_WORDS:] - plain[:-WINDOW_WORDS] >= MIN_LITERALS if len(hashes) else np.zeros(0, bool)
+                lengths = [WINDOW_WORDS, *(n for n in short if known is not None or n == len(words))]
+                for n in [0, *lengths]:  # 0 for templates
+                    if n:
+                        hashes, enough = _hashes(written, n), True
+                    at = np.flatnonzero(found(hashes) & enough)
+                    if 0 < n < WINDOW_WORDS:  # one place shows a short text as well as many
+                        at = at[np.unique(hashes[at], return_index=True)[1]]
+                    row += [i] * len(at)
+                    window.append(hashes[at].view(np.int64))
+                    position += at.tolist()
+                    literal += [n > 0] * len(at)
+                    slots += [[bare(words[j]).lower() for j in range(p, min(p + WINDOW_WORDS, len(words))) if kind[j]]
+                              for p in at.tolist()]
             keys = [batch.column(k).take(pa.array(row, pa.int64())) for k in range(len(key))]
             yield pa.RecordBatch.from_arrays(
                 [*keys, pa.array(np.concatenate([np.empty(0, np.int64), *window])), pa.array(position, pa.int64()),
-                 pa.array(slots, pa.list_(pa.string()))], [*key, "window", "position", "slots"])
+                 pa.array(literal, pa.bool_()), pa.array(slots, pa.list_(pa.string()))],
+                [*key, "window", "position", "literal", "slots"])
 
-    return rows.select(*key, text).mapInArrow(
-        run, ", ".join(f"{k} long" for k in key) + ", window long, position long, slots array<string>")
+    return rows.select(*key, text).mapInArrow(run, ", ".join(f"{k} long" for k in key)
+                                              + ", window long, position long, literal boolean, slots array<string>")
 
 
 def _filter_of(windows: DataFrame) -> np.ndarray:
@@ -118,35 +143,59 @@ def _covered(positions: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(positions, lambda p: F.sequence(p, p + WINDOW_WORDS - 1)))))
 
 
+def _consistent(positions: Column, pairs: Column) -> Column:
+    """The set of ``positions``, or null if a value of the item stands for several in the document."""
+    values = F.array_distinct(F.flatten(F.collect_set(pairs)))
+    return F.when(F.size(values) == F.size(F.array_distinct(F.transform(values, lambda v: v["asked"]))), F.collect_set(positions))
+
+
+def _short_lengths(benchmark: DataFrame) -> list[int]:
+    """The numbers of words, below a window's, that items have."""
+    @F.pandas_udf("int")
+    def words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: sum(1 for w in (t or "").split() if bare(w)))
+
+    rows = benchmark.select(words("text").alias("n")).where(F.col("n").between(1, WINDOW_WORDS - 1)).distinct().collect()
+    return sorted(r.n for r in rows)
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, min_cover: float = MIN_COVER) -> DataFrame:
     """``doc_id``, ``text_key``, ``item_id`` and ``cover`` of documents that hold benchmark items.
 
-    ``cover`` is the share of the item's words, among those in usable windows, that
-    the document repeats as a template; rows below ``min_cover`` are left out.
-    ``text_key`` hashes the text, so rows without an id, or with a shared one, are
-    told apart. Null texts hold nothing and are not held. Items without a window of
-    five words, three of them neither number, unit nor name, are never found.
+    ``cover`` is the share of the item's words that the document repeats, literally
+    or as a template; or, if that is more, the share repeated as a template among the
+    words in windows with at least three that are neither number, unit nor name.
+    Rows below ``min_cover`` are left out. An item of fewer than five words is found
+    where all of them stand in a row. ``text_key`` hashes the text, so rows without an
+    id, or with a shared one, are told apart. Null texts hold nothing and are not held.
     Rows of the benchmark that share an id count as one item; a row without an id
     is named by its text's hash.
     """
-    # Text in capitals or small letters shows no names, so items are looked for in these forms too.
+    # Text in capitals or small letters shows no names, so templates are looked for in these forms too.
     forms = F.array("text", F.upper("text"), F.lower("text"))
     items = benchmark.select(F.coalesce(F.col("item_id").cast("long"), F.xxhash64("text")).alias("item_id"),
-                             F.explode(forms).alias("text"))
-    known_windows = materialize(_windows(items, ["item_id"], "text", None), "benchmark-windows")
-    sizes = known_windows.groupBy("item_id").agg(_covered(F.collect_set("position")).alias("words"))
+                             F.posexplode(forms).alias("form", "text")).withColumn("form", F.col("form").cast("long"))
+    known_windows = materialize(_windows(items, ["item_id", "form"], "text", None, list(range(1, WINDOW_WORDS)))
+                                .where("form = 0 OR NOT literal"), "benchmark-windows")
+    as_template = F.when(~F.col("literal"), F.col("position"))
+    sizes = known_windows.groupBy("item_id").agg(_covered(F.collect_set("position")).alias("words"),
+                                                 _covered(F.collect_set(as_template)).alias("template_words"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    seen = _windows(texts, ["doc_id", "text_key"], "text", _filter_of(known_windows))
-    asked = known_windows.select("item_id", "window", F.col("position").alias("item_position"), F.col("slots").alias("asked"))
-    lined_up = (seen.join(asked, "window")
-                .groupBy("doc_id", "text_key", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
-                .agg(F.collect_set("item_position").alias("positions"),
-                     F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))).alias("values")))
-    consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["asked"])))
-    return (lined_up.where(consistent)
-            .groupBy("doc_id", "text_key", "item_id").agg(_covered(F.flatten(F.collect_set("positions"))).alias("found"))
-            .join(sizes, "item_id")
-            .select("doc_id", "text_key", "item_id", (F.col("found") / F.col("words")).alias("cover"))
+    seen = _windows(texts, ["doc_id", "text_key"], "text", _filter_of(known_windows), _short_lengths(benchmark)).drop("literal")
+    asked = known_windows.select("item_id", "window", "literal", F.col("position").alias("item_position"),
+                                 F.col("slots").alias("asked"))
+    # Literal windows are equal but for case, in which the document may show other names.
+    pairs = F.arrays_zip("asked", F.when(F.col("literal"), F.col("asked")).otherwise(F.col("slots")).alias("slots"))
+    found = (seen.join(asked, "window")
+             .select("doc_id", "text_key", "item_id", "literal", "item_position", pairs.alias("pairs"),
+                     (F.col("position") - F.col("item_position")).alias("shift"))
+             .groupBy("doc_id", "text_key", "item_id", "shift")
+             .agg(*(_consistent(F.when(rows, F.col("item_position")), F.when(rows, F.col("pairs"))).alias(name)
+                    for name, rows in (("all", F.lit(True)), ("template", ~F.col("literal")))))
+             .groupBy("doc_id", "text_key", "item_id")
+             .agg(*(_covered(F.flatten(F.collect_set(name))).alias(name) for name in ("all", "template"))))
+    cover = F.greatest(F.col("all") / F.col("words"), F.try_divide("template", "template_words"))
+    return (found.join(sizes, "item_id").select("doc_id", "text_key", "item_id", cover.alias("cover"))
             .where(F.col("cover") >= min_cover))
 
 

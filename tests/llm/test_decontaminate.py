@@ -30,6 +30,17 @@ def test_copies_and_reparameterised_questions_are_found(spark):
     assert decontaminate.without_contaminated(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_copies_full_of_names_and_short_items_are_found(spark):
+    items = {1: "When did George Washington Carver leave Iowa State University?", 2: "Name the capital of Peru.",
+             3: "Define entropy briefly", 4: "Die Katze Von Herrn Müller Trinkt 3 Liter Milch Am Tag In Der Großen Küche"}
+    docs = {k: PAD + v + " " + PAD for k, v in items.items()}
+    docs |= {k + 10: v.upper() for k, v in docs.items()} | {k + 20: v.lower() for k, v in docs.items()}
+    docs |= {31: PAD + "When did Marie Curie Sklodowska leave Paris State University?", 32: PAD + "entropy briefly define"}
+    got = decontaminate.find_contamination(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+                                           spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(k + n, k) for n in (0, 10, 20) for k in items]
+
+
 def test_sample_documents_match_a_plain_search(spark):
     from clickweave.llm import jobs
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
