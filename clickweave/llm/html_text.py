@@ -9,6 +9,7 @@ are left out before scoring, by element and by class or id.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -16,13 +17,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SKIPPED = {"script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select", "textarea",
-            "iframe", "object", "svg", "canvas", "dialog", "head", "menu"}
+            "iframe", "object", "svg", "math", "foreignobject", "canvas", "dialog", "head", "title", "menu"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Skipped elements in whose content the browser builds no paragraphs of the page around them.
+_FOREIGN = {"svg", "math"}
+_IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
 _BLOCKS = {"address", "article", "blockquote", "body", "dd", "details", "div", "dl", "dt", "figcaption", "figure",
            "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "html", "li", "main", "ol", "p", "pre", "section",
            "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 #: Elements that end at the start of the next one of their set, if their end tag is missing.
 _SELF_CLOSING = ({"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"})
+#: Elements whose start ends an open paragraph.
+_ENDS_PARAGRAPH = _BLOCKS | {"aside", "dialog", "footer", "form", "hr", "menu", "nav"}
 _PARAGRAPHS = {"p", "pre", "blockquote", "li", "dd", "dt", "td", "th", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6"}
 _WHOLE = {"article", "main"}
 _SKIPPED_ROLES = {"navigation", "banner", "complementary", "contentinfo", "dialog", "alert", "search", "menu"}
@@ -38,15 +44,18 @@ _ANCESTOR_SHARES = (1.0, 0.5, 1 / 3)
 
 
 class Page(HTMLParser):
-    """A page's elements and text blocks; ``parents[0]`` is the root's own number."""
+    """A page's elements and text blocks; ``parents[0]`` is the root's own number.
+
+    Elements end where a browser ends them, also without an end tag. ``skipped``
+    tells which are left out with all they hold.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents = ["html"], [0]
+        self.tags, self.parents, self.skipped = ["html"], [0], [False]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self._open = [0]
-        self._skip_depth = 0  # open elements inside a skipped one, itself included
-        self._skip_tag = ""
+        self._open_tags = Counter(["html"])
         self._links = 0
         self._text: list[str] = []
         self._linked = 0
@@ -63,10 +72,13 @@ class Page(HTMLParser):
 
     def _close(self, depth: int) -> None:
         self._end_block()
+        self._open_tags.subtract(self.tags[e] for e in self._open[depth:])
         del self._open[depth:]
 
     def _close_within(self, tags: set[str], limits: set[str]) -> None:
         """End the nearest open element of ``tags``, looking no further than ``limits``."""
+        if not any(self._open_tags[t] for t in tags):
+            return None
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self.tags[self._open[depth]]
             if tag in tags:
@@ -86,44 +98,52 @@ class Page(HTMLParser):
         return ("hidden" in named or named.get("role", "") in _SKIPPED_ROLES
                 or not _SKIPPED_NAMES.isdisjoint(_NAME.findall(f"{named.get('class', '')} {named.get('id', '')}")))
 
+    def _start(self, tag: str, skipped: bool) -> None:
+        self._end_block()
+        self.tags.append(tag)
+        self.parents.append(self._open[-1])
+        self.skipped.append(skipped or self.skipped[self._open[-1]])
+        self._open.append(len(self.tags) - 1)
+        self._open_tags[tag] += 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skip_depth:
-            self._skip_depth += tag == self._skip_tag
-            return
+        if tag not in _IN_HEAD and self.tags[self._open[-1]] == "head":
+            self._close(len(self._open) - 1)
+        if tag in _ENDS_PARAGRAPH:
+            self._close_within(_FOREIGN, _BLOCKS | _SKIPPED - _FOREIGN)
+            self._close_within({"p"}, _BLOCKS | _SKIPPED)
         if tag == "br" or tag == "hr":
             self._text.append(" ")
         if tag in _VOID:
             return
-        if self._is_skipped(tag, attrs):
-            self._end_block()
-            self._skip_depth, self._skip_tag = 1, tag
-        elif tag == "a":
-            self._links += 1
-        elif tag in _BLOCKS:
-            self._end_block()
+        for group in _SELF_CLOSING:
+            if tag in group:
+                self._close_within(group, {"ul", "ol", "dl", "table", "article", "main", "menu", "select"})
+        skipped = self._is_skipped(tag, attrs)
+        if tag in _BLOCKS:
             self._links = 0
-            if self.tags[self._open[-1]] == "p":
-                self._close(len(self._open) - 1)
-            for group in _SELF_CLOSING:
-                if tag in group:
-                    self._close_within(group, {"ul", "ol", "dl", "table", "article", "main"})
-            self.tags.append(tag)
-            self.parents.append(self._open[-1])
-            self._open.append(len(self.tags) - 1)
+        if tag in _BLOCKS or skipped or (tag not in ("a", "html") and self._open_tags[tag]):
+            self._start(tag, skipped)
+        elif tag == "a" and not self.skipped[self._open[-1]]:
+            self._links += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        # Only drawings and formulas have elements that "/>" ends.
+        if tag not in _FOREIGN and not any(self._open_tags[t] for t in _FOREIGN):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skip_depth:
-            self._skip_depth -= tag == self._skip_tag
-        elif tag == "a":
-            self._links = max(0, self._links - 1)
-        elif tag in _BLOCKS:
+        if tag in _BLOCKS or tag in _SKIPPED:
             self._close_within({tag}, set())
+        elif self._open_tags[tag]:
+            self._close_within({tag}, _BLOCKS | _SKIPPED)
+        elif tag == "a" and not self.skipped[self._open[-1]]:
+            self._links = max(0, self._links - 1)
 
     def handle_data(self, data: str) -> None:
-        if not self._skip_depth:
+        if self.tags[self._open[-1]] == "head" and data.strip():
+            self._close(len(self._open) - 1)
+        if not self.skipped[self._open[-1]]:
             self._text.append(data)
             if self._links:
                 self._linked += len(data)

@@ -25,6 +25,16 @@ def test_without_an_article_element_the_best_container_and_its_siblings_are_kept
     assert main_text(page) == "\n".join([LONG.strip()] * 3)
 
 
+def test_skipped_elements_end_where_html_ends_them():
+    assert main_text(f"<html><head><title>t</title><meta charset=x><body><p>{LONG}") == LONG.strip()
+    assert main_text(f"<head><title>t</title><p>{LONG}") == main_text(f"<head><title>t</title>{LONG}") == LONG.strip()
+    for skipped in ('<p class="notice">x', '<ul><li class="share">x</ul>', '<svg viewBox="0"/>', '<svg><path d="M0"/>',
+                    '<div><span class="ad">x</div>', '<div><nav>x</div>', '<p><a class="share" href="x">y</a>'):
+        assert main_text(f"<article>{skipped}<p>{LONG}</p></article>") == LONG.strip(), skipped
+    assert main_text('<article><ul><li>a<li class="share">x<li>b</ul></article>') == "a\nb"
+    assert main_text('<article><p>a <span class="ad">x <span>y</span> z</span> b</p></article>') == "a\nb"
+
+
 def test_odd_pages():
     assert main_text("") == main_text("<p></p>") == main_text("<!-- no text") == main_text("<nav>menu") == ""
     assert main_text("plain text &eacute;") == "plain text é"
