@@ -3,7 +3,7 @@
 Every paragraph gives its ancestors points for its length and commas; text inside
 links counts against it. The container with the most points is the article, and
 its siblings join it when they hold running text too. Menus, adverts and the like
-are left out before scoring, by element and by class or id.
+are left out before scoring, by element, and by class or id unless the article is inside.
 """
 
 from __future__ import annotations
@@ -53,6 +53,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.skipped = ["html"], [0], [False]
+        self.named = [False]  # has a class or id of menus, adverts and the like
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self._open = [0]
         self._open_tags = Counter(["html"])
@@ -87,22 +88,21 @@ class Page(HTMLParser):
                 return None
         return None
 
-    def _is_skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _is_skipped(self, tag: str, named: dict[str, str]) -> bool:
         if tag in _SKIPPED:
             return True
         if tag in ("html", "body", *_WHOLE):
             return False
         if tag == "header":
             return not any(self.tags[e] in _WHOLE for e in self._open)
-        named = {k: (v or "").lower() for k, v in attrs}
-        return ("hidden" in named or named.get("role", "") in _SKIPPED_ROLES
-                or not _SKIPPED_NAMES.isdisjoint(_NAME.findall(f"{named.get('class', '')} {named.get('id', '')}")))
+        return "hidden" in named or named.get("role", "") in _SKIPPED_ROLES
 
-    def _start(self, tag: str, skipped: bool) -> None:
+    def _start(self, tag: str, skipped: bool, named: bool) -> None:
         self._end_block()
         self.tags.append(tag)
         self.parents.append(self._open[-1])
         self.skipped.append(skipped or self.skipped[self._open[-1]])
+        self.named.append(named)
         self._open.append(len(self.tags) - 1)
         self._open_tags[tag] += 1
 
@@ -119,11 +119,14 @@ class Page(HTMLParser):
         for group in _SELF_CLOSING:
             if tag in group:
                 self._close_within(group, {"ul", "ol", "dl", "table", "article", "main", "menu", "select"})
-        skipped = self._is_skipped(tag, attrs)
+        values = {k: (v or "").lower() for k, v in attrs}
+        skipped = self._is_skipped(tag, values)
+        named = (tag not in ("html", "body", "main")
+                 and not _SKIPPED_NAMES.isdisjoint(_NAME.findall(f"{values.get('class', '')} {values.get('id', '')}")))
         if tag in _BLOCKS:
             self._links = 0
-        if tag in _BLOCKS or skipped or (tag not in ("a", "html") and self._open_tags[tag]):
-            self._start(tag, skipped)
+        if tag in _BLOCKS or skipped or named or (tag not in ("a", "html") and self._open_tags[tag]):
+            self._start(tag, skipped, named)
         elif tag == "a" and not self.skipped[self._open[-1]]:
             self._links += 1
 
@@ -149,6 +152,45 @@ class Page(HTMLParser):
                 self._linked += len(data)
 
 
+def _without_named(page: Page) -> list[tuple[int, str, int]]:
+    """The page's blocks without those in elements that are named like menus or adverts.
+
+    A layout's wrapper can have such a name as well ("has-sidebar"). It stays if it holds
+    the page's only main element, or if hardly any running text is outside such elements.
+    """
+    tags, parents = page.tags, page.parents
+    # Nearest element with such a name that can be left out, nearest one with such a name, nearest article or main.
+    owner, inner, whole = [0] * len(tags), [0] * len(tags), [0] * len(tags)
+    for e in range(1, len(tags)):  # parents come before their children
+        is_whole = tags[e] in _WHOLE
+        owner[e] = e if page.named[e] and not is_whole else owner[parents[e]]
+        inner[e] = e if page.named[e] else inner[parents[e]]
+        whole[e] = e if is_whole and not page.named[e] else whole[parents[e]]
+    if not any(owner):
+        return page.blocks
+    own, articles = Counter(), Counter()
+    for e, text, linked in page.blocks:
+        own[inner[e] if owner[e] else 0] += max(0, len(text) - linked)
+        if whole[e] and owner[whole[e]] == owner[e]:
+            articles[whole[e]] += len(text)
+    wrapper = 0
+    if articles:
+        if all(owner[a] for a in articles):
+            best = max(articles, key=lambda a: (tags[a] == "main", articles[a]))
+            wrapper = owner[best] if tags[best] == "main" or articles[best] > own[0] else 0
+    else:
+        most = max(own, key=own.__getitem__, default=0)
+        wrapper = most if own[most] > 4 * own[0] else 0
+    stays = {0}
+    while wrapper:
+        stays.add(wrapper)
+        wrapper = owner[parents[wrapper]]
+    hidden = [False] * len(tags)
+    for e in range(1, len(tags)):
+        hidden[e] = hidden[parents[e]] or (owner[e] == e and e not in stays)
+    return [b for b in page.blocks if not hidden[b[0]]]
+
+
 def _points(text: str, linked: int) -> float:
     density = min(1.0, linked / len(text))
     return (1 + len(_COMMAS.findall(text)) + min(3.0, len(text) / 100)) * (1 - density)
@@ -161,16 +203,16 @@ def main_text(html: str) -> str:
     space. A page without text outside menus and the like gives an empty string.
     """
     page = Page(html)
-    parents, tags = page.parents, page.tags
+    parents, tags, blocks = page.parents, page.tags, _without_named(page)
     scores = [0.0] * len(tags)
-    for element, text, linked in page.blocks:
+    for element, text, linked in blocks:
         container = parents[element] if tags[element] in _PARAGRAPHS else element
         for share in _ANCESTOR_SHARES:
             scores[container] += share * _points(text, linked)
             if container == 0:
                 break
             container = parents[container]
-    if not page.blocks:
+    if not blocks:
         return ""
     best = max(range(len(tags)), key=scores.__getitem__)
     # An article or main element marks the whole text, of which the best container may be a section.
@@ -185,7 +227,7 @@ def main_text(html: str) -> str:
     keep = [False] * len(tags)
     for e in range(len(tags)):  # parents come before their children
         keep[e] = e in kept or (e > 0 and keep[parents[e]])
-    return "\n".join(text for element, text, linked in page.blocks
+    return "\n".join(text for element, text, linked in blocks
                      if keep[element] or (beside is not None and tags[element] in _PARAGRAPHS
                                           and parents[element] == beside and 2 * linked < len(text)))
 

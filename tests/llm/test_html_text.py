@@ -35,6 +35,17 @@ def test_skipped_elements_end_where_html_ends_them():
     assert main_text('<article><p>a <span class="ad">x <span>y</span> z</span> b</p></article>') == "a\nb"
 
 
+def test_wrappers_named_after_menus_keep_their_article():
+    menu = f'<div class="sidebar"><p>{LONG}</p></div>'
+    for wrapper in ('class="layout has-sidebar"', 'class="content no-sidebar"', 'id="page" class="with-ads"'):
+        for tag in ("article", "main", "div"):
+            text = f"<{tag}><p>{LONG}</p><p>{LONG}</p></{tag}>"
+            assert main_text(f"<body><div {wrapper}>{text}{menu}</div><p>About</p></body>").startswith(f"{LONG.strip()}\n{LONG.strip()}")
+            assert main_text(f"<body><div {wrapper}>{text}{menu}</div></body>") == f"{LONG.strip()}\n{LONG.strip()}", (wrapper, tag)
+    comments = f'<div id="comments">{f"<article class=comment><p>{LONG}</p></article>" * 9}</div>'
+    assert main_text(f"<div><p>{LONG}</p></div>{comments}") == LONG.strip()
+
+
 def test_odd_pages():
     assert main_text("") == main_text("<p></p>") == main_text("<!-- no text") == main_text("<nav>menu") == ""
     assert main_text("plain text &eacute;") == "plain text é"
