@@ -2,7 +2,7 @@
 
 Every paragraph gives its ancestors points for its length and commas; text inside
 links counts against it. The container with the most points is the article, and
-its siblings join it when they hold running text too. Menus, adverts and the like
+its siblings join it unless they are mostly links. Menus, adverts and the like
 are left out before scoring, by element, and by class or id unless the article is inside.
 """
 
@@ -220,16 +220,20 @@ def main_text(html: str) -> str:
     while e:
         inside = e if tags[e] in _WHOLE else inside
         e = parents[e]
-    kept = {inside} | {s for s in range(1, len(tags)) if inside and tags[inside] not in _WHOLE
-                       and parents[s] == parents[inside] and scores[s] >= max(2.0, 0.2 * scores[best])}
-    # Paragraphs beside the best container are text as well, unless they are mostly links.
+    # What lies beside it is text as well, also a heading or a short section, unless it is mostly links.
     beside = parents[inside] if inside and tags[inside] not in _WHOLE else None
-    keep = [False] * len(tags)
-    for e in range(len(tags)):  # parents come before their children
-        keep[e] = e in kept or (e > 0 and keep[parents[e]])
+    length, in_links = [0] * len(tags), [0] * len(tags)
+    for element, text, linked in blocks:
+        length[element] += len(text)
+        in_links[element] += linked
+    for e in range(len(tags) - 1, 0, -1):
+        length[parents[e]] += length[e]
+        in_links[parents[e]] += in_links[e]
+    keep = [inside == 0] * len(tags)
+    for e in range(1, len(tags)):  # parents come before their children
+        keep[e] = keep[parents[e]] or e == inside or (parents[e] == beside and 2 * in_links[e] < length[e])
     return "\n".join(text for element, text, linked in blocks
-                     if keep[element] or (beside is not None and tags[element] in _PARAGRAPHS
-                                          and parents[element] == beside and 2 * linked < len(text)))
+                     if keep[element] or (element == beside and 2 * linked < len(text)))
 
 
 def extracted(html: Column) -> Column:

@@ -46,6 +46,13 @@ def test_wrappers_named_after_menus_keep_their_article():
     assert main_text(f"<div><p>{LONG}</p></div>{comments}") == LONG.strip()
 
 
+def test_short_headings_and_sections_beside_the_best_container_are_kept():
+    links = "<div><a href=x>one</a> <a href=y>two</a></div>"
+    page = f"""<div class="post"><div class="post-title"><h1>Title</h1></div><div class="post-body"><p>{LONG}</p><p>{LONG}</p></div>
+      {links}<div><p>The end.</p></div></div>"""
+    assert main_text(page).split("\n") == ["Title", LONG.strip(), LONG.strip(), "The end."]
+
+
 def test_odd_pages():
     assert main_text("") == main_text("<p></p>") == main_text("<!-- no text") == main_text("<nav>menu") == ""
     assert main_text("plain text &eacute;") == "plain text é"
