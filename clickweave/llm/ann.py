@@ -38,8 +38,16 @@ class PrefixForest:
         weights = np.uint64(1) << np.arange(HASH_BITS, dtype=np.uint64)
         return np.stack([((np.column_stack([vectors, last]) @ p) > 0) @ weights for p in self._planes])
 
-    def candidates(self, queries: np.ndarray, enough: float) -> list[np.ndarray]:
-        """For each query, the positions of vectors that share its prefix in some tree."""
+    def _met(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The positions of the vectors between ``first`` and ``last`` of each tree."""
+        met = np.zeros(self.codes.shape[1], bool)
+        for order, a, b in zip(self.order, first, last, strict=True):
+            met[order[a:b]] = True
+        return np.flatnonzero(met)
+
+    def candidates(self, queries: np.ndarray, enough: float, least: int) -> list[np.ndarray]:
+        """For each query, the positions of vectors that share its prefix in some tree: ``enough``
+        counted once per tree, and ``least`` different ones, or all."""
         codes = self._hash(queries, np.zeros(len(queries)))
         first, last = np.zeros(codes.shape, np.int64), np.zeros(codes.shape, np.int64)
         open_ = np.arange(len(queries))
@@ -49,16 +57,15 @@ class PrefixForest:
             for t, tree in enumerate(self.codes):
                 first[t, open_] = np.searchsorted(tree, low[t], "left")
                 last[t, open_] = np.searchsorted(tree, high[t], "right")
-            open_ = open_[(last - first)[:, open_].sum(axis=0) < enough]
+            met = (last - first)[:, open_].sum(axis=0)
+            more = met < enough
+            # Fewer than this can be the same few vectors in every tree.
+            for i in np.flatnonzero(~more & (met < least * len(self.codes))):
+                more[i] = len(self._met(first[:, open_[i]], last[:, open_[i]])) < least
+            open_ = open_[more]
             if not len(open_):
                 break
-        found = []
-        for q in range(len(queries)):
-            met = np.zeros(self.codes.shape[1], bool)
-            for t, order in enumerate(self.order):
-                met[order[first[t, q]:last[t, q]]] = True
-            found.append(np.flatnonzero(met))
-        return found
+        return [self._met(first[:, q], last[:, q]) for q in range(len(queries))]
 
 
 def _search_block(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -70,10 +77,11 @@ def _search_block(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     if rows.num_rows and queries.num_rows:
         vectors, ids, asked = matrix(rows), rows["vec_id"].to_numpy(), matrix(queries)
         forest = PrefixForest(vectors)
+        least = k + int(np.unique(ids, return_counts=True)[1].max())  # a query's own id is no candidate
         for first in range(0, len(asked), 1024):
             part = asked[first:first + 1024]
             names = queries["vec_id"].to_numpy()[first:first + 1024]
-            for q, name, near in zip(part, names, forest.candidates(part, CANDIDATES * len(vectors)), strict=True):
+            for q, name, near in zip(part, names, forest.candidates(part, CANDIDATES * len(vectors), least), strict=True):
                 near = near[ids[near] != name]
                 rough = vectors[near] @ q
                 if len(near) > k:

@@ -39,3 +39,11 @@ def test_ties_and_unusable_vectors(spark):
     got = ann.nearest(table, F.col("vec_id").isin(0, 3, 9, 15), k=3).orderBy("query_id", "rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0), (3, 1, 0, 2.0), (3, 2, 1, 1.0), (3, 3, 2, 1.0)]
     assert ann.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_query_among_copies_still_gets_all_its_neighbours(spark):
+    vectors = np.random.default_rng(1).standard_normal((100, 8))
+    vectors[:6] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert ann.nearest(table, F.col("vec_id") == 0, k=20).count() == 20
