@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import ann, decontaminate, html_text, packing, pii, quality, simhash, warc
+from clickweave.llm import ann, decontaminate, html_text, packing, pii, quality, simhash, source_audit, warc
 from clickweave.llm import secret_scan as secrets
 from clickweave.session import scratch_path
 from clickweave.sources.tables import read_table
@@ -81,3 +81,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     archive = warc.write_archive(pages, scratch_path(spark, "archive"), date="2026-01-01T00:00:00Z")
     return warc.read_captures(archive, pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words each overuses."""
+    return (source_audit.divergence(read_table(spark, folder, "documents"))
+            .select("lang", "source", "part", "item", "value", "rank"))
