@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import ann, decontaminate, html_text, packing, pii, quality, simhash, source_audit, warc
+from clickweave.llm import ann, decontaminate, html_text, packing, pii, quality, simhash, source_audit, spelling, warc
 from clickweave.llm import secret_scan as secrets
 from clickweave.session import scratch_path
 from clickweave.sources.tables import read_table
@@ -87,3 +87,8 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language are apart in their words, and the words each overuses."""
     return (source_audit.divergence(read_table(spark, folder, "documents"))
             .select("lang", "source", "part", "item", "value", "rank"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The long words of all documents, after a fixed sprinkling of typing faults, with their usual spellings."""
+    return spelling.variants(read_table(spark, folder, "documents"), edit=spelling.one_typo())
