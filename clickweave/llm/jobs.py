@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import ann, decontaminate, html_text, packing, pii, quality, simhash, source_audit, spelling, warc
+from clickweave.llm import ann, decontaminate, html_text, jaccard, packing, pii, quality, simhash, source_audit, spelling, warc
 from clickweave.llm import secret_scan as secrets
 from clickweave.session import scratch_path
 from clickweave.sources.tables import read_table
@@ -92,3 +92,8 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The long words of all documents, after a fixed sprinkling of typing faults, with their usual spellings."""
     return spelling.variants(read_table(spark, folder, "documents"), edit=spelling.one_typo())
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of distinct shingles and the group of similar documents it belongs to."""
+    return jaccard.near_copies(read_table(spark, folder, "documents"))
