@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickweave.streaming import late, operators, patterns, timers
+from clickweave.plans.ordered import Agg
+from clickweave.streaming import late, merged, operators, patterns, timers
+from clickweave.streaming.running import running_handler
 from clickweave.streaming.sinks import folder_writer, start
 
 
@@ -76,9 +78,8 @@ def abandoned_carts(behaviors: DataFrame, out: str, checkpoint: str, within_ms:
 def split_late(clicks: DataFrame, out: str, checkpoint: str, size_ms: int = 10_000, delay_ms: int = 2_000,
                lateness_ms: int = 60_000, **run) -> StreamingQuery:
     """Clicks that still count in their window in ``<out>/counted``, others in ``<out>/late``."""
-    rows = operators.distinct_arrivals(_with(clicks, "url", "ts_ms"))
     split = late.lateness_classifier(f"{out}/state", f"{out}/counted", f"{out}/late", size_ms, delay_ms, lateness_ms)
-    return start(rows, checkpoint, foreach_batch=split, **run)
+    return start(_with(clicks, "url", "ts_ms"), checkpoint, foreach_batch=timers.each_once(out, split), **run)
 
 
 def corrected_url_counts(spark: SparkSession, split: str, out: str, checkpoint: str, size_ms: int = 10_000,
@@ -92,20 +93,48 @@ def corrected_url_counts(spark: SparkSession, split: str, out: str, checkpoint:
 
 def event_timers(clicks: DataFrame, out: str, checkpoint: str, delay_ms: int = 10_000, **run) -> StreamingQuery:
     """Arrivals, and timers once event time has passed ``delay_ms`` after a click, in ``<out>/reports``."""
-    return _report(clicks, checkpoint, timers.event_time_timer_handler(f"{out}/state", f"{out}/reports", delay_ms), run)
+    return _report(clicks, out, checkpoint, timers.event_time_timer_handler(f"{out}/state", f"{out}/reports", delay_ms), run)
 
 
 def closed_windows(clicks: DataFrame, out: str, checkpoint: str, size_ms: int = 10_000, delay_ms: int = 5_000, **run) -> StreamingQuery:
     """Clicks per user and window with the watermark that closed it, in ``<out>/reports``."""
-    return _report(clicks, checkpoint, timers.window_close_handler(f"{out}/state", f"{out}/reports", size_ms, delay_ms), run)
+    return _report(clicks, out, checkpoint, timers.window_close_handler(f"{out}/state", f"{out}/reports", size_ms, delay_ms), run)
 
 
 def periodic_views(clicks: DataFrame, out: str, checkpoint: str, period_ms: int = 10_000, max_behind_ms: int = 3_600_000,
                    **run) -> StreamingQuery:
     """Each user's clicks so far at every period of event time, in ``<out>/reports``."""
-    return _report(clicks, checkpoint,
+    return _report(clicks, out, checkpoint,
                    timers.periodic_count_handler(f"{out}/state", f"{out}/reports", period_ms, max_behind_ms), run)
 
 
-def _report(clicks: DataFrame, checkpoint: str, handler, run: dict) -> StreamingQuery:
-    return start(operators.distinct_arrivals(clicks), checkpoint, foreach_batch=handler, **run)
+def early_counts(clicks: DataFrame, out: str, checkpoint: str, size_ms: int = 10_000, step_ms: int = 1_000, **run) -> StreamingQuery:
+    """Clicks per URL and open window at every ``step_ms`` of event time and at its end, in ``<out>/reports``."""
+    return _report(clicks, out, checkpoint, timers.early_firing_handler(f"{out}/state", f"{out}/reports", size_ms, step_ms), run)
+
+
+def leader_board(clicks: DataFrame, out: str, checkpoint: str, **run) -> StreamingQuery:
+    """After every click, the user with the most clicks so far (``lead``), in ``<out>/reports``.
+
+    Whoever reaches the largest count last leads, so the leader is the greatest of
+    (count, ``seq``) over all clicks. Each batch starts from the stored counts and leader."""
+    lead = F.struct("views", "seq", "user")
+    aggs = {"views": (Agg("count", F.lit(1)), ["user"]), "lead": (Agg("max", lead), [])}
+    rows = _with(clicks, "user").select("seq", "user")
+    return _report(rows, out, checkpoint, running_handler(f"{out}/state", f"{out}/reports", aggs), run)
+
+
+def merged_url_counts(clicks: DataFrame, records: DataFrame, out: str, checkpoint: str, size_ms: int = 10_000,
+                      log_delay_ms: int = 2_000, feed_delay_ms: int = 5_000, **run) -> StreamingQuery:
+    """Clicks per URL and window of the log and the topic together, once both have passed it, in ``<out>/reports``."""
+    handler = merged.merged_window_handler(f"{out}/state", f"{out}/reports", size_ms, log_delay_ms, feed_delay_ms)
+    return start(merged.merged_clicks(clicks, records), checkpoint, foreach_batch=handler, **run)
+
+
+def tag_history(tags: DataFrame, out: str, checkpoint: str, **run) -> StreamingQuery:
+    """Every pair of left and right tags of one key, however far apart."""
+    return start(operators.history_join(tags.where("side = 'L'"), tags.where("side = 'R'")), checkpoint, path=out, **run)
+
+
+def _report(clicks: DataFrame, out: str, checkpoint: str, handler, run: dict) -> StreamingQuery:
+    return start(clicks, checkpoint, foreach_batch=timers.each_once(out, handler), **run)

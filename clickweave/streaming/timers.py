@@ -62,6 +62,27 @@ class BatchState:
         self.write(spark.createDataFrame([(value,)], "max_ts BIGINT"), "max", batch_id)
 
 
+def each_once(state_root: str, handle: Callable[[DataFrame, int], None], order: str = "seq"
+              ) -> Callable[[DataFrame, int], None]:
+    """``handle``, called without redelivered copies.
+
+    Rows come in the order of ``order``, so one at or below the highest value of earlier
+    batches is a copy. That is the only reason to leave a row out: event times and arrival
+    times may lag for as long as they like.
+    """
+    state = BatchState(f"{state_root}/landed")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        landed = state.prior_max(batch.sparkSession, batch_id)
+        rows = (batch if landed is None else batch.where(F.col(order) > landed)).distinct().persist()
+        newest = rows.agg(F.max(order)).first()[0]
+        handle(rows, batch_id)
+        state.write_max(batch.sparkSession, landed if newest is None else newest, batch_id)
+        rows.unpersist()
+
+    return run
+
+
 def _arrivals(batch: DataFrame, key: str, prior, order: str = "seq", ts: str = "ts_ms"):
     """The batch's rows with ``_prior`` (largest event time of all earlier rows,
     earlier batches included), written once to the checkpoint folder, plus bucket widths."""
@@ -146,6 +167,53 @@ def window_close_handler(state_root: str, out: str, size_ms: int, delay_ms: int)
     return handle
 
 
+def early_firing_handler(state_root: str, out: str, size_ms: int, step_ms: int) -> Callable[[DataFrame, int], None]:
+    """The count of each URL's open window so far, at every ``step_ms`` of event time and once
+    more at its last millisecond. A report doesn't clear the count, and late clicks are dropped.
+
+    A click counts from the first tick that isn't behind the largest event time before it; a
+    window's first click counts at every tick. So a window's state is one number per tick, and
+    only open windows have state.
+    """
+    st, steps = BatchState(state_root), size_ms // step_ms
+    counts = [f"n{k}" for k in range(steps + 1)]
+    g = ["url", "window_start", "window_end"]
+    schema = ("url STRING, window_start BIGINT, window_end BIGINT, first_k INT, next_k INT, "
+              + ", ".join(f"{c} BIGINT" for c in counts))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prior = st.prior_max(spark, batch_id)
+        rows, _, _ = _arrivals(batch, "url", prior)
+        newest = _newest(prior, rows)
+        kept = with_tumbling(rows, "ts_ms", size_ms).where(F.col("_prior").isNull() | (F.col("_prior") < F.col("window_end")))
+        behind = F.ceil((F.col("_prior") - F.col("window_start")) / F.lit(step_ms))
+        k = F.greatest(F.lit(0), F.least(F.lit(steps), F.coalesce(behind, F.lit(0)))).cast("int")
+        new = (kept.withColumn("k", k).groupBy(*g)
+               .agg(F.min(F.struct("seq", "k")).alias("first"), *[F.count_if(F.col("k") == i).alias(c) for i, c in enumerate(counts)])
+               .select(*g, F.col("first.k").alias("first_k"), F.lit(0).alias("next_k"), *counts))
+        old = st.read(spark, "open", batch_id, schema)
+        windows = (old.withColumn("age", F.lit(0)).unionByName(new.withColumn("age", F.lit(1))).groupBy(*g)
+                   .agg(F.min_by("first_k", "age").alias("first_k"), F.max("next_k").alias("next_k"),
+                        *[F.sum(c).alias(c) for c in counts]))
+        watermark = F.lit(newest).cast("bigint") - 1
+        reached = F.when(watermark >= F.col("window_end") - 1, F.lit(steps)).otherwise(
+            F.least(F.lit(steps - 1), F.floor((watermark - F.col("window_start")) / F.lit(step_ms))))
+        windows = windows.withColumn("last_k", F.coalesce(reached, F.lit(-1)).cast("int")).persist()
+        so_far = F.array(*[sum((F.col(c) for c in counts[1:i + 1]), F.col(counts[0])) + (F.col("first_k") > i).cast("bigint")
+                           for i in range(steps + 1)])
+        tick = F.when(F.col("k") == steps, F.col("window_end") - 1).otherwise(F.col("window_start") + F.col("k") * F.lit(step_ms))
+        fired = (windows.select(*g, "next_k", "last_k", F.posexplode(so_far).alias("k", "cnt"))
+                 .where(F.col("k").between(F.col("next_k"), F.col("last_k"))))
+        write_batch(fired.select(*g, tick.cast("bigint").alias("tick"), "cnt"), out, batch_id)
+        still_open = windows.where(F.col("last_k") < steps)
+        st.write(still_open.select(*g, "first_k", F.greatest("next_k", F.col("last_k") + 1).alias("next_k"), *counts), "open", batch_id)
+        st.write_max(spark, newest, batch_id)
+        windows.unpersist()
+
+    return handle
+
+
 _USER_STATE = "user STRING, first_seq BIGINT, f_ts BIGINT, carry BIGINT, next_k BIGINT"
 _HIST_STATE = "user STRING, k BIGINT, n BIGINT"
 
