@@ -89,11 +89,12 @@ def click_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     return jdbc.clicks_rows(ok)
 
 
-def append_clicks(spark: SparkSession, folder: str, url: str, props: dict | None = None,
-                  table: str = "CLICKS") -> DataFrame:
-    """Insert the fitting clicks into ``table`` over JDBC; returns the rejects."""
+def append_clicks(spark: SparkSession, folder: str, url: str, run_id: int, props: dict | None = None,
+                  table: str = "CLICKS", dialect: str = "standard") -> DataFrame:
+    """Insert the fitting clicks into ``table`` over JDBC; returns the rejects. A run
+    repeated with its ``run_id`` inserts nothing again."""
     ok, bad = jdbc.split_insertable(clicks(spark, folder))
-    jdbc.append_rows(jdbc.clicks_rows(ok), url, table, props)
+    jdbc.insert_clicks(ok, url, table, run_id, props, dialect)
     return bad
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickweave.sources import feed
+from clickweave.sources.offsets import GroupOffsets
 from clickweave.streaming.sinks import start, write_batch
 from clickweave.streaming.timers import BatchState
 
@@ -51,8 +52,10 @@ def ingest_clicks(records: DataFrame, out: str, checkpoint: str, **run) -> Strea
 
 
 def ingest_topic(spark: SparkSession, bootstrap_servers: str, topic: str, out: str, checkpoint: str,
-                 group_id: str | None = None, trigger_seconds: int = 60) -> StreamingQuery:
-    """Subscribe to a topic (from the latest offsets when the query has no
-    checkpoint yet) and ingest it."""
-    return ingest_clicks(feed.read_topic(spark, bootstrap_servers, topic, group_id), out, checkpoint,
-                         trigger_seconds=trigger_seconds)
+                 group_id: str, offsets: GroupOffsets, trigger_seconds: int = 60) -> StreamingQuery:
+    """Subscribe to a topic and ingest it.
+
+    A query without a checkpoint goes on where its consumer group stopped, or at the latest
+    offsets if the group is new. ``offsets`` must be registered with ``spark.streams.addListener``."""
+    records = feed.read_topic(spark, bootstrap_servers, topic, group_id, offsets.starting_offsets(group_id, topic))
+    return ingest_clicks(records, out, checkpoint, name=group_id, trigger_seconds=trigger_seconds)

@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.operators.timers import firing_row
+from clickweave.operators.timers import constant_spans, firing_row
 from clickweave.operators.windows import with_tumbling
 from clickweave.plans.ordered import Agg, asof_next, bucket_widths, floor_bucket, running
 from clickweave.session import materialize
@@ -252,16 +252,13 @@ def periodic_count_handler(state_root: str, out: str, period_ms: int, max_behind
         last_k = (F.floor((F.lit(final_wm) - F.col("f_ts")) / F.lit(period_ms)).cast("bigint")
                   if final_wm is not None else F.lit(0).cast("bigint"))
         users = users.withColumn("last_k", F.greatest(last_k, F.col("next_k") - 1)).persist()
-        ticks = users.where(F.col("last_k") >= F.col("next_k")).select(
-            "user", "f_ts", "carry", F.explode(F.sequence("next_k", "last_k")).alias("k"))
-        u = (ticks.select("user", "k", F.col("carry").alias("n"), F.lit(1).alias("_t"), "f_ts")
-             .unionByName(hist.join(users.select("user", "next_k", "last_k"), "user")
-                          .where(F.col("k") <= F.col("last_k"))
-                          .select("user", "k", "n", F.lit(0).alias("_t"), F.lit(None).cast("bigint").alias("f_ts"))))
-        w = Window.partitionBy("user").orderBy("k", "_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        emitted = u.withColumn("_cum", F.sum(F.when(F.col("_t") == 0, F.col("n"))).over(w)).where("_t = 1").select(
-            "user", (F.col("f_ts") + F.col("k") * F.lit(period_ms)).alias("tick"),
-            (F.col("n") + F.coalesce(F.col("_cum"), F.lit(0))).cast("bigint").alias("pv"))
+        due = users.where(F.col("last_k") >= F.col("next_k"))
+        before = due.select("user", "f_ts", F.col("next_k").alias("_k"), F.col("carry").alias("_n"), F.col("last_k").alias("_last"))
+        since = hist.join(due.select("user", "f_ts", "last_k"), "user").select(
+            "user", "f_ts", F.col("k").alias("_k"), F.col("n").alias("_n"), F.col("last_k").alias("_last"))
+        counted = before.unionByName(since).groupBy("user", "f_ts", "_k", "_last").agg(F.sum("_n").alias("_n"))
+        emitted = constant_spans(counted, ["user", "f_ts"]).select(
+            "user", (F.col("f_ts") + F.col("_k") * F.lit(period_ms)).alias("tick"), F.col("_cum").cast("bigint").alias("pv"))
         write_batch(emitted, out, batch_id)
         counted = hist.join(users.select("user", "last_k"), "user").where(F.col("k") <= F.col("last_k")).groupBy(
             "user").agg(F.sum("n").alias("_add"))

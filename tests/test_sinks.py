@@ -91,9 +91,23 @@ def test_database_statements():
     """The statements as text; no database runs here."""
     assert jdbc.create_staging("CLICKS", "S", ["USER", "URL"], "standard") == \
         'CREATE TABLE S AS SELECT "USER", "URL" FROM CLICKS WITH NO DATA'
+    assert jdbc.create_staging("CLICKS", "S", ["URL"], "mysql", numbered=True) == \
+        "CREATE TABLE S AS SELECT `URL`, CAST(0 AS SIGNED) AS `_seq` FROM CLICKS LIMIT 0"
     assert jdbc.insert_once("CLICKS", "S", ["URL"], 7, "mysql") == [
-        "INSERT INTO CLICKS (`URL`) SELECT `URL` FROM S WHERE NOT EXISTS (SELECT 1 FROM CLICKS_batches WHERE batch_id = 7)",
+        "INSERT INTO CLICKS (`URL`) SELECT `URL` FROM (SELECT DISTINCT `_seq`, `URL` FROM S) s "
+        "WHERE NOT EXISTS (SELECT 1 FROM CLICKS_batches WHERE batch_id = 7)",
         "DELETE FROM CLICKS_batches WHERE batch_id = 7", "INSERT INTO CLICKS_batches (batch_id) VALUES (7)"]
     assert jdbc.merge_counts("pv", "S", "user", "n", "standard") == (
-        'MERGE INTO pv t USING S s ON t."user" = s."user" WHEN MATCHED THEN UPDATE SET "n" = s."n" '
+        'MERGE INTO pv t USING (SELECT DISTINCT "user", "n" FROM S) s ON t."user" = s."user" WHEN MATCHED THEN UPDATE SET "n" = s."n" '
         'WHEN NOT MATCHED THEN INSERT ("user", "n") VALUES (s."user", s."n")')
+
+
+def test_staged_clicks_are_numbered(spark, monkeypatch):
+    """What would be sent to a database: equal clicks stay apart, and the run's number goes along."""
+    sent, staged = [], []
+    monkeypatch.setattr(jdbc, "execute", lambda spark, url, statements, props=None: sent.extend(statements))
+    monkeypatch.setattr(jdbc, "append_rows", lambda rows, url, table, props=None: staged.extend(rows.collect()))
+    clicks = spark.createDataFrame([(4, "u", "./a", 1), (5, "u", "./a", 1)], "seq BIGINT, user STRING, url STRING, ts_ms BIGINT")
+    jdbc.insert_clicks(clicks, "jdbc:none", "CLICKS", 9)
+    assert sorted(tuple(r) for r in staged) == [("u", "./a", 1, 4), ("u", "./a", 1, 5)]
+    assert len(sent) == 5 and "batch_id = 9" in sent[1] and sent[-1].startswith("DROP TABLE CLICKS_append_")
