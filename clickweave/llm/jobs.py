@@ -14,8 +14,8 @@ from clickweave.sources.tables import read_table
 
 
 def tokenizer_file() -> str:
-    """The byte-level BPE ranks in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The byte-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,9 +25,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
-def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the credentials in its text: counts, positions and their check sum."""
-    found = secrets.scan_history(read_table(spark, folder, "documents"), scratch_path(spark, "secret-ledger"),
+def secret_scan(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Per document, the credentials in its text: counts, positions and their check sum.
+
+    With a lasting folder as ``ledger``, texts that an earlier run has seen aren't scanned again."""
+    found = secrets.scan_history(read_table(spark, folder, "documents"), ledger or scratch_path(spark, "secret-ledger"),
                                  path="doc_id", content="text")
     counts = [secrets.count_of("spans", r.kind).alias(f"n_{r.kind}") for r in secrets.RULES]
     text = secrets.spans_text(F.col("spans"))

@@ -8,8 +8,8 @@ the sequences' free room finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -19,24 +19,51 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 CAPACITY = 1024
 #: Token ids of one group: what a task holds at a time, besides one document.
 GROUP_TOKENS = 4_000_000
 END_OF_DOCUMENT = 0
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPECIAL = {"<|endoftext|>": 50256}
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
                     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
 
 
+#: White space in a row that makes the fast encoder's pattern give up.
+_LONG_GAP = re.compile(r"\s{1000}")
+
+
+def _byte_of() -> dict[str, int]:
+    """The bytes that a vocabulary's characters stand for: visible ones for themselves, others from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+class Encoder:
+    """Token ids of a byte-level BPE tokenizer, read from its JSON file.
+
+    Most texts go through a second implementation of the same vocabulary, which is five times as
+    fast. It fails on very long runs of white space, so texts with those take the file's own library.
+    """
+
+    def __init__(self, path: str):
+        self.plain = Tokenizer.from_file(path)
+        byte_of, special = _byte_of(), {t.content: i for i, t in self.plain.get_added_tokens_decoder().items()}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in self.plain.get_vocab().items() if token not in special}
+        self.fast = tiktoken.Encoding(os.path.basename(path), pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+    def __call__(self, text: str) -> np.ndarray:
+        if _LONG_GAP.search(text):
+            return np.array(self.plain.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.fast.encode_to_numpy(text, allowed_special="all")
+
+
 @cache
-def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from a file of ``base64(token) rank`` lines."""
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=_SPECIAL)
+def load_tokenizer(path: str) -> Encoder:
+    return Encoder(path)
 
 
 class FreeRoom:
@@ -104,12 +131,11 @@ def pack(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text
              .repartition("order").sortWithinPartitions("order", "doc_id"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_tokenizer(tokenizer_path)
+        encode = load_tokenizer(tokenizer_path)
         next_id, group, held = TaskContext.get().partitionId() << 40, [], 0
         for batch in batches:
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoding.encode_to_numpy(value.as_py(), allowed_special="all"),
-                                np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                ids = np.append(encode(value.as_py()), np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 group.append((doc, ids))
                 held += len(ids)
                 if held >= group_tokens:

@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from clickweave.llm.arrays import running_totals
 
-LEDGER_SCHEMA = "blob string, rules array<string>, spans array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
+LEDGER_SCHEMA = "blob string, rules array<string>, spans array<struct<start:bigint,end:bigint,rule:string>>"
+#: What a scan returns: the same with the rule's place among the rules, by which equal starts are sorted, and its kind.
+SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ RULES = (
 )
 
 
-def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
+def rule_spans(text: Column, rule: Rule) -> Column:
     """The spans of a rule's matches in ``text``: code points, end exclusive.
 
     The pieces between matches and the matches themselves alternate, so running
@@ -57,8 +59,7 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
     matches = F.arrays_zip(running_totals(steps).alias("end"), found.alias("match"), checked.alias("checked"))
     spans = F.transform(
         F.filter(matches, lambda m: F.length(m["checked"]) >= rule.min_chars),
-        lambda m: F.struct((m["end"] - F.length(m["match"])).alias("start"), F.lit(rank).alias("rank"),
-                           m["end"].alias("end"), F.lit(rule.kind).alias("kind")))
+        lambda m: F.struct((m["end"] - F.length(m["match"])).alias("start"), m["end"].alias("end"), F.lit(rule.key).alias("rule")))
     return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(spans_type()))
 
 
@@ -80,8 +81,8 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...]
             .withColumn("todo", F.array_except(keys, F.coalesce("seen", F.array().cast("array<string>"))))
             .where(F.size("todo") > 0))
     none = F.array().cast(spans_type())
-    spans = [F.when(F.array_contains("todo", r.key), rule_spans(F.col("content"), r, i)).otherwise(none)
-             for i, r in enumerate(rules)]
+    spans = [F.when(F.array_contains("todo", r.key), rule_spans(F.col("content"), r)).otherwise(none)
+             for r in rules]
     return todo.select("blob", F.col("todo").alias("rules"), F.concat(*spans).alias("spans"))
 
 
@@ -104,15 +105,17 @@ def scan_history(versions: DataFrame, ledger_path: str, path: str = "path", cont
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
     scan_unseen(addressed, ledger, rules).write.mode("append").parquet(ledger_path)
 
-    current = F.array(*[F.lit(r.key) for r in rules])
+    keys = [r.key for r in rules]
+    current = F.array(*[F.lit(k) for k in keys])
+    # A write that was repeated after a failure may have left rows twice.
     found = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
              .where((F.size("spans") > 0) & F.arrays_overlap("rules", current))
-             .groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("spans")))
-    kinds = [r.kind for r in rules]
+             .groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans")))
+    spans = F.transform(F.filter("spans", lambda s: s["rule"].isin(keys)), lambda s: F.struct(
+        s["start"].alias("start"), (F.array_position(current, s["rule"]) - 1).cast("int").alias("rank"), s["end"].alias("end"),
+        F.substring_index(s["rule"], "@", 1).alias("kind")))
     return (addressed.select("path", "blob").join(found, "blob", "left")
-            .select(F.col("path").alias(path),
-                    F.array_sort(F.filter(F.coalesce("spans", F.array().cast(spans_type())),
-                                          lambda s: s["kind"].isin(kinds))).alias("spans")))
+            .select(F.col("path").alias(path), F.array_sort(F.coalesce(spans, F.array().cast(SPANS))).alias("spans")))
 
 
 def count_of(spans: str, kind: str) -> Column:

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from clickweave.llm import packing
 
-RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def plain_first_fit(lengths, capacity):
@@ -55,17 +55,17 @@ def check(rows, texts, capacity):
 
 def test_odd_texts_are_packed_whole(spark):
     texts = {1: None, 2: "", 3: " two  spaces \n\n and <|endoftext|> inside", 4: "wörd 😀 " * 4000, 5: "x" * 20_000, 6: "a",
-             None: "no id"}
+             None: "no id", 7: "a" + " " * 1_000_000 + "b", 8: "\n" * 1_000_000, 9: " \t\n" * 300 + "<|endoftext|>c"}
     docs = spark.createDataFrame([(k, v, 9) for k, v in texts.items()], "doc_id long, text string, length int")
-    check(packing.pack(docs, RANKS, capacity=64, group_tokens=500).collect(), texts, 64)
-    assert packing.pack(docs.limit(0), RANKS).count() == 0
+    check(packing.pack(docs, TOKENIZER, capacity=64, group_tokens=500).collect(), texts, 64)
+    assert packing.pack(docs.limit(0), TOKENIZER).count() == 0
 
 
 def test_documents_are_packed_with_little_padding(spark):
     from clickweave.llm import jobs
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
-    rows = packing.pack(spark.read.parquet(f"{folder}/documents.parquet"), RANKS).collect()
+    rows = packing.pack(spark.read.parquet(f"{folder}/documents.parquet"), TOKENIZER).collect()
     sequences = check(rows, texts, 1024)
     assert sum(r.length for r in rows) / (1024 * len(sequences)) > 0.97
     crc = {(r.doc_id, r.start): r.ids_crc32 for r in jobs.packed_sequences(spark, folder).collect()}

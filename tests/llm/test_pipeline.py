@@ -45,7 +45,7 @@ def test_stages_keep_columns_and_handle_odd_rows(spark):
 def test_the_whole_pipeline_packs_clean_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     rows = corpus_pipeline.run(spark, folder).collect()
-    encoding: tiktoken.Encoding = packing.load_tokenizer(tokenizer_file())
+    encoding: tiktoken.Encoding = packing.load_tokenizer(tokenizer_file()).fast
     texts = {}
     for r in sorted(rows, key=lambda r: r.start):
         texts.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
