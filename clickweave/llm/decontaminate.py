@@ -24,6 +24,8 @@ from clickweave.session import materialize
 
 WINDOW_WORDS = 5
 MIN_COVER = 0.8
+#: Shorter items are words that any text may hold.
+MIN_ITEM_WORDS = 2
 #: Words of a window that are no placeholders; others say too little.
 MIN_LITERALS = 3
 _NUMBER, _UNIT, _NAME = 1, 2, 3
@@ -32,6 +34,10 @@ _UNITS = {
     "g", "kg", "mg", "ounce", "ounces", "pound", "pounds", "ton", "tons", "ml", "liter", "liters", "litre", "litres",
     "gallon", "gallons", "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks",
     "month", "months", "year", "years", "mph", "kph", "km/h", "cent", "cents", "dollar", "dollars", "euro", "euros"}
+_NUMBER_WORDS = {
+    "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve", "thirteen", "fourteen",
+    "fifteen", "sixteen", "seventeen", "eighteen", "nineteen", "twenty", "thirty", "forty", "fifty", "sixty", "seventy",
+    "eighty", "ninety", "hundred", "thousand", "million", "dozen"}
 _NUMERIC = re.compile(r"\d[\d.,:/]*(?:%|st|nd|rd|th)?")
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _CACHED_WORDS = 400_000
@@ -49,7 +55,7 @@ class WordCodes(dict):
             code = 0
         else:
             code = xxhash.xxh64_intdigest(word.casefold()) & ~3 | 4
-            if _NUMERIC.fullmatch(word):
+            if _NUMERIC.fullmatch(word) or word.lower() in _NUMBER_WORDS:
                 code |= _NUMBER
             elif word.lower() in _UNITS:
                 code |= _UNIT
@@ -155,7 +161,7 @@ def _short_lengths(benchmark: DataFrame) -> list[int]:
     def words(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sum(1 for w in (t or "").split() if bare(w)))
 
-    rows = benchmark.select(words("text").alias("n")).where(F.col("n").between(1, WINDOW_WORDS - 1)).distinct().collect()
+    rows = benchmark.select(words("text").alias("n")).where(F.col("n").between(MIN_ITEM_WORDS, WINDOW_WORDS - 1)).distinct().collect()
     return sorted(r.n for r in rows)
 
 
@@ -165,8 +171,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, min_cover: fl
     ``cover`` is the share of the item's words that the document repeats, literally
     or as a template; or, if that is more, the share repeated as a template among the
     words in windows with at least three that are neither number, unit nor name.
-    Rows below ``min_cover`` are left out. An item of fewer than five words is found
-    where all of them stand in a row. ``text_key`` hashes the text, so rows without an
+    Rows below ``min_cover`` are left out. An item of two to four words is found
+    where all of them stand in a row, and one of a single word nowhere. ``text_key`` hashes the text, so rows without an
     id, or with a shared one, are told apart. Null texts hold nothing and are not held.
     Rows of the benchmark that share an id count as one item; a row without an id
     is named by its text's hash.
@@ -175,7 +181,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, min_cover: fl
     forms = F.array("text", F.upper("text"), F.lower("text"))
     items = benchmark.select(F.coalesce(F.col("item_id").cast("long"), F.xxhash64("text")).alias("item_id"),
                              F.posexplode(forms).alias("form", "text")).withColumn("form", F.col("form").cast("long"))
-    known_windows = materialize(_windows(items, ["item_id", "form"], "text", None, list(range(1, WINDOW_WORDS)))
+    known_windows = materialize(_windows(items, ["item_id", "form"], "text", None, list(range(MIN_ITEM_WORDS, WINDOW_WORDS)))
                                 .where("form = 0 OR NOT literal"), "benchmark-windows")
     as_template = F.when(~F.col("literal"), F.col("position"))
     sizes = known_windows.groupBy("item_id").agg(_covered(F.collect_set("position")).alias("words"),

@@ -41,6 +41,14 @@ def test_copies_full_of_names_and_short_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(k + n, k) for n in (0, 10, 20) for k in items]
 
 
+def test_number_words_are_numbers_and_single_words_say_nothing(spark):
+    item = "Mary puts five apples and twelve pears into a basket, then takes out three of them; how many are left?"
+    docs = {1: PAD + item.replace("five", "six").replace("twelve", "20").replace("Mary", "Anna"), 2: PAD + "Paris " + PAD, 3: "Paris"}
+    got = decontaminate.find_contamination(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+                                           spark.createDataFrame([(1, item), (2, "Paris")], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in got.collect()] == [(1, 1)]
+
+
 def test_sample_documents_match_a_plain_search(spark):
     from clickweave.llm import jobs
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
