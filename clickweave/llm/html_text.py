@@ -17,9 +17,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SKIPPED = {"script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select", "textarea",
-            "iframe", "object", "svg", "math", "foreignobject", "canvas", "dialog", "head", "title", "menu"}
+            "iframe", "object", "svg", "foreignobject", "canvas", "dialog", "head", "title", "menu"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Skipped elements in whose content the browser builds no paragraphs of the page around them.
+#: Skipped elements that stand in a line of text and don't end it.
+_IN_LINE = {"script", "style", "noscript", "template", "button", "select", "textarea", "iframe", "object", "svg", "canvas"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Names for which a part of a line is left out; others may stand for what the text is about.
+_ADVERT_NAMES = {"ad", "ads", "advert", "advertisement", "promo", "share", "sponsor", "sponsored"}
+_TITLE = re.compile(r"(<title\b[^>]*>).*?(</title)", re.IGNORECASE | re.DOTALL)
+#: Drawings and formulas: in their content the browser builds no paragraphs of the page around them.
 _FOREIGN = {"svg", "math"}
 _IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
 _BLOCKS = {"address", "article", "blockquote", "body", "dd", "details", "div", "dl", "dt", "figcaption", "figure",
@@ -53,7 +59,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.skipped = ["html"], [0], [False]
-        self.named = [False]  # has a class or id of menus, adverts and the like
+        self.named = [0]  # has a class or id of menus, adverts and the like: 2 by all its words, 1 by some
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self._open = [0]
         self._open_tags = Counter(["html"])
@@ -61,6 +67,7 @@ class Page(HTMLParser):
         self._text: list[str] = []
         self._linked = 0
         # A comment without an end reaches to the end of the page.
+        html = _TITLE.sub(r"\1\2", html, count=1)  # a title is plain text, whatever it looks like
         self.feed(html + "-->" if html.rfind("<!--") > html.rfind("-->") else html)
         self.close()
         self._end_block()
@@ -68,11 +75,14 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append((self._open[-1], text, self._linked))
+            # Text before a skipped element belongs to what is around that.
+            self.blocks.append((next(e for e in reversed(self._open) if not self.skipped[e]), text, self._linked))
         self._text, self._linked = [], 0
 
     def _close(self, depth: int) -> None:
-        self._end_block()
+        element = self._open[depth]
+        if not self.skipped[element] or not (self.tags[element] in _IN_LINE or self.skipped[self.parents[element]]):
+            self._end_block()
         self._open_tags.subtract(self.tags[e] for e in self._open[depth:])
         del self._open[depth:]
 
@@ -97,8 +107,9 @@ class Page(HTMLParser):
             return not any(self.tags[e] in _WHOLE for e in self._open)
         return "hidden" in named or named.get("role", "") in _SKIPPED_ROLES
 
-    def _start(self, tag: str, skipped: bool, named: bool) -> None:
-        self._end_block()
+    def _start(self, tag: str, skipped: bool, named: int) -> None:
+        if not self.skipped[self._open[-1]] and not (skipped and tag in _IN_LINE):
+            self._end_block()
         self.tags.append(tag)
         self.parents.append(self._open[-1])
         self.skipped.append(skipped or self.skipped[self._open[-1]])
@@ -106,6 +117,13 @@ class Page(HTMLParser):
         self._open.append(len(self.tags) - 1)
         self._open_tags[tag] += 1
 
+    def _name_of(self, tag: str, values: dict[str, str]) -> int:
+        words = [_NAME.findall(w) for w in f"{values.get('class', '')} {values.get('id', '')}".split()]
+        if tag not in _ENDS_PARAGRAPH:
+            return 2 if any(len(w) == 1 and w[0] in _ADVERT_NAMES for w in words) else 0
+        sure = any(w and _SKIPPED_NAMES.issuperset(w) for w in words)
+        return 2 if sure else int(any(not _SKIPPED_NAMES.isdisjoint(w) for w in words))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _IN_HEAD and self.tags[self._open[-1]] == "head":
             self._close(len(self._open) - 1)
@@ -121,8 +139,7 @@ class Page(HTMLParser):
                 self._close_within(group, {"ul", "ol", "dl", "table", "article", "main", "menu", "select"})
         values = {k: (v or "").lower() for k, v in attrs}
         skipped = self._is_skipped(tag, values)
-        named = (tag not in ("html", "body", "main")
-                 and not _SKIPPED_NAMES.isdisjoint(_NAME.findall(f"{values.get('class', '')} {values.get('id', '')}")))
+        named = 0 if tag in ("html", "body", "main", *_HEADINGS) else self._name_of(tag, values)
         if tag in _BLOCKS:
             self._links = 0
         if tag in _BLOCKS or skipped or named or (tag not in ("a", "html") and self._open_tags[tag]):
@@ -157,8 +174,17 @@ def _without_named(page: Page) -> list[tuple[int, str, int]]:
 
     A layout's wrapper can have such a name as well ("has-sidebar"). It stays if it holds
     the page's only main element, or if hardly any running text is outside such elements.
+    Inside an article, an element of which the name only partly says so ("share-price") stays
+    unless it is mostly links.
     """
     tags, parents = page.tags, page.parents
+    if 1 in page.named:
+        length, in_links = _sizes(page, page.blocks)
+        within = [False] * len(tags)
+        for e in range(1, len(tags)):
+            within[e] = within[parents[e]] or tags[parents[e]] == "article"
+            if page.named[e] == 1 and within[e] and 2 * in_links[e] < length[e]:
+                page.named[e] = 0
     # Nearest element with such a name that can be left out, nearest one with such a name, nearest article or main.
     owner, inner, whole = [0] * len(tags), [0] * len(tags), [0] * len(tags)
     for e in range(1, len(tags)):  # parents come before their children
@@ -191,6 +217,18 @@ def _without_named(page: Page) -> list[tuple[int, str, int]]:
     return [b for b in page.blocks if not hidden[b[0]]]
 
 
+def _sizes(page: Page, blocks: list[tuple[int, str, int]]) -> tuple[list[int], list[int]]:
+    """Characters of text, and of text in links, that each element holds."""
+    length, in_links = [0] * len(page.tags), [0] * len(page.tags)
+    for element, text, linked in blocks:
+        length[element] += len(text)
+        in_links[element] += linked
+    for e in range(len(page.tags) - 1, 0, -1):
+        length[page.parents[e]] += length[e]
+        in_links[page.parents[e]] += in_links[e]
+    return length, in_links
+
+
 def _points(text: str, linked: int) -> float:
     density = min(1.0, linked / len(text))
     return (1 + len(_COMMAS.findall(text)) + min(3.0, len(text) / 100)) * (1 - density)
@@ -222,13 +260,7 @@ def main_text(html: str) -> str:
         e = parents[e]
     # What lies beside it is text as well, also a heading or a short section, unless it is mostly links.
     beside = parents[inside] if inside and tags[inside] not in _WHOLE else None
-    length, in_links = [0] * len(tags), [0] * len(tags)
-    for element, text, linked in blocks:
-        length[element] += len(text)
-        in_links[element] += linked
-    for e in range(len(tags) - 1, 0, -1):
-        length[parents[e]] += length[e]
-        in_links[parents[e]] += in_links[e]
+    length, in_links = _sizes(page, blocks)
     keep = [inside == 0] * len(tags)
     for e in range(1, len(tags)):  # parents come before their children
         keep[e] = keep[parents[e]] or e == inside or (parents[e] == beside and 2 * in_links[e] < length[e])

@@ -53,6 +53,20 @@ def test_short_headings_and_sections_beside_the_best_container_are_kept():
     assert main_text(page).split("\n") == ["Title", LONG.strip(), LONG.strip(), "The end."]
 
 
+def test_articles_about_menus_and_the_like_stay_whole():
+    for inside, expected in (
+            ('<h2 id="cookies">Baking cookies</h2>', "Baking cookies"),
+            ('<section id="related-work"><p>Others did this.</p></section>', "Others did this."),
+            ('<div class="share-price">12 euros</div>', "12 euros"),
+            ('<p>The <span class="menu">File</span> entry</p>', "The File entry"),
+            ("<p>Energy is <math><mi>E</mi><mo>=</mo><mi>m</mi></math> as known.</p>", "Energy is E=m as known."),
+            ("<p>Run <script>1</script>now</p>", "Run now"), ("<p>Run <svg><g><text>x</text></g></svg>now</p>", "Run now"),
+            ("<p>Run <button><b>x</b></button>now", "Run now"), ("<p>Run <button><div>x</div></button>now</p>", "Run now"),
+            ('<div class="related-posts"><a href=x>Other</a></div><p>End</p>', "End")):
+        page = f"<title>Using the <script> tag</title><body><article><p>{LONG}</p>{inside}</article>"
+        assert main_text(page) == f"{LONG.strip()}\n{expected}", inside
+
+
 def test_odd_pages():
     assert main_text("") == main_text("<p></p>") == main_text("<!-- no text") == main_text("<nav>menu") == ""
     assert main_text("plain text &eacute;") == "plain text é"
@@ -70,6 +84,15 @@ def test_sample_pages_give_exactly_their_article(spark):
         assert r.text == "\n".join(b for b in blocks if b)
 
 
+def test_every_page_gets_its_text(spark):
+    from clickweave.llm import jobs
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    pages = {r.page_id: r for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
+    rows = jobs.page_texts(spark, folder).collect()
+    assert len(rows) == len(pages)
+    assert all((r.url, r.text, r.n_chars) == (pages[r.page_id].url, main_text(pages[r.page_id].html or ""), len(r.text)) for r in rows)
+
+
 def test_null_pages_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>x")], "page_id int, html string")
     assert [r[0] for r in pages.select(extracted(pages.html)).collect()] == ["", "x"]
