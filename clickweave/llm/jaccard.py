@@ -31,8 +31,10 @@ SHINGLE_WORDS = 5
 #: Least similarity, in hundredths.
 PERCENT = 80
 _CACHED_WORDS = 400_000
-#: Pairs to compare per row of the candidate table before groups are thinned out.
+#: Pairs that the candidates' join may look at per row. Groups that give more are thinned out first;
+#: then few pairs get through the join, and it may look at more.
 _PAIRS_PER_ROW = 4
+_THINNED_PAIRS_PER_ROW = 200
 #: Partners of one set that a task compares it with.
 _PARTNERS = 1_000
 
@@ -142,7 +144,7 @@ def _arrow(names: Iterable[str], *columns: np.ndarray) -> pa.RecordBatch:
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Each set under those of its rarest tokens of which it has to share one with any similar set: ``token``,
-    ``id``, ``n``, and ``own``, the part of its tokens that no other set has."""
+    ``id``, ``n``, ``own`` (the part of its tokens that no other set has) and ``left`` (its tokens from this one on)."""
     tokens = sets.select("id", F.explode("tokens").alias("token"))
     often = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
     # Tokens of one set alone come first in the order and bring nothing together.
@@ -150,8 +152,8 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     alone = F.col("n") - F.size("shared")
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     return (sets.select("id", "n").join(shared, "id").where(first > alone)
-            .select("id", "n", (alone / F.col("n")).alias("own"), F.explode(F.slice("shared", F.lit(1), (first - alone).cast("int"))).alias("s"))
-            .select("s.token", "id", "n", "own"))
+            .select("id", "n", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), (first - alone).cast("int"))).alias("at", "s"))
+            .select("s.token", "id", "n", (F.col("alone") / F.col("n")).alias("own"), (F.col("n") - F.col("alone") - F.col("at")).alias("left")))
 
 
 def similar(one: np.ndarray, other: np.ndarray, percent: int = PERCENT) -> bool:
@@ -195,7 +197,7 @@ def _connected(sets: DataFrame, percent: int) -> DataFrame:
     spark = sets.sparkSession
     waiting = materialize(_candidates(sets, percent), "candidates")
     links, known = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "id long, component long")
-    rows, leaders = waiting.count(), 1
+    rows, leaders, n_links = waiting.count(), 1, 0
     while True:
         waiting = waiting.join(known, "id", "left").withColumn("of", F.coalesce("component", "id")).drop("component")
         members = waiting.groupBy("token", "of").agg(F.count("*").alias("m")).groupBy("token").agg(
@@ -206,23 +208,27 @@ def _connected(sets: DataFrame, percent: int) -> DataFrame:
         if not pairs:
             return known
         waiting = materialize(waiting.join(split.select("token"), "token"), "candidates")
-        last = pairs <= _PAIRS_PER_ROW * rows
+        last = pairs <= rows * (_PAIRS_PER_ROW if leaders == 1 else _THINNED_PAIRS_PER_ROW)
         if last:
             first = waiting
         else:  # those with the fewest words of their own: most of a group resembles them
             part = F.expr(f"pmod(xxhash64(id), {leaders})").alias("part")
-            first = waiting.groupBy("token", part).agg(F.min(F.struct("own", "id", "n", "of")).alias("f")).select("token", "f.*")
-        one = first.select("token", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("of").alias("of_a"))
-        fits = F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * percent
+            first = waiting.groupBy("token", part).agg(F.min(F.struct("own", "id", "n", "of", "left")).alias("f")).select("token", "f.*")
+        one = first.select("token", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("of").alias("of_a"), F.col("left").alias("left_a"))
+        # Under the first token that two sets share, they have no more in common than either has left.
+        fits = ((F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * percent)
+                & (F.least("left", "left_a") * (100 + percent) >= (F.col("n") + F.col("n_a")) * percent))
         ordered = F.col("a") < F.col("id") if last else F.lit(True)
         met = (waiting.join(one, "token").where((F.col("of") != F.col("of_a")) & fits & ordered)
                .select("a", F.col("id").alias("b")).distinct())
         links = materialize(links.unionByName(_links(materialize(met, "pairs"), sets, percent)), "links")
-        known = materialize(connected_components(links).withColumnRenamed("node", "id"), "connected")
+        before, n_links = n_links, links.count()
+        if n_links > before:
+            known = materialize(connected_components(links).withColumnRenamed("node", "id"), "connected")
         if last:
             return known
-        waiting = waiting.join(first.select("token", "id"), ["token", "id"], "left_anti").select("token", "id", "n", "own")
-        leaders *= 4
+        waiting = waiting.join(first.select("token", "id"), ["token", "id"], "left_anti").select("token", "id", "n", "own", "left")
+        leaders *= 16
 
 
 def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT,

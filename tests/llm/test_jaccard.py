@@ -68,8 +68,9 @@ def test_groups_equal_comparing_all(spark, monkeypatch):
                                  "doc_id long, text string, n int, digest binary")
     expected = plain_groups(texts)
     assert len({c for _, c in expected}) < len(expected) - 100
-    for pairs_per_row in (4, 0.5):  # at once, and in rounds
+    for pairs_per_row in (200, 0.5):  # at once, and in rounds
         monkeypatch.setattr(jaccard, "_PAIRS_PER_ROW", pairs_per_row)
+        monkeypatch.setattr(jaccard, "_THINNED_PAIRS_PER_ROW", pairs_per_row)
         got = jaccard.near_copies(docs).collect()
         assert len(got) == len(texts) + 3
         assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == (
