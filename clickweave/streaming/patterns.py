@@ -6,12 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickweave.operators.patterns import bounded_broadcast, in_force, rule_validity, with_previous
 from clickweave.streaming.sinks import write_batch
 from clickweave.streaming.timers import BatchState
 
-_LAST = "user_id BIGINT, s BIGINT, a STRING"
+_LAST = StructType().add("user_id", "long").add("s", "long").add("a", "string")
 
 
 def pattern_handler(state_root: str, match: Callable[[DataFrame], DataFrame], out: str) -> Callable[[DataFrame, int], None]:
@@ -27,16 +28,15 @@ def pattern_handler(state_root: str, match: Callable[[DataFrame], DataFrame], ou
     state = BatchState(state_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        last = state.read(batch.sparkSession, "last", batch_id, _LAST).persist()
+        last = state.latest(batch.sparkSession, "last", batch_id, _LAST, ["user_id"]).persist()
         fresh = (batch.select("seq", "user_id", "behavior", "ts").distinct().join(last, "user_id", "left")
                  .where(F.col("s").isNull() | (F.col("seq") > F.col("s"))).persist())
         pairs = (with_previous(fresh)
                  .withColumn("prev_action", F.when(F.col("prev_seq").isNull(), F.col("a")).otherwise(F.col("prev_action")))
                  .withColumn("prev_seq", F.coalesce("prev_seq", "s")).where(F.col("prev_seq").isNotNull()))
         write_batch(match(pairs), out, batch_id)
-        newest = fresh.select("user_id", F.col("seq").alias("s"), F.col("behavior").alias("a")).unionByName(last)
-        state.write(newest.groupBy("user_id").agg(F.max(F.struct("s", "a")).alias("l")).select("user_id", "l.s", "l.a"),
-                    "last", batch_id)
+        newest = fresh.groupBy("user_id").agg(F.max(F.struct(F.col("seq").alias("s"), F.col("behavior").alias("a"))).alias("l"))
+        state.change(newest.select("user_id", "l.s", "l.a"), last, "last", batch_id, ["user_id"])
         fresh.unpersist()
         last.unpersist()
 

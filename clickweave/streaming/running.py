@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from clickweave.plans.ordered import Agg, bucket_width, floor_bucket, running
 from clickweave.streaming.sinks import write_batch
@@ -37,24 +37,21 @@ def running_handler(state_root: str, out: str, aggs: dict[str, tuple[Agg, list[s
         spark = batch.sparkSession
         width = bucket_width(batch, order)
         rows = batch.withColumn(_ALL, F.lit(0).cast("bigint"))
-        schemas = {}
+        schemas, before = {}, {}
         for name, (agg, keys) in aggs.items():
             rows = running(rows, [order], {name: agg}, [floor_bucket(order, width)], keys)
             join_keys = keys or [_ALL]
             schemas[name] = StructType([rows.schema[k] if k != _ALL else StructField(_ALL, LongType())
                                         for k in join_keys] + [StructField("_v", rows.schema[name].dataType)])
-            prev = st.read(spark, f"carry_{name}", batch_id, schemas[name])
+            prev = before[name] = st.latest(spark, f"carry_{name}", batch_id, schemas[name], join_keys)
             rows = (rows.join(F.broadcast(prev) if not keys else prev, join_keys, "left")
                     .withColumn(name, agg.combine(F.col("_v"), F.col(name))).drop("_v"))
         rows = rows.drop(_ALL).persist()
         write_batch(rows, out, batch_id)
         for name, (agg, keys) in aggs.items():
             join_keys = keys or [_ALL]
-            prev = st.read(spark, f"carry_{name}", batch_id, schemas[name]).withColumn("_p", F.lit(0))
-            last = (rows.withColumn(_ALL, F.lit(0).cast("bigint")).groupBy(*join_keys)
-                    .agg(F.max_by(name, order).alias("_v")).withColumn("_p", F.lit(1)))
-            newest = prev.unionByName(last).groupBy(*join_keys).agg(F.max_by("_v", "_p").alias("_v"))
-            st.write(newest, f"carry_{name}", batch_id)
+            last = rows.withColumn(_ALL, F.lit(0).cast("bigint")).groupBy(*join_keys).agg(F.max_by(name, order).alias("_v"))
+            st.change(last, before[name], f"carry_{name}", batch_id, join_keys)
         st.write_max(spark, None, batch_id)  # marks the batch's state as complete
         rows.unpersist()
 
@@ -79,11 +76,11 @@ def last_n_handler(state_root: str, out: str, n_last: int, every: int, key: str
         spark = batch.sparkSession
         rows = batch.where(F.col(key).isNotNull()).select(order, key, value)
         key_type = rows.schema[key].dataType
-        tail_schema = StructType([StructField(order, rows.schema[order].dataType), StructField(key, key_type),
-                                  StructField(value, rows.schema[value].dataType), StructField("_r", LongType())])
-        totals = st.read(spark, "totals", batch_id, StructType([StructField(key, key_type),
-                                                                  StructField("_before", LongType())]))
-        tail = st.read(spark, "tail", batch_id, tail_schema)
+        recent = ArrayType(StructType([rows.schema[order], rows.schema[value], StructField("_r", LongType())]))
+        schema = StructType([rows.schema[key], StructField("_before", LongType()), StructField("_recent", recent)])
+        before = st.latest(spark, "last", batch_id, schema, [key])
+        known = before.join(rows.select(key).distinct(), key, "left_semi").persist()
+        totals, tail = known.select(key, "_before"), known.select(key, F.inline("_recent"))
         width = bucket_width(rows, order)
         ranked = (running(rows, [order], {"_r": Agg("count", F.lit(1))}, [floor_bucket(order, width)], [key])
                   .join(totals, key, "left")
@@ -99,9 +96,10 @@ def last_n_handler(state_root: str, out: str, n_last: int, every: int, key: str
         write_batch(g.where(F.col("_top") == F.col("_m")).drop("_top", "_m"), out, batch_id)
         new_totals = every_row.groupBy(key).agg(F.max("_r").alias("_last"))
         keep = every_row.join(new_totals, key).where(F.col("_r") > F.col("_last") - F.lit(n_last - 1))
-        st.write(keep.select(order, key, value, "_r"), "tail", batch_id)
-        st.write(new_totals.select(key, F.col("_last").alias("_before")), "totals", batch_id)
+        st.change(keep.groupBy(key).agg(F.max("_last").alias("_before"), F.collect_list(F.struct(order, value, "_r")).alias("_recent")),
+                  before, "last", batch_id, [key])
         st.write_max(spark, None, batch_id)  # marks the batch's state as complete
         every_row.unpersist()
+        known.unpersist()
 
     return handle

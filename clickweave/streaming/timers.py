@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clickweave.operators.timers import constant_spans, firing_row
 from clickweave.operators.windows import with_tumbling
@@ -27,6 +28,10 @@ from clickweave.session import materialize
 from clickweave.streaming.sinks import batch_folder, path_exists, remove_folder, write_batch
 
 
+#: Batches after which a state that is stored by its changes is written as a whole.
+SNAPSHOT_EVERY = 50
+
+
 class BatchState:
     """State tables per micro-batch: ``<root>/<part>/batch_id=N``.
 
@@ -37,6 +42,7 @@ class BatchState:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self._written: dict[str, int] = {}
+        self._changed: dict[str, tuple[str, int]] = {}
 
     def read(self, spark: SparkSession, part: str, batch_id: int, schema: str) -> DataFrame:
         if batch_id == 0:
@@ -46,6 +52,36 @@ class BatchState:
             raise RuntimeError(f"missing state of batch {batch_id - 1}: {path}")
         return spark.read.schema(schema).parquet(path)
 
+    def latest(self, spark: SparkSession, part: str, batch_id: int, schema: StructType, keys: list[str]) -> DataFrame:
+        """The rows that :meth:`change` has left before ``batch_id``: the newest of each key."""
+        if batch_id == 0:
+            return spark.createDataFrame([], schema)
+        root, first = f"{self.root}/{part}", (batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        paths = [batch_folder(root, b) for b in range(first, batch_id)]
+        if lost := [p for p in paths if not path_exists(spark, p)]:
+            raise RuntimeError(f"missing state: {lost[0]}")
+        rows = spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])).option("basePath", root).parquet(*paths)
+        if len(paths) == 1:
+            return rows.drop("batch_id")
+        values = [c for c in schema.names if c not in keys]
+        return (rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_newest"))
+                .select(*[F.col(c) if c in keys else F.col("_newest")[c].alias(c) for c in schema.names]))
+
+    def change(self, changed: DataFrame, before: DataFrame, part: str, batch_id: int, keys: list[str]) -> None:
+        """Store one row for each key that this batch has changed; ``before`` is what :meth:`latest` gave.
+
+        What a batch writes follows its own keys, not all there have ever been. Every
+        ``SNAPSHOT_EVERY`` batches all rows are written together, and older versions go."""
+        if batch_id % SNAPSHOT_EVERY == 0:
+            changed = changed.unionByName(before.join(changed.select(*keys), keys, "left_anti"))
+        root = f"{self.root}/{part}"
+        write_batch(changed, root, batch_id)
+        self._changed[batch_folder(root, batch_id)] = (part, batch_id)
+        needed = (batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY  # also for a replay of this batch
+        for path in [p for p, (of, written) in self._changed.items() if of == part and written < needed]:
+            remove_folder(changed.sparkSession, path)
+            del self._changed[path]
+
     def prior_max(self, spark: SparkSession, batch_id: int):
         rows = self.read(spark, "max", batch_id, "max_ts BIGINT").collect()
         return rows[0]["max_ts"] if rows else None

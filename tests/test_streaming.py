@@ -241,3 +241,26 @@ def test_lost_state_is_an_error_and_old_state_goes(spark):
     assert state.read(spark, "rows", 4, "id BIGINT").count() == 3
     with pytest.raises(RuntimeError):
         state.read(spark, "rows", 9, "id BIGINT")
+
+
+def test_state_is_stored_by_its_changes(spark, monkeypatch):
+    import os
+
+    from pyspark.sql.types import StructType
+
+    from clickweave.streaming import timers
+
+    monkeypatch.setattr(timers, "SNAPSHOT_EVERY", 3)
+    base, schema = tempfile.mkdtemp(prefix="changes-"), StructType.fromDDL("k BIGINT, v BIGINT")
+    expected = {}
+    for batch_id in range(8):
+        changed = {k: batch_id for k in ([*range(100)] if batch_id == 0 else [batch_id, 100 + batch_id])}
+        for _ in range(2):  # every batch is replayed once, by a new process
+            state = timers.BatchState(base) if batch_id == 4 else (state if batch_id else timers.BatchState(base))
+            before = state.latest(spark, "s", batch_id, schema, ["k"])
+            assert {r.k: r.v for r in before.collect()} == expected
+            state.change(spark.createDataFrame(list(changed.items()), schema), before, "s", batch_id, ["k"])
+        expected |= changed
+        written = spark.read.parquet(f"{base}/s/batch_id={batch_id}").count()
+        assert written == (len(expected) if batch_id % 3 == 0 else 2)
+    assert "batch_id=7" in os.listdir(f"{base}/s") and "batch_id=4" not in os.listdir(f"{base}/s")
