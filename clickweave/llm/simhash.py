@@ -1,17 +1,17 @@
 """Near-duplicate documents by SimHash fingerprints and a Gray-order index.
 
-Fingerprints a few bits apart agree on some of their blocks, so each distinct
-fingerprint is sent once for every choice of agreeing blocks, and close pairs
-meet. There, fingerprints are sorted by Gray rank, which puts similar ones next to
-each other, and indexed as a tree: a node keeps the bits that all its members
-share and its parent doesn't. A search adds up differences on the way down and
-drops a node, with all its members, once they exceed the limit.
+Fingerprints are sorted by Gray rank, which puts similar ones next to each other,
+and cut into ranges whose members share their leading bits. A range is indexed as a
+tree: a node keeps the bits that all its members share and its parent doesn't. A
+search adds up differences on the way down and drops a node, with all its members,
+once they exceed the limit. Fingerprints a few bits apart may differ in the leading
+bits, so the sort is repeated with other bits turned to the front: of three parts of
+a fingerprint, two differing bits leave one untouched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 _SEED = 42
 _FANOUT = 16
+#: Fingerprints that a range of the index is meant to hold.
+RANGE_CODES = 1024
 _UPPER_TO_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 _SPACES = {c: " " for c in range(9, 14)}
 _CHUNK = 200_000
@@ -108,8 +110,7 @@ class GrayTree:
 
 
 def _spanning_links(codes: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that connect what close pairs connect: fewer than there are distinct codes."""
-    codes = codes[np.argsort(gray_rank(codes))]
+    """Links that connect what close pairs connect: fewer than there are ``codes``, which come in Gray order."""
     values, links = codes.tolist(), []
     root = list(range(len(values)))
 
@@ -126,9 +127,6 @@ def _spanning_links(codes: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
                 root[max(a, b)] = min(a, b)
                 links.append((values[i], values[j]))
 
-    if len(values) <= _FANOUT:  # a single leaf
-        link((i, j) for i, j in combinations(range(len(values)), 2) if (values[i] ^ values[j]).bit_count() <= max_bits)
-        return links
     tree = GrayTree(codes)
     for first in range(0, len(values), 256):
         query, member = tree.near(first, min(len(values), first + 256), max_bits)
@@ -136,15 +134,16 @@ def _spanning_links(codes: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def _block_masks(max_bits: int) -> list[int]:
-    """Masks of the block choices: of ``max_bits + 2`` blocks, two at least agree."""
-    edges = [round(64 * i / (max_bits + 2)) for i in range(max_bits + 3)]
-    blocks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:], strict=False)]
-    return [a | b for a, b in combinations(blocks, 2)]
+def _turned_rank(code: Column, bits: int) -> Column:
+    """The Gray rank of a fingerprint whose first ``bits`` bits were moved to its end."""
+    rank = F.shiftleft(code, bits).bitwiseOR(F.shiftrightunsigned(code, 64 - bits)) if bits else code
+    for shift in (1, 2, 4, 8, 16, 32):
+        rank = rank.bitwiseXOR(F.shiftrightunsigned(rank, shift))
+    return rank
 
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The fingerprints of each run of rows that share ``choice`` and ``shared``; rows come sorted by both."""
+    """The fingerprints of each run of rows that share ``turn`` and ``range``; rows come sorted by both."""
     rest = np.empty((3, 0), np.int64)
     for batch in batches:
         rows = np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
@@ -155,16 +154,21 @@ def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield rest[2].view(np.uint64)
 
 
-def close_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def close_links(codes: DataFrame, max_bits: int = MAX_BITS, range_codes: int = RANGE_CODES) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints ``max_bits`` or fewer bits apart.
 
-    ``codes`` has distinct values in ``fingerprint``. A dense group is linked as a
-    tree, never pair by pair.
+    ``codes`` has distinct values in ``fingerprint``. A dense range is linked as a
+    tree, never pair by pair. Ranges hold about ``range_codes`` fingerprints, until
+    the leading bits that close ones must share are used up.
     """
-    masks = F.array(*[F.lit(int(np.uint64(m).astype(np.int64))) for m in _block_masks(max_bits)])
-    dealt = (codes.select("fingerprint", F.posexplode(masks).alias("choice", "mask"))
-             .select(F.col("choice").cast("long").alias("choice"),
-                     F.col("fingerprint").bitwiseAND(F.col("mask")).alias("shared"), "fingerprint"))
+    part = 64 // (max_bits + 1)
+    leading = min(part, (codes.count() // range_codes).bit_length())
+    ranks = F.array(*[_turned_rank(F.col("fingerprint"), k * part) for k in range(max_bits + 1)])
+    dealt = (codes.select("fingerprint", F.posexplode(ranks).alias("turn", "rank"))
+             .select(F.col("turn").cast("long").alias("turn"),
+                     # In two steps, as a shift by all 64 bits would be none.
+                     F.shiftrightunsigned(F.shiftrightunsigned("rank", 1), 63 - leading).alias("range"),
+                     "rank", "fingerprint"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
@@ -172,8 +176,8 @@ def close_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 ends = np.array(links, np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
-    return (dealt.repartition("choice", "shared").sortWithinPartitions("choice", "shared")
-            .mapInArrow(run, "a long, b long"))
+    return (dealt.repartitionByRange("turn", "range").sortWithinPartitions("turn", "range", "rank")
+            .select("turn", "range", "fingerprint").mapInArrow(run, "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -199,11 +203,12 @@ def one_of_each_group(documents: DataFrame, doc_id: str = "doc_id", text: str =
     """``documents`` with one row of each group of near duplicates; columns stay.
 
     Rows are told apart by id and text, so missing and shared ids do no harm, and
-    repeated rows are reduced to one before anything moves.
+    repeated rows are reduced to one before anything moves. Different rows that share
+    a key by chance both stay, as a second hash tells them apart.
     """
-    keyed = documents.withColumn("_row", F.xxhash64(doc_id, text))
+    keyed = documents.withColumn("_row", F.xxhash64(doc_id, text)).withColumn("_twin", F.hash(doc_id, text))
     kept = near_duplicates(keyed, "_row", text).where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return keyed.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(*documents.columns)
+    return keyed.dropDuplicates(["_row", "_twin"]).join(kept, "_row", "left_semi").select(*documents.columns)
 
 
 def hex_digits(fingerprint: Column) -> Column:

@@ -71,6 +71,26 @@ def test_groups_equal_brute_force(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_ranges_of_any_size_give_the_same_groups(spark):
+    rng = random.Random(5)
+    codes = [0, (1 << 64) - 1]
+    for _ in range(400):
+        near = rng.choice(codes) if rng.random() < 0.6 else rng.getrandbits(64)
+        codes.append(near ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)))
+    codes = list(dict.fromkeys(codes))
+    signed = [c - (1 << 64) if c >> 63 else c for c in codes]
+    rows = spark.createDataFrame([(c,) for c in signed], "fingerprint long")
+    expected = plain_components(codes)
+    for size in (1, 16, 10_000):
+        links = simhash.close_links(rows, range_codes=size).collect()
+        assert all(((r.a ^ r.b) % (1 << 64)).bit_count() <= 2 for r in links)
+        label = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+        groups = {}
+        for code, own in zip(signed, expected):
+            groups.setdefault(label.get(code, code), set()).add(own)
+        assert all(len(g) == 1 for g in groups.values()) and len(groups) == len(set(expected))
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
