@@ -59,7 +59,21 @@ def windowed_pv_uv(df: DataFrame, ts_col: str, user: str, size_ms: int,
 
     First count per (window, user), then sum and count those rows per window:
     exact, and every stage aggregates partially before its shuffle.
+
+    Sliding windows start from panes as long as the slide. A user's pane counts as a
+    visitor only in windows that the user's pane before doesn't reach, so no user is
+    spread over overlapping windows: that is left to one small row per pane and first
+    such window.
     """
+    if slide_ms and slide_ms != size_ms:
+        panes = df.groupBy(user, tumbling_start(F.col(ts_col), slide_ms).alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
+        before = F.lag("_pane").over(Window.partitionBy(user).orderBy("_pane"))
+        fresh = F.greatest(before + F.lit(slide_ms), F.col("_pane") - F.lit(size_ms - slide_ms))
+        arrivals = (panes.select("_pane", "_n", fresh.alias("_fresh")).groupBy("_pane", "_fresh")
+                    .agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_users")))
+        return (with_sliding(arrivals, "_pane", size_ms, slide_ms).groupBy("window_start", "window_end")
+                .agg(F.sum("_n").alias("pv"), F.sum(F.when(F.col("window_start") >= F.col("_fresh"), F.col("_users"))).alias("uv"))
+                .withColumn("pv_per_uv", F.col("pv").cast("double") / F.col("uv")))
     per_user = windowed_counts(df, ts_col, user, size_ms, slide_ms)
     return (per_user.groupBy("window_start", "window_end")
             .agg(F.sum("cnt").alias("pv"), F.count(F.lit(1)).alias("uv"))

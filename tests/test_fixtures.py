@@ -76,6 +76,18 @@ def test_clicks_are_counted_before_they_are_spread_over_sliding_windows(spark):
     assert plan.index("Generate") < plan.rindex("Aggregate")  # the plan lists later steps first
 
 
+def test_sliding_visitors_equal_a_plain_count(spark):
+    clicks = [("a", t) for t in (0, 1, 1999, 2000, 9999, 10_000, 31_000)] + [("b", t) for t in (4000, 14_000, 24_001)]
+    clicks += [("c", 8000), ("c", 8000), ("", 8001)]
+    got = windows.windowed_pv_uv(spark.createDataFrame(clicks, "user string, ts_ms long"), "ts_ms", "user", 10_000, 2_000)
+    expected = []
+    for start in range(-8000, 32_000, 2000):
+        inside = [u for u, t in clicks if start <= t < start + 10_000]
+        if inside:
+            expected.append((start, start + 10_000, len(inside), len(set(inside)), len(inside) / len(set(inside))))
+    assert sorted(tuple(r) for r in got.collect()) == expected
+
+
 def test_sessions_merge_at_exactly_the_gap_and_across_buckets(spark):
     data = [(i, "u", None, t) for i, t in enumerate([0, 2000, 4001, 4001, 9000, 10500, 12000, 14000])]
     data += [(100, "v", None, 5)]
