@@ -1,6 +1,7 @@
 """Finding documents that contain benchmark questions, also with other numbers or names.
 
-Words become templates: a number, unit or name turns into a placeholder of its type.
+Words become templates: a number, unit or name turns into a placeholder of its type,
+and so does one of several words ("Anna Maria", "two hundred").
 Windows of template words are hashed and joined with those of the benchmark. Where
 windows line up, each value that the benchmark has in a slot must stand for one value
 in the document throughout; then the windows count towards the question's cover.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,8 @@ MIN_ITEM_WORDS = 2
 #: Words of a window that are no placeholders; others say too little.
 MIN_LITERALS = 3
 _NUMBER, _UNIT, _NAME = 1, 2, 3
+#: The code of a number written together with its unit.
+_GLUED = 1
 _UNITS = {
     "mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles",
     "g", "kg", "mg", "ounce", "ounces", "pound", "pounds", "ton", "tons", "ml", "liter", "liters", "litre", "litres",
@@ -39,6 +43,7 @@ _NUMBER_WORDS = {
     "fifteen", "sixteen", "seventeen", "eighteen", "nineteen", "twenty", "thirty", "forty", "fifty", "sixty", "seventy",
     "eighty", "ninety", "hundred", "thousand", "million", "dozen"}
 _NUMERIC = re.compile(r"\d[\d.,:/]*(?:%|st|nd|rd|th)?")
+_WITH_UNIT = re.compile(r"(\d[\d.,]*)([^\W\d_]+(?:/h)?)")
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _CACHED_WORDS = 400_000
 #: Bits of the filter that keeps windows foreign to the benchmark out of the join.
@@ -47,15 +52,18 @@ _FILTER_BITS = 1 << 24
 
 class WordCodes(dict):
     """Maps a word as written to a hash of it in any case, with its placeholder in the
-    lowest two bits (0 for none); to 0 if it has no letter or digit."""
+    lowest two bits (0 for none); to 0 if it has no letter or digit, and to 1 if it is a
+    number and its unit."""
 
     def __missing__(self, written: str) -> int:
         word = bare(written)
         if not word:
             code = 0
+        elif (both := _WITH_UNIT.fullmatch(word)) and both[2].lower() in _UNITS:
+            code = _GLUED
         else:
             code = xxhash.xxh64_intdigest(word.casefold()) & ~3 | 4
-            if _NUMERIC.fullmatch(word) or word.lower() in _NUMBER_WORDS:
+            if _NUMERIC.fullmatch(word) or _is_number_word(word.lower()):
                 code |= _NUMBER
             elif word.lower() in _UNITS:
                 code |= _UNIT
@@ -67,11 +75,22 @@ class WordCodes(dict):
         return code
 
 
+def _is_number_word(word: str) -> bool:
+    return word in _NUMBER_WORDS or "-" in word and set(word.split("-")) <= _NUMBER_WORDS | {"one"}
+
+
 def bare(word: str) -> str:
     """A word without the punctuation around it."""
     return word if word.isalnum() else _EDGES.sub("", word)
 
 
+def _apart(word: str) -> list[str]:
+    """A number and its unit as two words."""
+    number = _WITH_UNIT.fullmatch(bare(word))[1]
+    cut = word.index(number) + len(number)
+    return [word[:cut], word[cut:]]
+
+
 def _hashes(code: np.ndarray, length: int) -> np.ndarray:
     """The hash of every ``length`` codes in a row."""
     n = max(0, len(code) - length + 1)
@@ -81,20 +100,46 @@ def _hashes(code: np.ndarray, length: int) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
-def text_windows(text: str, codes: WordCodes) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """The text's words, their placeholders, their literal codes, and their template codes."""
+@dataclass(frozen=True)
+class Template:
+    """A text's words with their literal codes, and its tokens: a token is a word, or the
+    words of one name or number. ``first`` has the first word of every token and, at its
+    end, the number of words."""
+
+    words: list[str]
+    written: np.ndarray
+    first: np.ndarray
+    kind: np.ndarray
+    code: np.ndarray
+
+    def slots(self, start: int, end: int) -> list[str]:
+        """What the placeholders among the tokens from ``start`` up to ``end`` stand for."""
+        return [" ".join(map(bare, self.words[self.first[t]:self.first[t + 1]])).lower()
+                for t in range(start, end) if self.kind[t]]
+
+
+def template_of(text: str, codes: WordCodes) -> Template:
     words = text.split()
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+    if (code == _GLUED).any():
+        words = [part for word in words for part in (_apart(word) if codes[word] == _GLUED else [word])]
+        code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     real = np.flatnonzero(code)
     if len(real) < len(words):
         words, code = [words[i] for i in real.tolist()], code[real]
     kind = code & np.uint64(3)
-    return words, kind, code | np.uint64(3), np.where(kind > 0, kind, code)
+    starts = np.ones(len(words) + 1, bool)
+    for i in (np.flatnonzero((kind[1:] == kind[:-1]) & (kind[1:] > 0) & (kind[1:] != _UNIT)) + 1).tolist():
+        # Punctuation ends a name, and figures begin a number.
+        starts[i] = not words[i - 1][-1].isalnum() or words[i][0].isdigit()
+    first = np.flatnonzero(starts)
+    token_kind = kind[first[:-1]]
+    return Template(words, code | np.uint64(3), first, token_kind, np.where(token_kind > 0, token_kind, code[first[:-1]]))
 
 
 def _windows(rows: DataFrame, key: list[str], text: str, known: np.ndarray | None, short: list[int]) -> DataFrame:
-    """``key`` columns, ``window``, ``position``, ``literal`` and ``slots`` of every window, or of those that
-    ``known`` may hold. ``short`` has the lengths below five words to look for; without ``known``, a text of
+    """``key`` columns, ``window``, ``position`` (of its first token), ``place`` (its first and last word),
+    ``literal`` and ``slots`` of every window, or of those that ``known`` may hold. ``short`` has the lengths below five words to look for; without ``known``, a text of
     such a length is one window."""
     def found(hashes: np.ndarray) -> np.ndarray:
         if known is None:
@@ -105,33 +150,42 @@ def _windows(rows: DataFrame, key: list[str], text: str, known: np.ndarray | Non
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
-            row, window, position, literal, slots = [], [], [], [], []
+            row, window, position, start, end, literal, slots = [], [], [], [], [], [], []
             for i, value in enumerate(batch.column(len(key))):
-                words, kind, written, template = text_windows(value.as_py() or "", codes)
-                hashes = _hashes(template, WINDOW_WORDS)
-                plain = np.concatenate([[0], np.cumsum(kind == 0)])
+                text = template_of(value.as_py() or "", codes)
+                hashes = _hashes(text.code, WINDOW_WORDS)
+                plain = np.concatenate([[0], np.cumsum(text.kind == 0)])
                 enough = plain[WINDOW_WORDS:] - plain[:-WINDOW_WORDS] >= MIN_LITERALS if len(hashes) else np.zeros(0, bool)
-                lengths = [WINDOW_WORDS, *(n for n in short if known is not None or n == len(words))]
+                lengths = [WINDOW_WORDS, *(n for n in short if known is not None or n == len(text.words))]
                 for n in [0, *lengths]:  # 0 for templates
                     if n:
-                        hashes, enough = _hashes(written, n), True
+                        hashes, enough = _hashes(text.written, n), True
                     at = np.flatnonzero(found(hashes) & enough)
                     if 0 < n < WINDOW_WORDS:  # one place shows a short text as well as many
                         at = at[np.unique(hashes[at], return_index=True)[1]]
+                    if n:
+                        opens, closes = at, at + n
+                        token, after = (np.searchsorted(text.first, x, "right") for x in (opens, closes - 1))
+                        token = token - 1
+                    else:
+                        token, after = at, at + WINDOW_WORDS
+                        opens, closes = text.first[token], text.first[after]
                     row += [i] * len(at)
                     window.append(hashes[at].view(np.int64))
-                    position += at.tolist()
+                    position += token.tolist()
+                    start += opens.tolist()
+                    end += (closes - 1).tolist()
                     literal += [n > 0] * len(at)
-                    slots += [[bare(words[j]).lower() for j in range(p, min(p + WINDOW_WORDS, len(words))) if kind[j]]
-                              for p in at.tolist()]
+                    slots += map(text.slots, token.tolist(), after.tolist())
             keys = [batch.column(k).take(pa.array(row, pa.int64())) for k in range(len(key))]
+            place = pa.StructArray.from_arrays([pa.array(start, pa.int64()), pa.array(end, pa.int64())], ["first", "last"])
             yield pa.RecordBatch.from_arrays(
-                [*keys, pa.array(np.concatenate([np.empty(0, np.int64), *window])), pa.array(position, pa.int64()),
+                [*keys, pa.array(np.concatenate([np.empty(0, np.int64), *window])), pa.array(position, pa.int64()), place,
                  pa.array(literal, pa.bool_()), pa.array(slots, pa.list_(pa.string()))],
-                [*key, "window", "position", "literal", "slots"])
+                [*key, "window", "position", "place", "literal", "slots"])
 
-    return rows.select(*key, text).mapInArrow(run, ", ".join(f"{k} long" for k in key)
-                                              + ", window long, position long, literal boolean, slots array<string>")
+    return rows.select(*key, text).mapInArrow(run, ", ".join(f"{k} long" for k in key) + ", window long, position long, "
+                                              "place struct<first: long, last: long>, literal boolean, slots array<string>")
 
 
 def _filter_of(windows: DataFrame) -> np.ndarray:
@@ -144,22 +198,23 @@ def _filter_of(windows: DataFrame) -> np.ndarray:
     return known.view(np.uint8)
 
 
-def _covered(positions: Column) -> Column:
-    """The number of words inside windows that start at ``positions``."""
-    return F.size(F.array_distinct(F.flatten(F.transform(positions, lambda p: F.sequence(p, p + WINDOW_WORDS - 1)))))
+def _covered(places: Column) -> Column:
+    """The number of words inside windows at ``places``."""
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p["first"], p["last"])))))
 
 
-def _consistent(positions: Column, pairs: Column) -> Column:
-    """The set of ``positions``, or null if a value of the item stands for several in the document."""
+def _consistent(places: Column, pairs: Column) -> Column:
+    """The set of ``places``, or null if a value of the item stands for several in the document."""
     values = F.array_distinct(F.flatten(F.collect_set(pairs)))
-    return F.when(F.size(values) == F.size(F.array_distinct(F.transform(values, lambda v: v["asked"]))), F.collect_set(positions))
+    return F.when(F.size(values) == F.size(F.array_distinct(F.transform(values, lambda v: v["asked"]))), F.collect_set(places))
 
 
 def _short_lengths(benchmark: DataFrame) -> list[int]:
     """The numbers of words, below a window's, that items have."""
     @F.pandas_udf("int")
     def words(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sum(1 for w in (t or "").split() if bare(w)))
+        codes = WordCodes()
+        return texts.map(lambda t: len(template_of(t or "", codes).words))
 
     rows = benchmark.select(words("text").alias("n")).where(F.col("n").between(MIN_ITEM_WORDS, WINDOW_WORDS - 1)).distinct().collect()
     return sorted(r.n for r in rows)
@@ -183,20 +238,20 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, min_cover: fl
                              F.posexplode(forms).alias("form", "text")).withColumn("form", F.col("form").cast("long"))
     known_windows = materialize(_windows(items, ["item_id", "form"], "text", None, list(range(MIN_ITEM_WORDS, WINDOW_WORDS)))
                                 .where("form = 0 OR NOT literal"), "benchmark-windows")
-    as_template = F.when(~F.col("literal"), F.col("position"))
-    sizes = known_windows.groupBy("item_id").agg(_covered(F.collect_set("position")).alias("words"),
+    as_template = F.when(~F.col("literal"), F.col("place"))
+    sizes = known_windows.groupBy("item_id").agg(_covered(F.collect_set("place")).alias("words"),
                                                  _covered(F.collect_set(as_template)).alias("template_words"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    seen = _windows(texts, ["doc_id", "text_key"], "text", _filter_of(known_windows), _short_lengths(benchmark)).drop("literal")
-    asked = known_windows.select("item_id", "window", "literal", F.col("position").alias("item_position"),
+    seen = _windows(texts, ["doc_id", "text_key"], "text", _filter_of(known_windows), _short_lengths(benchmark)).drop("literal", "place")
+    asked = known_windows.select("item_id", "window", "literal", "place", F.col("position").alias("item_position"),
                                  F.col("slots").alias("asked"))
     # Literal windows are equal but for case, in which the document may show other names.
     pairs = F.arrays_zip("asked", F.when(F.col("literal"), F.col("asked")).otherwise(F.col("slots")).alias("slots"))
     found = (seen.join(asked, "window")
-             .select("doc_id", "text_key", "item_id", "literal", "item_position", pairs.alias("pairs"),
+             .select("doc_id", "text_key", "item_id", "literal", "place", pairs.alias("pairs"),
                      (F.col("position") - F.col("item_position")).alias("shift"))
              .groupBy("doc_id", "text_key", "item_id", "shift")
-             .agg(*(_consistent(F.when(rows, F.col("item_position")), F.when(rows, F.col("pairs"))).alias(name)
+             .agg(*(_consistent(F.when(rows, F.col("place")), F.when(rows, F.col("pairs"))).alias(name)
                     for name, rows in (("all", F.lit(True)), ("template", ~F.col("literal")))))
              .groupBy("doc_id", "text_key", "item_id")
              .agg(*(_covered(F.flatten(F.collect_set(name))).alias(name) for name in ("all", "template"))))

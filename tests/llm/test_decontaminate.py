@@ -49,6 +49,20 @@ def test_number_words_are_numbers_and_single_words_say_nothing(spark):
     assert [(r.doc_id, r.item_id) for r in got.collect()] == [(1, 1)]
 
 
+def test_names_and_numbers_may_have_other_lengths(spark):
+    item = ("After lunch Mary drives 60 km in 2 hours and then walks 500 m to the old station, where Mary waits for a train. "
+            "How far is Mary from home by now, if the train never comes?")
+    texts = {1: item.replace("Mary", "Anna Maria"), 2: item.replace("60 km in 2 hours", "sixty km in twenty-one hours"),
+             3: item.replace("60 km", "80km").replace("500 m", "two hundred m"),
+             4: item.replace("Mary", "Anna Maria", 1).replace("Mary", "Otto", 1), 5: PAD * 5,
+             6: "The Quick Brown Fox Jumps Over " + PAD}
+    bench = [(1, item), (2, "The Quick Brown Fox Jumps Over My Very Lazy Old Dog Today")]
+    got = decontaminate.find_contamination(
+        spark.createDataFrame([(k, PAD + t + " " + PAD) for k, t in texts.items()], "doc_id long, text string"),
+        spark.createDataFrame(bench, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_sample_documents_match_a_plain_search(spark):
     from clickweave.llm import jobs
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
