@@ -99,7 +99,11 @@ class RuleModel:
 
     def accepted(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """The rows of ``documents`` that score ``MIN_SCORE`` or more; columns stay."""
-        return self.score(documents, text, into="_quality").where(F.col("_quality") >= MIN_SCORE).drop("_quality")
+        scored = self.score(documents, text, into="_quality")
+        # A filter on the score itself would compute the text's statistics anew for every rule that uses them;
+        # Spark doesn't move a filter below an exploded column.
+        return (scored.withColumn("_quality", F.explode(F.array("_quality")))
+                .where(F.col("_quality") >= MIN_SCORE).drop("_quality"))
 
 
 def fit(documents: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, seed: int = 7) -> RuleModel:
