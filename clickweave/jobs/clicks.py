@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.render import url_view_count_line
 from clickweave.operators import ranking, transforms, windows
-from clickweave.plans.ordered import bucket_width
+from clickweave.plans.ordered import Agg, bucket_width, floor_bucket, running
 from clickweave.sources.tables import CLICK, clicks, read_table
 
 # The crawler account and the empty-string user: the two users singled out by
@@ -201,3 +201,33 @@ def entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
                    F.struct(F.col("last_url").alias("url"), F.lit(0).alias("begins"), F.lit(0).alias("alone")))
     return (visits.select(F.inline(ends)).groupBy("url")
             .agg(F.sum("begins").alias("entries"), F.sum(1 - F.col("begins")).alias("exits"), F.sum("alone").alias("bounces")))
+
+
+def concurrent_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits open in each 10 s window, and the most at one time; 30 s without a click end a visit."""
+    return windows.open_per_window(_sessions(spark, folder, THIRTY_SECONDS), TEN_SECONDS)
+
+
+SEARCH, ITEM = "./search?q=", "./item?"
+
+
+def search_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search term, its searches and how many led to an item page within 30 s, before the next search.
+
+    An item page answers the search that is the last search or item page before it, found in
+    buckets of event time, so a very active user is spread over many tasks.
+    """
+    url = F.col("url")
+    steps = (clicks(spark, folder, "user", "url", "ts_ms").where(url.startswith(SEARCH) | url.startswith(ITEM))
+             .select("seq", "user", "ts_ms", F.when(url.startswith(SEARCH), F.substring(url, len(SEARCH) + 1, 1 << 30)).alias("term")))
+    width = bucket_width(read_table(spark, folder, "click_log"), "ts_ms")
+    along = running(steps, ["ts_ms", "seq"], {"before": Agg("max", F.struct("ts_ms", "seq", "term"))},
+                    [floor_bucket("ts_ms", width)], ["user"], exclusive=True)
+    answers = F.col("term").isNull() & (F.col("ts_ms") - F.col("before.ts_ms") <= THIRTY_SECONDS)
+    per_user = (along.select("user", F.coalesce("term", F.when(answers, F.col("before.term"))).alias("term"),
+                             F.col("term").isNotNull().cast("int").alias("search"))
+                .where("term IS NOT NULL").groupBy("term", "user")
+                .agg(F.sum("search").alias("searches"), F.sum(1 - F.col("search")).alias("answered")))
+    return (per_user.groupBy("term").agg(F.sum("searches").alias("searches"), F.count_if(F.col("searches") > 0).alias("searchers"),
+                                         F.sum("answered").alias("answered"))
+            .withColumn("answered_share", F.col("answered").cast("double") / F.col("searches")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.operators import patterns
+from clickweave.operators import baskets, patterns
 from clickweave.sources.tables import behaviors, read_table
 
 TEN_SECONDS = 10_000
@@ -50,3 +50,8 @@ def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return (users.groupBy("product").agg(F.count("viewed").alias("viewers"), F.count("carted").alias("carters"),
                                          F.count("bought").alias("buyers"))
             .withColumn("conversion", F.col("buyers").cast("double") / F.col("viewers")))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two products bought by the same users, how many bought both, and how far that exceeds chance."""
+    return baskets.bought_together(read_table(spark, folder, "behaviors").where("behavior = 'buy'"))

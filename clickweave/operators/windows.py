@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.plans.ordered import floor_bucket
+from clickweave.plans.ordered import Agg, floor_bucket, running
+
+#: Windows that are put in order together.
+_SWEPT_WINDOWS = 10_000
 
 
 def tumbling_start(ts_ms: Column, size_ms: int) -> Column:
@@ -125,3 +128,35 @@ def sessions(df: DataFrame, key: str, ts_col: str, gap_ms: int, width: int,
             F.count(F.lit(1)).alias("cnt")]
     aggs += [c.alias(n) for n, c in (extra or {}).items()]
     return rows.withColumn("_gid", gid).groupBy(key, "_gid").agg(*aggs).drop("_gid")
+
+
+def open_per_window(visits: DataFrame, size_ms: int, start: str = "session_start", end: str = "session_end") -> DataFrame:
+    """How many ``visits`` are open in each tumbling window: ``window_start, window_end, started``,
+    ``visits`` open at any time in it, and ``peak``, the most that are open at once.
+
+    A visit is open from ``start`` until just before ``end``. Starts and ends are added up per
+    millisecond, then swept inside each window; windows in which nothing starts or ends
+    repeat what the last one left open. No task holds more than a window's milliseconds.
+    """
+    change = F.array(F.struct(F.col(start).alias("at"), F.lit(1).alias("more"), F.lit(1).alias("begun")),
+                     F.struct(F.col(end).alias("at"), F.lit(-1).alias("more"), F.lit(0).alias("begun")))
+    moments = with_tumbling(visits.select(F.inline(change)).groupBy("at").agg(F.sum("more").alias("more"), F.sum("begun").alias("begun")),
+                            "at", size_ms)
+    so_far = F.sum("more").over(Window.partitionBy("window_start").orderBy("at"))
+    at_once = F.col("at") == F.col("window_start")
+    # What is open when the window begins counts unless it changes at that very moment.
+    swept = (moments.withColumn("level", so_far).groupBy("window_start")
+             .agg(F.sum("more").alias("net"), F.sum("begun").alias("started"),
+                  F.greatest(F.max("level"), F.when(~F.bool_or(at_once), 0)).alias("top"),
+                  F.coalesce(F.sum(F.when(at_once, F.col("begun") - F.col("more"))), F.lit(0)).alias("gone")))
+    along = running(swept, ["window_start"], {"open": Agg("sum", F.col("net")), "before": Agg("max", F.col("window_start"))},
+                    [floor_bucket("window_start", size_ms * _SWEPT_WINDOWS)], exclusive=True)
+    carried = F.coalesce("open", F.lit(0).cast("bigint"))
+    first = F.when(carried > 0, F.col("before") + size_ms).otherwise(F.col("window_start"))
+    own = F.col("at") == F.col("window_start")
+    return (along.withColumn("at", F.explode(F.sequence(first, "window_start", F.lit(size_ms).cast("bigint"))))
+            .select(F.col("at").alias("window_start"), (F.col("at") + F.lit(size_ms)).alias("window_end"),
+                    F.when(own, F.col("started")).otherwise(0).alias("started"),
+                    F.when(own, carried - F.col("gone") + F.col("started")).otherwise(carried).alias("visits"),
+                    F.when(own, carried + F.col("top")).otherwise(carried).alias("peak"))
+            .where("visits > 0"))
