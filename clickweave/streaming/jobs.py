@@ -4,6 +4,11 @@ They return the running query. ``run`` goes to :func:`clickweave.streaming.sinks
 ``trigger_seconds=60`` to keep running, ``available_now=True`` to take what is there
 and stop. A job started again with the same folders goes on where it stopped.
 Click streams have ``seq``, ``user``, ``url``, ``ts_ms`` and ``ingest_time``.
+
+Windows, sessions, bounded joins and abandoned carts let go of what is over 30 minutes old.
+Spark drops late rows by micro-batch and without a trace. To treat every row alike and keep
+those left out, run :func:`split_old` on the stream and the job on :func:`counted_rows`.
+Spark's watermark begins in 1970, so these jobs don't count rows with an earlier time or with 0.
 """
 
 from __future__ import annotations
@@ -11,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from clickweave.operators.joins import join_two_streams, split_sides
 from clickweave.plans.ordered import Agg
 from clickweave.streaming import late, merged, operators, patterns, timers
 from clickweave.streaming.running import running_handler
@@ -24,6 +31,20 @@ def _with(clicks: DataFrame, *columns: str) -> DataFrame:
     return clicks
 
 
+def split_old(rows: DataFrame, out: str, checkpoint: str, ts: str = "ts_ms", max_behind: int = 1_800_000, **run) -> StreamingQuery:
+    """Rows at most ``max_behind`` behind the largest ``ts`` of all rows before them in ``<out>/counted``,
+    older ones in ``<out>/late``; ``ts`` and ``max_behind`` are in one unit. Copies of a ``seq`` count once."""
+    # A row is a window of its own that closes ``max_behind`` after it.
+    split = late.lateness_classifier(f"{out}/state", f"{out}/counted", f"{out}/late", 1, 0, max_behind, ts=ts)
+    return start(_with(rows, ts), checkpoint, foreach_batch=timers.each_once(out, split), **run)
+
+
+def counted_rows(spark: SparkSession, split: str, schema: StructType) -> DataFrame:
+    """The stream of rows that :func:`split_old` has counted; ``schema`` is that of its input."""
+    stored = StructType([*schema, StructField("batch_id", IntegerType())])
+    return spark.readStream.schema(stored).parquet(f"{split}/counted").drop("batch_id")
+
+
 def word_counts(lines: DataFrame, out: str, checkpoint: str, **run) -> StreamingQuery:
     """The running count of every word, written whenever it changes."""
     return start(operators.word_counts(lines), checkpoint, mode="update", foreach_batch=folder_writer(out), **run)
@@ -57,10 +78,20 @@ def sessions(clicks: DataFrame, out: str, checkpoint: str, gap_ms: int = 2_000,
 
 def joined_tags(tags: DataFrame, out: str, checkpoint: str, bound_ms: int = 60_000, **run) -> StreamingQuery:
     """Pairs of left and right tags of one key, at most ``bound_ms`` apart."""
-    left, right = tags.where("side = 'L'"), tags.where("side = 'R'")
+    left, right = split_sides(operators.distinct_clicks(tags))
     return start(operators.bounded_join(left, right, bound_ms), checkpoint, path=out, **run)
 
 
+def late_tag_pairs(spark: SparkSession, split: str, bound_ms: int = 60_000) -> DataFrame:
+    """The pairs that :func:`joined_tags` misses, since one of the two tags or both came too late
+    for it: late tags of :func:`split_old` joined with all that it has stored. Run it now and then."""
+    old_left, old_right = split_sides(spark.read.parquet(f"{split}/late"))
+    left, right = split_sides(spark.read.parquet(f"{split}/counted"))
+    every_right = right.unionByName(old_right, allowMissingColumns=True)
+    return (join_two_streams(old_left, every_right, max_gap_ms=bound_ms)
+            .unionByName(join_two_streams(left, old_right, max_gap_ms=bound_ms)))
+
+
 def pattern_matches(behaviors: DataFrame, rules: DataFrame, out: str, checkpoint: str, **run) -> StreamingQuery:
     """Users whose consecutive behaviours equal a published pattern, in ``<out>/matches``."""
     handler = patterns.pattern_handler(f"{out}/state", patterns.any_rule(rules), f"{out}/matches")

@@ -154,3 +154,39 @@ def test_ticks_since_an_unset_clock_need_little_memory(spark):
     rows = spark.createDataFrame([(0, "u", 0), (1, "v", last), (2, "u", last + 5)], "seq BIGINT, user STRING, ts_ms BIGINT")
     ticks = periodic_counts(rows, 10_000, 3_600_000)
     assert ticks.agg(F.count("*"), F.min("tick"), F.max("tick"), F.max("pv")).first() == (100_000_000, 10_000, last, 2)
+
+
+MINUTE = 60_000
+START = 1_000 * MINUTE
+
+
+def test_old_rows_are_left_out_one_by_one(spark):
+    """One batch holds rows 30 and 31 minutes behind a row of their own batch."""
+    after = [0, 31 * MINUTE, MINUTE, MINUTE - 1, 2 * MINUTE, MINUTE, 0]
+    rows = [(seq, "u", "./a", START + ms, None) for seq, ms in enumerate(after)] + [(7, "end", "end", START * 10, None)]
+    split, out = scratch_path(spark, "split"), scratch_path(spark, "out")
+
+    def counts(stream):
+        sinks.run_until_done(jobs.split_old(stream, split, f"{split}-checkpoint", available_now=True))
+        return jobs.url_counts(jobs.counted_rows(spark, split, stream.schema), out, f"{out}-checkpoint", size_ms=MINUTE, available_now=True)
+
+    run_in_parts(spark, [rows[:5], rows[5:]], CLICKS, counts)
+    assert sorted(r.seq for r in spark.read.parquet(f"{split}/late").collect()) == [3, 6]
+    got = {(r.window_start - START) // MINUTE: r.cnt for r in spark.read.parquet(out).where("url = './a'").collect()}
+    assert got == {0: 1, 1: 2, 2: 1, 31: 1}
+
+
+def test_tags_that_come_too_late_for_the_join_are_paired_afterwards(spark):
+    tags = "seq BIGINT, side STRING, key STRING, tag STRING, ts_ms BIGINT"
+    first = [(0, "L", "k", "impression", 0), (1, "L", "k", "impression", 40 * MINUTE), (2, "R", "k", "view", 40 * MINUTE)]
+    second = [(3, "R", "k", "click", MINUTE), (4, "L", "k", "impression", 2 * MINUTE), (5, "R", "k", "click", 41 * MINUTE),
+              (6, "R", None, "click", 0)]
+    split, out = scratch_path(spark, "split"), scratch_path(spark, "out")
+
+    def pairs(stream):
+        sinks.run_until_done(jobs.split_old(stream, split, f"{split}-checkpoint", available_now=True))
+        return jobs.joined_tags(jobs.counted_rows(spark, split, stream.schema), out, f"{out}-checkpoint", available_now=True)
+
+    run_in_parts(spark, [first, second], tags, pairs)
+    seqs = [sorted((r.left_seq, r.right_seq) for r in df.collect()) for df in (spark.read.parquet(out), jobs.late_tag_pairs(spark, split))]
+    assert seqs == [[(1, 2), (1, 5)], [(0, 3), (4, 3)]]
