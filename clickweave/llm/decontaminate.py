@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -59,13 +60,19 @@ class WordCodes(dict):
         word = bare(written)
         if not word:
             code = 0
-        elif (both := _WITH_UNIT.fullmatch(word)) and both[2].lower() in _UNITS:
-            code = _GLUED
+        elif word != written and word in self:
+            code = self[word]
         else:
-            code = xxhash.xxh64_intdigest(word.casefold()) & ~3 | 4
-            if _NUMERIC.fullmatch(word) or _is_number_word(word.lower()):
+            small = word.casefold()
+            code = xxhash.xxh64_intdigest(small) & ~3 | 4
+            if word[0].isdecimal():
+                if (both := _WITH_UNIT.fullmatch(word)) and both[2].lower() in _UNITS:
+                    code = _GLUED
+                elif _NUMERIC.fullmatch(word):
+                    code |= _NUMBER
+            elif small in _NUMBER_WORDS or "-" in small and set(small.split("-")) <= _NUMBER_WORDS | {"one"}:
                 code |= _NUMBER
-            elif word.lower() in _UNITS:
+            elif small in _UNITS:
                 code |= _UNIT
             elif word[0].isupper() and (len(word) == 1 or word[1:].islower()):
                 code |= _NAME
@@ -75,12 +82,9 @@ class WordCodes(dict):
         return code
 
 
-def _is_number_word(word: str) -> bool:
-    return word in _NUMBER_WORDS or "-" in word and set(word.split("-")) <= _NUMBER_WORDS | {"one"}
-
-
 def bare(word: str) -> str:
     """A word without the punctuation around it."""
+    word = word.strip(punctuation)
     return word if word.isalnum() else _EDGES.sub("", word)
 
 
@@ -144,7 +148,7 @@ def _windows(rows: DataFrame, key: list[str], text: str, known: np.ndarray | Non
     def found(hashes: np.ndarray) -> np.ndarray:
         if known is None:
             return np.ones(len(hashes), bool)
-        bit = hashes % np.uint64(_FILTER_BITS)
+        bit = hashes & np.uint64(_FILTER_BITS - 1)
         return (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
