@@ -1,12 +1,15 @@
 """Caller-function jobs against plain Python or built-in Spark results."""
 
 import re
+from types import SimpleNamespace
 
 import duckdb
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from clickweave.jobs import udfs as udf_jobs
-from clickweave.operators import udfs
+from clickweave.operators import running, transforms, udfs
 from clickweave.sources.tables import table_path
 
 
@@ -70,3 +73,15 @@ def test_window_process_matches_sql(spark, sf0001):
 def test_sink_delivers_every_row_once(spark, sf0001):
     got = sorted(tuple(r) for r in udf_jobs.udf_sink(spark, sf0001).select("seq", "user", "url", "ts_ms").collect())
     assert got == sorted(_clicks(sf0001))
+
+
+def test_window_function_gets_complete_groups_as_rows(spark):
+    # Made-up rows: a group is longer than an Arrow batch, and some keys are null.
+    rows = [(None if i % 7 == 0 else f"k{i % 3 if i % 2 else 0}", i, None if i % 5 == 0 else f"./{i}") for i in range(25_000)]
+    df = spark.createDataFrame(rows, "k STRING, seq BIGINT, url STRING").repartition(5)
+
+    def summary(key, group):
+        return [(*key, len(group), sum(r.seq for r in group))] if key != ("k1",) else []
+
+    got = {r.k: (r.n, r.total) for r in udfs.process_windows(df, ["k"], summary, "k string, n long, total long", as_rows=True).collect()}
+    assert got == {k: (len(s), sum(s)) for k in (None, "k0", "k2") for s in [[seq for key, seq, _ in rows if key == k]]}
