@@ -85,3 +85,51 @@ def test_window_function_gets_complete_groups_as_rows(spark):
 
     got = {r.k: (r.n, r.total) for r in udfs.process_windows(df, ["k"], summary, "k string, n long, total long", as_rows=True).collect()}
     assert got == {k: (len(s), sum(s)) for k in (None, "k0", "k2") for s in [[seq for key, seq, _ in rows if key == k]]}
+
+
+class _State:
+    """Stands in for the state and timers of one key, which Spark keeps elsewhere; each call there is a message."""
+
+    def __init__(self):
+        self.value, self.timers, self.calls = None, set(), 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls, self.value = self.calls + 1, value
+
+    def clear(self):
+        self.calls, self.value = self.calls + 1, None
+
+    def registerTimer(self, at):
+        self.calls += 1
+        self.timers.add(at)
+
+    def deleteTimer(self, at):
+        self.calls += 1
+        self.timers.remove(at)
+
+
+def test_idle_visits_need_few_state_calls():
+    state, visits = _State(), udf_jobs.IdleVisits()
+    visits.init(state)
+
+    def at(watermark):
+        return SimpleNamespace(getCurrentWatermarkInMs=lambda: watermark)
+
+    def reports(frames):
+        return [tuple(r) for f in frames for r in f.itertuples(index=False)]
+
+    assert reports(visits.handleInputRows(("u",), iter([pd.DataFrame({"ts_ms": [50_000, 90_000]})]), at(0))) == []
+    assert (state.timers, state.calls) == ({80_001}, 3)
+    # A late click joins both visits.
+    assert reports(visits.handleInputRows(("u",), iter([pd.DataFrame({"ts_ms": [70_000]})]), at(10_000))) == []
+    assert (state.timers, state.calls) == ({120_001}, 7)
+    fired = SimpleNamespace(getExpiryTimeInMs=lambda: 120_001)
+    assert reports(visits.handleExpiredTimer(("u",), at(120_001), fired)) == [("u", 3, 50_000, 90_000)]
+    assert (state.value, state.calls) == (None, 9)
