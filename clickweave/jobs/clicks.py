@@ -61,8 +61,8 @@ def split_by_filter(spark: SparkSession, folder: str) -> DataFrame:
     return transforms.split_labels(clicks(spark, folder), USER_A, USER_B)
 
 
-def repartition_random(spark: SparkSession, folder: str, writers: int = 4) -> DataFrame:
-    """All click rows, copies included, spread evenly over ``writers`` partitions."""
+def repartition_random(spark: SparkSession, folder: str, writers: int | None = None) -> DataFrame:
+    """All click rows, copies included, spread evenly over ``writers`` partitions, or one per million rows."""
     raw = read_table(spark, folder, "click_log").select("seq", "user", "url", "ts_ms", "ingest_time")
     return transforms.repartition_evenly(raw, writers)
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.render import click_sentence, event_line
 from clickweave.functions.urls import path_segments
 
+#: Rows that one writer gets unless the caller sets the number of writers.
+ROWS_PER_WRITER = 1_000_000
+
 
 def project_fields(clicks: DataFrame) -> DataFrame:
     """Each click reduced to user, url and a constant one for later counting."""
@@ -83,9 +88,11 @@ def split_labels(clicks: DataFrame, user_a: str, user_b: str) -> DataFrame:
     return clicks.select("seq", out.alias("output")).where(F.col("output").isNotNull())
 
 
-def repartition_evenly(df: DataFrame, n: int) -> DataFrame:
-    """Spread rows round-robin over ``n`` partitions; contents unchanged."""
-    return df.repartition(n)
+def repartition_evenly(df: DataFrame, n: int | None = None) -> DataFrame:
+    """Spread rows round-robin over ``n`` partitions; contents unchanged.
+
+    Without ``n`` there are as many as it takes for a million rows each, and at least four."""
+    return df.repartition(n or max(4, math.ceil(df.count() / ROWS_PER_WRITER)))
 
 
 def url_segments(clicks: DataFrame) -> DataFrame:

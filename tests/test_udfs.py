@@ -133,3 +133,9 @@ def test_idle_visits_need_few_state_calls():
     fired = SimpleNamespace(getExpiryTimeInMs=lambda: 120_001)
     assert reports(visits.handleExpiredTimer(("u",), at(120_001), fired)) == [("u", 3, 50_000, 90_000)]
     assert (state.value, state.calls) == (None, 9)
+
+
+def test_writers_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(transforms, "ROWS_PER_WRITER", 100)
+    sizes = [r["count"] for r in transforms.repartition_evenly(spark.range(1_000)).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 1_000 and max(sizes) <= 120
