@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.plans.ordered import Agg, bucket_width, floor_bucket, running
 from clickweave.session import materialize
 
+#: Rows of one key that :func:`last_n_summary` puts in order together.
+BLOCK_ROWS = 100_000
+
 
 def _prepared(df: DataFrame, order: str, width: int | None) -> tuple[DataFrame, int]:
     """The input written once (width statistics and both branches of the
@@ -87,18 +90,19 @@ def last_n_summary(clicks: DataFrame, key: str, n_last: int, every: int, order:
                    value: str = "url", width: int | None = None) -> DataFrame:
     """On every ``every``-th row of a key, summarise its last ``n_last`` rows.
 
-    Each row's rank within its key comes from a bucketed running count; a row
-    of rank r belongs to the firings m = r .. r + n_last - 1 that are
-    multiples of ``every``, so one explode and one aggregation give every
-    window without an ordered window over the key. Each group holds at most
-    ``n_last`` rows, so its set of distinct values stays small.
+    Each row's rank within its key comes from a bucketed running count. Ranks are cut
+    into blocks, and the last ``n_last - 1`` rows of a block also go to the next one. So
+    every window lies in one block, a very active key is spread over many tasks, and
+    hardly any row is sent twice.
     Returns ``key, end_seq, first_seq, cnt, distinct_values``.
     """
     ranked = running_count(clicks, [key], order, "_r", width)
-    span = n_last - 1
-    fires = F.filter(F.sequence(F.col("_r"), F.col("_r") + F.lit(span)), lambda m: m % every == 0)
-    ex = ranked.select(key, order, value, "_r", F.explode(fires).alias("_m"))
-    g = ex.groupBy(key, "_m").agg(F.max("_r").alias("_top"), F.max(order).alias("end_seq"),
-                                  F.min(order).alias("first_seq"), F.count(F.lit(1)).alias("cnt"),
-                                  F.size(F.collect_set(F.col(value))).cast("bigint").alias("distinct_values"))
-    return g.where(F.col("_top") == F.col("_m")).drop("_top", "_m")
+    size, r = max(BLOCK_ROWS, n_last), F.col("_r")
+    own = F.floor((r - 1) / F.lit(size))
+    # Equal to ``own`` unless the next block's first windows reach back to this row.
+    last = F.floor((r + F.lit(n_last - 2)) / F.lit(size))
+    blocks = ranked.select(key, order, value, "_r", own.alias("_own"), F.explode(F.sequence(own, last)).alias("_block"))
+    w = Window.partitionBy(key, "_block").orderBy("_r").rowsBetween(1 - n_last, Window.currentRow)
+    seen = blocks.select(key, F.col(order).alias("end_seq"), F.min(order).over(w).alias("first_seq"), F.count(F.lit(1)).over(w).alias("cnt"),
+                         F.size(F.collect_set(value).over(w)).cast("bigint").alias("distinct_values"), "_r", "_own", "_block")
+    return seen.where((F.col("_own") == F.col("_block")) & (r % every == 0)).drop("_r", "_own", "_block")

@@ -139,3 +139,16 @@ def test_writers_grow_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(transforms, "ROWS_PER_WRITER", 100)
     sizes = [r["count"] for r in transforms.repartition_evenly(spark.range(1_000)).groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 10 and sum(sizes) == 1_000 and max(sizes) <= 120
+
+
+def test_last_ten_clicks_reach_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(running, "BLOCK_ROWS", 12)
+    rows = [(i, "ab"[i % 3 == 0], None if i % 11 == 0 else f"./{i % 4}") for i in range(150)]  # made-up clicks
+    got = running.last_n_summary(spark.createDataFrame(rows, "seq BIGINT, user STRING, url STRING"), "user", 10, 2).collect()
+    expected = []
+    for user in "ab":
+        own = [(seq, url) for seq, u, url in rows if u == user]
+        for n in range(2, len(own) + 1, 2):
+            last = own[max(0, n - 10):n]
+            expected.append((user, last[-1][0], last[0][0], len(last), len({url for _, url in last} - {None})))
+    assert sorted(tuple(r) for r in got) == sorted(expected)
