@@ -264,3 +264,11 @@ def test_state_is_stored_by_its_changes(spark, monkeypatch):
         written = spark.read.parquet(f"{base}/s/batch_id={batch_id}").count()
         assert written == (len(expected) if batch_id % 3 == 0 else 2)
     assert "batch_id=7" in os.listdir(f"{base}/s") and "batch_id=4" not in os.listdir(f"{base}/s")
+
+
+def test_streams_without_copies_keep_no_state_to_find_some(spark):
+    from clickweave.streaming import operators
+
+    rows = spark.readStream.format("rate").load().selectExpr("value AS seq", "value AS ts_ms")
+    plans = [operators.distinct_clicks(rows, copies=c)._jdf.queryExecution().logical().toString() for c in (True, False)]
+    assert ["Deduplicate" in p for p in plans] == [True, False]
