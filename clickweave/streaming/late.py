@@ -5,7 +5,7 @@ without exposing them. Here a first query classifies every micro-batch itself:
 each row meets ``(largest earlier event time) - delay - 1``, where "earlier"
 spans the largest event time of all previous micro-batches (stored per batch
 id, so a replayed batch sees the same value) and the rows before it in the same
-micro-batch (a bucketed running maximum). Counted rows and late rows go to
+micro-batch (found in buckets of arrival order). Counted rows and late rows go to
 their own outputs; a second, ordinary streaming aggregation counts the counted
 rows in update mode.
 """
@@ -17,8 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.operators.windows import with_tumbling
-from clickweave.plans.ordered import Agg, bucket_width, floor_bucket, running
+from clickweave.operators.windows import tumbling_start
+from clickweave.plans.ordered import split_overtaken
 from clickweave.streaming.sinks import batch_folder, path_exists, write_batch
 
 
@@ -40,18 +40,15 @@ def lateness_classifier(state: str, counted_out: str, late_out: str, size_ms: in
         spark = batch.sparkSession
         prior = _previous_max(spark, state, batch_id)
         rows = batch.where(F.col(ts).isNotNull())
-        width = bucket_width(rows, order)
-        inner = running(rows, [order], {"_prior": Agg("max", F.col(ts))}, [floor_bucket(order, width)], exclusive=True)
-        earlier = F.greatest(F.col("_prior"), F.lit(prior).cast("bigint"))
-        met = with_tumbling(inner.withColumn("watermark", earlier - F.lit(delay_ms + 1)).drop("_prior"), ts, size_ms)
-        counts = F.col("watermark").isNull() | (F.col("watermark") < F.col("window_end") - 1 + F.lit(lateness_ms))
-        met = met.persist()
-        write_batch(met.where(counts).drop("window_start", "window_end", "watermark"), counted_out, batch_id)
-        write_batch(met.where(~counts).drop("window_start", "window_end"), late_out, batch_id)
-        batch_max = met.agg(F.max(ts)).first()[0]
+        last_chance = tumbling_start(F.col(ts), size_ms) + F.lit(size_ms - 1 + lateness_ms)
+        counted, late = split_overtaken(
+            rows, [order], {"newest": F.col(ts)},
+            lambda newest: F.greatest(newest, F.lit(prior).cast("bigint")) - F.lit(delay_ms + 1), last_chance)
+        write_batch(counted, counted_out, batch_id)
+        write_batch(late, late_out, batch_id)
+        batch_max = rows.agg(F.max(ts)).first()[0]
         newest = max(x for x in (prior, batch_max) if x is not None) if (prior is not None or batch_max is not None) else None
         spark.createDataFrame([(newest,)], "max_ts BIGINT").write.mode("overwrite").parquet(batch_folder(state, batch_id))
-        met.unpersist()
 
     return classify
 

@@ -44,3 +44,24 @@ def test_asof_next_equals_scan(spark, records, queries, width, strict):
     for i, q in enumerate(queries):
         later = [v for v in records if (v > q if strict else v >= q)]
         assert got[i] == (min(later) * 10 if later else None)
+
+
+def test_rows_are_split_by_the_watermark_before_them_and_few_are_sorted(spark, monkeypatch):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from clickweave.plans import ordered
+
+    monkeypatch.setattr(ordered, "FINE_BUCKET_ROWS", 25)
+    rng = random.Random(7)
+    rows = [(i, i * 10 - rng.choice([0, 0, 5, 30, 120, 400, 9_000])) for i in range(1_000)]  # made up
+    df = spark.createDataFrame(rows, "seq BIGINT, ts BIGINT")
+    in_time, late = ordered.split_overtaken(df, ["seq"], {"newest": F.col("ts")}, lambda newest: F.greatest(newest, F.lit(-50)) - 1, F.col("ts") + 100)
+    expected, newest = {}, -50
+    for seq, ts in rows:
+        if newest - 1 >= ts + 100:
+            expected[seq] = newest - 1
+        newest = max(newest, ts)
+    assert {r.seq: r.watermark for r in late.collect()} == expected
+    assert sorted(r.seq for r in in_time.collect()) == [seq for seq, _ in rows if seq not in expected]

@@ -272,3 +272,28 @@ def test_streams_without_copies_keep_no_state_to_find_some(spark):
     rows = spark.readStream.format("rate").load().selectExpr("value AS seq", "value AS ts_ms")
     plans = [operators.distinct_clicks(rows, copies=c)._jdf.queryExecution().logical().toString() for c in (True, False)]
     assert ["Deduplicate" in p for p in plans] == [True, False]
+
+
+def test_overlapping_windows_keep_each_visitor_once(spark, tmp_path):
+    from clickweave.operators import windows
+
+    # Made-up clicks: 40 users, each there for a moment in one of two stretches of two minutes.
+    start = 1_800_000_000_000
+    rows = [(i, f"u{i % 40}", "/", start + (i % 2) * 120_000 + i * 997 % 20_000) for i in range(200)]
+    clicks = spark.createDataFrame(rows, CLICKS)
+    src, out = f"{tmp_path}/src", f"{tmp_path}/out"
+    _write_chunks(spark, src, [rows, [(999, "end", "/", start + 86_400_000)]], CLICKS)
+
+    def visitors():
+        stream = spark.readStream.schema(CLICKS).option("maxFilesPerTrigger", 1).parquet(src)
+        counts = operators.pv_uv(operators.distinct_clicks(stream, copies=False), "user", 10_000, 2_000)
+        query = sinks.start(counts, f"{tmp_path}/ck", path=out, available_now=True)
+        sinks.run_until_done(query)
+        return query
+
+    kept = max(op["numRowsTotal"] for p in visitors().recentProgress for op in p["stateOperators"])
+    # A row per user and stretch, and one per slide; a user's ten seconds may reach into the stretch before.
+    assert kept <= 2 * 40 + 2 * 40 + 30
+    cols = ["window_start", "window_end", "pv", "uv", "pv_per_uv"]
+    expected = windows.windowed_pv_uv(clicks, "ts_ms", "user", 10_000, 2_000)
+    assert sorted(map(tuple, spark.read.parquet(out).select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
