@@ -6,6 +6,8 @@ count once). Users and URLs are compared exactly as stored.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ FIVE_SECONDS = 5_000
 TWO_SECONDS = 2_000
 THIRTY_SECONDS = 30_000
 
+#: Clicks that one task should put in order at most; more tasks are used for a larger log.
+ROWS_PER_TASK = 500_000
+
 
 def project_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Each click reduced to user, url and a constant one, for later counting."""
@@ -156,11 +161,13 @@ def top_users_per_window(spark: SparkSession, folder: str, n: int = 2) -> DataFr
     return top.select("window_start", "window_end", "rank", "user", "cnt")
 
 
-def _sessions(spark: SparkSession, folder: str, gap_ms: int = TWO_SECONDS, extra: dict[str, Column] | None = None,
+def _sessions(spark: SparkSession, folder: str, gap_ms: int = TWO_SECONDS, extra: dict[str, Column | Agg] | None = None,
               non_null: tuple[str, ...] = ()) -> DataFrame:
     rows = clicks(spark, folder, "user", "ts_ms", *non_null, columns=CLICK if extra else ("seq", "user", "ts_ms"))
-    width = bucket_width(read_table(spark, folder, "click_log"), "ts_ms")
-    return windows.sessions(rows, "user", "ts_ms", gap_ms, width, extra)
+    log = read_table(spark, folder, "click_log")
+    tasks = math.ceil(log.count() / ROWS_PER_TASK)
+    more = tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+    return windows.sessions(rows, "user", "ts_ms", gap_ms, bucket_width(log, "ts_ms"), extra, more)
 
 
 def session_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,12 +200,11 @@ def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, the visits that begin there, end there, or are that one click; 30 s without a click end a visit."""
-    along = F.struct("ts_ms", "seq")
-    visits = _sessions(spark, folder, THIRTY_SECONDS,
-                       {"first_url": F.min_by("url", along), "last_url": F.max_by("url", along)}, ("url",))
+    click = F.struct("ts_ms", "seq", "url")
+    visits = _sessions(spark, folder, THIRTY_SECONDS, {"first": Agg("min", click), "last": Agg("max", click)}, ("url",))
     one = F.col("cnt") == 1
-    ends = F.array(F.struct(F.col("first_url").alias("url"), F.lit(1).alias("begins"), one.cast("int").alias("alone")),
-                   F.struct(F.col("last_url").alias("url"), F.lit(0).alias("begins"), F.lit(0).alias("alone")))
+    ends = F.array(F.struct(F.col("first.url").alias("url"), F.lit(1).alias("begins"), one.cast("int").alias("alone")),
+                   F.struct(F.col("last.url").alias("url"), F.lit(0).alias("begins"), F.lit(0).alias("alone")))
     return (visits.select(F.inline(ends)).groupBy("url")
             .agg(F.sum("begins").alias("entries"), F.sum(1 - F.col("begins")).alias("exits"), F.sum("alone").alias("bounces")))
 

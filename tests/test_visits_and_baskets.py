@@ -33,3 +33,13 @@ def test_an_item_page_answers_only_the_last_search(spark, tmp_path):
     spark.createDataFrame(rows, "seq BIGINT, user STRING, url STRING, ts_ms BIGINT").write.parquet(f"{tmp_path}/click_log.parquet")
     got = sorted(tuple(r) for r in clicks.search_outcomes(spark, str(tmp_path)).collect())
     assert got == [("", 1, 1, 1, 1.0), ("ink", 1, 1, 0, 0.0), ("pen", 2, 2, 1, 0.5)]
+
+
+def test_visits_are_dealt_to_more_tasks_as_the_log_grows(spark, tmp_path, monkeypatch):
+    rows = [(i, f"u{i % 7}", f"/{i % 3}", i * 997 % 400_000) for i in range(300)]
+    spark.createDataFrame(rows, "seq BIGINT, user STRING, url STRING, ts_ms BIGINT").write.parquet(f"{tmp_path}/click_log.parquet")
+    whole = sorted(tuple(r) for r in clicks.entry_exit_pages(spark, str(tmp_path)).collect())
+    monkeypatch.setattr(clicks, "ROWS_PER_TASK", 10)
+    dealt = clicks.entry_exit_pages(spark, str(tmp_path))
+    assert "30), REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in dealt.collect()) == whole
