@@ -30,3 +30,9 @@ def results(spark, folder, start, *columns):
 def test_sessions_go_on_in_the_next_batch(spark, tmp_path):
     run_in_parts(spark, tmp_path, lambda clicks: jobs.sessions(clicks, f"{tmp_path}/out", f"{tmp_path}/ck", copies=False, available_now=True))
     assert results(spark, f"{tmp_path}/out", "session_start", "user", "session_start", "cnt") == [("u", 0, 3), ("u", 12_000, 1), ("v", 9_000, 1)]
+
+
+def test_windows_are_ranked_once_over_all_batches(spark, tmp_path):
+    run_in_parts(spark, tmp_path, lambda clicks: jobs.top_urls(clicks, f"{tmp_path}/out", f"{tmp_path}/ck", n=1, copies=False, available_now=True))
+    assert results(spark, f"{tmp_path}/out", "window_start", "window_start", "url", "cnt") == [
+        (-5_000, "/a", 3), (0, "/a", 3), (5_000, "/b", 2), (10_000, "/b", 1)]
