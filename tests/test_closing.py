@@ -36,3 +36,9 @@ def test_windows_are_ranked_once_over_all_batches(spark, tmp_path):
     run_in_parts(spark, tmp_path, lambda clicks: jobs.top_urls(clicks, f"{tmp_path}/out", f"{tmp_path}/ck", n=1, copies=False, available_now=True))
     assert results(spark, f"{tmp_path}/out", "window_start", "window_start", "url", "cnt") == [
         (-5_000, "/a", 3), (0, "/a", 3), (5_000, "/b", 2), (10_000, "/b", 1)]
+
+
+def test_each_correction_is_written_again(spark, tmp_path):
+    run_in_parts(spark, tmp_path, lambda _: jobs.corrected_url_counts(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/ck", available_now=True))
+    assert results(spark, f"{tmp_path}/out", "window_start", "batch_id", "url", "window_start", "cnt") == [
+        (0, "/a", 0, 2), (0, "/b", 0, 1), (1, "/a", 0, 3), (1, "/b", 10_000, 1)]
