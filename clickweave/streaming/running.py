@@ -3,7 +3,7 @@
 One output row per input row, with aggregates "so far" per key or over all
 rows: counts, sums, maxima, minima, and the row holding an extreme (a max or
 min of a struct). Each micro-batch computes the aggregates inside the batch
-with the bucketed plan of :mod:`clickweave.plans.ordered` and combines them with
+with the bucketed plan of :mod:`clickweave.plans.ordered`, which starts from
 the per-key values carried from earlier batches; the carried values are written
 per batch id, so a restarted or replayed batch reads the values of the batch
 before it and gives the same rows again. Rows of one micro-batch must come
@@ -12,6 +12,7 @@ after those of earlier micro-batches in arrival order.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from clickweave.plans.ordered import Agg, bucket_width, floor_bucket, running
 from clickweave.streaming.sinks import write_batch
 from clickweave.streaming.timers import BatchState
 
-# Join key of the carried value of an aggregate over all rows: one state row.
+# Key of the carried value of an aggregate over all rows: one state row.
 _ALL = "_all"
 
 
@@ -36,17 +37,15 @@ def running_handler(state_root: str, out: str, aggs: dict[str, tuple[Agg, list[s
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         width = bucket_width(batch, order)
-        rows = batch.withColumn(_ALL, F.lit(0).cast("bigint"))
+        rows = batch
         schemas, before = {}, {}
         for name, (agg, keys) in aggs.items():
-            rows = running(rows, [order], {name: agg}, [floor_bucket(order, width)], keys)
-            join_keys = keys or [_ALL]
-            schemas[name] = StructType([rows.schema[k] if k != _ALL else StructField(_ALL, LongType())
-                                        for k in join_keys] + [StructField("_v", rows.schema[name].dataType)])
-            prev = before[name] = st.latest(spark, f"carry_{name}", batch_id, schemas[name], join_keys)
-            rows = (rows.join(F.broadcast(prev) if not keys else prev, join_keys, "left")
-                    .withColumn(name, agg.combine(F.col("_v"), F.col(name))).drop("_v"))
-        rows = rows.drop(_ALL).persist()
+            plan = functools.partial(running, rows, [order], {name: agg}, [floor_bucket(order, width)], keys)
+            key_fields = [rows.schema[k] for k in keys] or [StructField(_ALL, LongType())]
+            schemas[name] = StructType([*key_fields, StructField("_v", plan().schema[name].dataType)])
+            before[name] = st.latest(spark, f"carry_{name}", batch_id, schemas[name], keys or [_ALL])
+            rows = plan(before=before[name].withColumnRenamed("_v", name))
+        rows = rows.persist()
         write_batch(rows, out, batch_id)
         for name, (agg, keys) in aggs.items():
             join_keys = keys or [_ALL]

@@ -65,3 +65,10 @@ def test_rows_are_split_by_the_watermark_before_them_and_few_are_sorted(spark, m
         newest = max(newest, ts)
     assert {r.seq: r.watermark for r in late.collect()} == expected
     assert sorted(r.seq for r in in_time.collect()) == [seq for seq, _ in rows if seq not in expected]
+
+
+def test_running_counts_start_from_earlier_ones(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (4, "c")], "seq BIGINT, k STRING")
+    earlier = spark.createDataFrame([("a", 10), ("b", 5), ("z", 7)], "k STRING, n BIGINT")
+    got = running(rows, ["seq"], {"n": Agg("count", F.lit(1))}, [floor_bucket("seq", 2)], ["k"], before=earlier)
+    assert sorted(map(tuple, got.select("seq", "n").collect())) == [(1, 11), (2, 6), (3, 12), (4, 1)]
