@@ -16,6 +16,7 @@ more than one comparison for each member.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -37,6 +38,11 @@ _PAIRS_PER_ROW = 4
 _THINNED_PAIRS_PER_ROW = 200
 #: Partners of one set that a task compares it with.
 _PARTNERS = 1_000
+#: Low bits that the first filter leaves out of a token. Tokens that then look equal only let more sets pass.
+_CUT_BITS = 24
+#: Bits in one of Spark's bitmaps, and how many there are for each key.
+_MAP_BITS = 32_768
+_BITS_PER_KEY = 16
 
 
 class _WordHashes(dict):
@@ -84,7 +90,7 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 def _shingle_sets(texts: DataFrame, percent: int, size: int, whole: bool) -> DataFrame:
     """The shingle sets of ``text`` (bytes): their size ``n``, ``digest`` and ``tokens``, all or those
-    that the first filter needs. Other columns of ``texts`` stay."""
+    that the first filter needs, shortened. Other columns of ``texts`` stay."""
     keys = [f for f in texts.schema.fields if f.name != "text"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +100,7 @@ def _shingle_sets(texts: DataFrame, percent: int, size: int, whole: bool) -> Dat
             n = np.array([len(s) for s in sets], np.int64)
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             if not whole:
-                sets = [s[:len(s) - least_overlap(len(s), percent) + _extra(len(s))] for s in sets]
+                sets = [s[:len(s) - least_overlap(len(s), percent) + _extra(len(s))] >> np.uint64(_CUT_BITS) for s in sets]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keys)], pa.array(n), pa.array(digests, pa.binary()), _lists(sets)],
                                              [*(f.name for f in keys), "n", "digest", "tokens"])
 
@@ -138,6 +144,20 @@ def _met_elsewhere(rows: DataFrame) -> DataFrame:
             .mapInArrow(meet, "row long, n long"))
 
 
+def _likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is one of ``keys``, and about one in ``_BITS_PER_KEY`` of the others.
+
+    No row is moved: each task gets two bytes for each of the ``keys``.
+    """
+    bits = max(1, math.ceil(keys.count() * _BITS_PER_KEY / _MAP_BITS)) * _MAP_BITS
+    bit = F.pmod(F.xxhash64(key), F.lit(bits))
+    maps = (keys.select(bit.alias("bit")).groupBy(F.expr(f"bit div {_MAP_BITS}").alias("_map"))
+            .agg(F.bitmap_construct_agg(F.col("bit") % _MAP_BITS).alias("_bits")))
+    byte = F.expr("cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    return (rows.withColumn("_bit", bit).withColumn("_map", F.expr(f"_bit div {_MAP_BITS}")).withColumn("_bit", F.col("_bit") % _MAP_BITS)
+            .join(F.broadcast(maps), "_map").where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def _arrow(names: Iterable[str], *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], list(names))
 
@@ -145,8 +165,9 @@ def _arrow(names: Iterable[str], *columns: np.ndarray) -> pa.RecordBatch:
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Each set under those of its rarest tokens of which it has to share one with any similar set: ``token``,
     ``id``, ``n``, ``own`` (the part of its tokens that no other set has) and ``left`` (its tokens from this one on)."""
-    tokens = sets.select("id", F.explode("tokens").alias("token"))
-    often = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
+    # Moved once, to be counted and to meet the counts. Counting ids keeps both uses alike, so that Spark shares them.
+    tokens = sets.where("id IS NOT NULL").select("id", F.explode("tokens").alias("token")).repartition("token")
+    often = tokens.groupBy("token").agg(F.count("id").alias("sets")).where("sets > 1")
     # Tokens of one set alone come first in the order and bring nothing together.
     shared = tokens.join(often, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("shared"))
     alone = F.col("n") - F.size("shared")
@@ -246,9 +267,9 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     met = _met_elsewhere(rows.select("row", "tokens")).groupBy("row").agg(F.sum("n").alias("met"))
     needed = F.floor(F.ceil(F.col("n") * percent / 100) / 10) + 1
     # Equal sets go on as one; so do equal texts, before they are shuffled.
-    go_on = (rows.select("row", "n", "digest", "text_key").join(met, "row").where(F.col("met") >= needed)
-             .groupBy("digest").agg(F.min("text_key").alias("text_key")))
-    again = texts.groupBy("text_key").agg(F.first("text").alias("text")).join(go_on.select("text_key"), "text_key")
+    go_on = materialize(rows.select("row", "n", "digest", "text_key").join(met, "row").where(F.col("met") >= needed)
+                        .groupBy("digest").agg(F.min("text_key").alias("text_key")).select("text_key"), "going-on")
+    again = _likely_among(texts, go_on, "text_key").groupBy("text_key").agg(F.first("text").alias("text")).join(go_on, "text_key")
     sets = materialize(_shingle_sets(again.select("text"), percent, size, whole=True)
                        .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
     component = sets.select("id", "digest").join(_connected(sets, percent), "id").select("digest", "component")

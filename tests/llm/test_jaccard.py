@@ -78,6 +78,26 @@ def test_groups_equal_comparing_all(spark, monkeypatch):
     assert jaccard.near_copies(docs.limit(0)).count() == 0
 
 
+def test_texts_without_similar_ones_are_not_moved(spark):
+    rows = spark.range(4000).selectExpr("id", "md5(string(id)) AS text_key")
+    for n in (0, 1, 500):
+        likely = jaccard._likely_among(rows, rows.where(f"id < {n}").select("text_key"), "text_key")
+        ids = {r.id for r in likely.collect()}
+        assert ids >= set(range(n)) and len(ids) < n + 400
+        assert "SortMergeJoin" not in likely._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tokens_are_moved_once_to_be_counted_and_ranked(spark, tmp_path):
+    spark.createDataFrame([(1, 3, [1, 2, 3]), (2, 3, [2, 3, 4])], "id long, n long, tokens array<long>").write.parquet(f"{tmp_path}/sets")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows shared exchanges before they run
+    try:
+        found = jaccard._candidates(spark.read.parquet(f"{tmp_path}/sets"), 50)
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+        assert {(r.token, r.id, r.left) for r in found.collect()} == {(2, 1, 2), (2, 2, 2)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_similar_sets_pass_every_filter():
     rng = np.random.default_rng(5)
     for n in (1, 4, 5, 9, 10, 99, 500):
